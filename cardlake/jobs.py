@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import aggregates, history, scope, windows
 from cardlake.plans import disputes, relations
+from cardlake.session import new_work_dir
+from cardlake.sources import network_files, rejects, report_loads, settlement
 from cardlake.tables import read
 
 
@@ -133,3 +135,82 @@ def approx_ticket_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.approx_distinct_customers(read(spark, root, "auth_details"))
+
+
+# Network files --------------------------------------------------------------
+
+def select_network_files(spark: SparkSession, root: str) -> DataFrame:
+    return network_files.select_network_files(read(spark, root, "network_file_lines"))
+
+
+def clearing_records(spark: SparkSession, root: str) -> DataFrame:
+    return network_files.clearing_records(read(spark, root, "network_file_lines"))
+
+
+def clearing_file_load(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "clearing_file_load")
+    return network_files.load_clearing_files(read(spark, root, "network_file_lines"),
+                                             f"{work}/clearing_records", f"{work}/quarantine")
+
+
+def clearing_file_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return network_files.clearing_file_coverage(clearing_records(spark, root))
+
+
+def _settlement_tagged(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.line_tags(settlement.segments(read(spark, root, "network_file_lines")))
+
+
+def settlement_report_segments(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.segments(read(spark, root, "network_file_lines"))
+
+
+def settlement_line_tags(spark: SparkSession, root: str) -> DataFrame:
+    return _settlement_tagged(spark, root).select("filename", "line_number", "report_id", "tag")
+
+
+def settlement_report_headers(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.headers(_settlement_tagged(spark, root)) \
+        .select("filename", "report_seq", "report_id", "key", "value")
+
+
+def settlement_section_paths(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.section_paths(_settlement_tagged(spark, root))
+
+
+def vss_110_settlement_summary(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.vss_records(_settlement_tagged(spark, root), "VSS-110")
+
+
+def vss_120_interchange_value(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.vss_records(_settlement_tagged(spark, root), "VSS-120")
+
+
+def vss_130_reimbursement_fees(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.vss_records(_settlement_tagged(spark, root), "VSS-130")
+
+
+def vss_140_network_charges(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.vss_records(_settlement_tagged(spark, root), "VSS-140")
+
+
+def settlement_report_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return report_loads.ingest_settlement_reports(
+        spark, read(spark, root, "network_file_lines"), new_work_dir(spark, "settlement_reports"))
+
+
+def reject_report_pages(spark: SparkSession, root: str) -> DataFrame:
+    return rejects.pages(rejects.page_lines(read(spark, root, "network_file_lines")))
+
+
+def reject_errors(spark: SparkSession, root: str) -> DataFrame:
+    return rejects.errors(rejects.page_lines(read(spark, root, "network_file_lines")))
+
+
+def reject_details(spark: SparkSession, root: str) -> DataFrame:
+    return rejects.details(rejects.page_lines(read(spark, root, "network_file_lines")))
+
+
+def reject_report_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return report_loads.ingest_reject_reports(
+        spark, read(spark, root, "network_file_lines"), new_work_dir(spark, "reject_reports"))
