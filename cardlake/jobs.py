@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators import aggregates, history, scope, windows
+from cardlake.operators import aggregates, history, quality, scope, windows
 from cardlake.plans import disputes, relations
 from cardlake.session import new_work_dir
-from cardlake.sources import network_files, rejects, report_loads, settlement
+from cardlake.sources import network_files, rejects, replication, report_loads, settlement
 from cardlake.tables import read
 
 
@@ -214,3 +214,48 @@ def reject_details(spark: SparkSession, root: str) -> DataFrame:
 def reject_report_ingest(spark: SparkSession, root: str) -> DataFrame:
     return report_loads.ingest_reject_reports(
         spark, read(spark, root, "network_file_lines"), new_work_dir(spark, "reject_reports"))
+
+
+# Data quality ------------------------------------------------------------------
+
+def _quality_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    tables = {name: read(spark, root, name) for name in
+              ("txn_postings", "ledger_events", "auth_details", "merchants", "fx_rates")}
+    tables["clearing_records"] = clearing_records(spark, root)
+    return tables
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_quality_tables(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_quality_tables(spark, root))
+
+
+def check_rule(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_rule(_quality_tables(spark, root))
+
+
+def check_missing_days(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_missing_days(read(spark, root, "txn_postings"))
+
+
+def quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_summary(_quality_tables(spark, root))
+
+
+# Replication -------------------------------------------------------------------
+
+def extract_table(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "extract_table")
+    source = read(spark, root, "ledger_events")
+    if replication.extract_to(source, f"{work}/ledger_events"):
+        return spark.read.parquet(f"{work}/ledger_events")
+    return replication.extract_table(source)
+
+
+def range_backfill_export(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "range_backfill")
+    return replication.range_backfill(read(spark, root, "txn_postings"), f"{work}/chunks",
+                                      id_column="datalakeid")
