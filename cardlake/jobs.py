@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import aggregates, history, quality, scope, windows
-from cardlake.plans import disputes, relations
+from cardlake.plans import disputes, finance, reconciliation, relations
 from cardlake.session import new_work_dir
 from cardlake.sources import network_files, rejects, replication, report_loads, settlement
 from cardlake.tables import read
@@ -259,3 +259,73 @@ def range_backfill_export(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "range_backfill")
     return replication.range_backfill(read(spark, root, "txn_postings"), f"{work}/chunks",
                                       id_column="datalakeid")
+
+
+# Finance -----------------------------------------------------------------------
+
+def transaction_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return finance.transaction_attributes(read(spark, root, "txn_postings"))
+
+
+def early_settlement_charges(spark: SparkSession, root: str) -> DataFrame:
+    return finance.early_settlement_charges(read(spark, root, "txn_postings"))
+
+
+def daily_financial_mart(spark: SparkSession, root: str) -> DataFrame:
+    return finance.daily_financial_mart(read(spark, root, "txn_postings"),
+                                        read(spark, root, "manager_snapshots"),
+                                        read(spark, root, "merchants"))
+
+
+def monthly_acquiring_lines(spark: SparkSession, root: str) -> DataFrame:
+    return finance.monthly_acquiring_lines(daily_financial_mart(spark, root))
+
+
+def non_sale_fee_lines(spark: SparkSession, root: str) -> DataFrame:
+    return finance.non_sale_fee_lines(finance.non_sale_fee_table(read(spark, root, "txn_postings")))
+
+
+def manual_adjustment_lines(spark: SparkSession, root: str) -> DataFrame:
+    return finance.manual_adjustment_lines(read(spark, root, "manual_adjustments"))
+
+
+def revenue_details(spark: SparkSession, root: str) -> DataFrame:
+    postings = read(spark, root, "txn_postings")
+    lines = finance.union_lines(monthly_acquiring_lines(spark, root), non_sale_fee_lines(spark, root),
+                                manual_adjustment_lines(spark, root))
+    return finance.revenue_details(lines, read(spark, root, "merchants"), finance.business_channels(postings),
+                                   finance.first_trading(postings), manager_history(spark, root))
+
+
+def revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    return finance.revenue_report(revenue_details(spark, root))
+
+
+def revenue_report_ytd(spark: SparkSession, root: str) -> DataFrame:
+    return finance.revenue_report_ytd(revenue_report(spark, root))
+
+
+def pricing_profitability(spark: SparkSession, root: str) -> DataFrame:
+    return finance.pricing_profitability(read(spark, root, "txn_postings"), read(spark, root, "fx_rates"))
+
+
+# Reconciliation ---------------------------------------------------------------
+
+def _recon_matches(spark: SparkSession, root: str) -> DataFrame:
+    postings = read(spark, root, "txn_postings")
+    return reconciliation.recon_matches(postings, clearing_records(spark, root),
+                                        relations.refund_to_sale(postings))
+
+
+def interchange_recon_details(spark: SparkSession, root: str) -> DataFrame:
+    postings = read(spark, root, "txn_postings")
+    return reconciliation.interchange_recon_details(postings, clearing_records(spark, root),
+                                                    relations.refund_to_sale(postings))
+
+
+def interchange_recon_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.interchange_recon_summary(_recon_matches(spark, root))
+
+
+def interchange_recon_periods(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.interchange_recon_periods(interchange_recon_summary(spark, root))
