@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import aggregates, history, quality, scope, windows
-from cardlake.plans import disputes, finance, reconciliation, relations
+from cardlake.plans import disputes, finance, reconciliation, relations, returns
 from cardlake.session import new_work_dir
 from cardlake.sources import network_files, rejects, replication, report_loads, settlement
 from cardlake.tables import read
@@ -329,3 +329,25 @@ def interchange_recon_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def interchange_recon_periods(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation.interchange_recon_periods(interchange_recon_summary(spark, root))
+
+
+# Quarterly network returns --------------------------------------------------------
+
+def mastercard_quarterly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return returns.mastercard_quarterly_summary(read(spark, root, "txn_postings"), read(spark, root, "fx_rates"),
+                                                read(spark, root, "merchants"))
+
+
+def mastercard_quarterly_form(spark: SparkSession, root: str) -> DataFrame:
+    return returns.mastercard_quarterly_form(mastercard_quarterly_summary(spark, root),
+                                             read(spark, root, "stores"), read(spark, root, "merchants"),
+                                             read(spark, root, "terminals"))
+
+
+def visa_quarterly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return returns.visa_quarterly_summary(read(spark, root, "txn_postings"), read(spark, root, "fx_rates"))
+
+
+def visa_acceptance_counts(spark: SparkSession, root: str) -> DataFrame:
+    return returns.visa_acceptance_counts(read(spark, root, "stores"), read(spark, root, "merchants"),
+                                          read(spark, root, "terminals"))
