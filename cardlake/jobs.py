@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import aggregates, history, quality, scope, windows
-from cardlake.plans import disputes, finance, reconciliation, relations, returns
+from cardlake.plans import disputes, finance, partners, reconciliation, relations, returns
 from cardlake.session import new_work_dir
 from cardlake.sources import network_files, rejects, replication, report_loads, settlement
 from cardlake.tables import read
@@ -351,3 +351,21 @@ def visa_quarterly_summary(spark: SparkSession, root: str) -> DataFrame:
 def visa_acceptance_counts(spark: SparkSession, root: str) -> DataFrame:
     return returns.visa_acceptance_counts(read(spark, root, "stores"), read(spark, root, "merchants"),
                                           read(spark, root, "terminals"))
+
+
+# Partner feeds and dispute packs -----------------------------------------------------
+
+def partner_daily_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return partners.partner_daily_transactions(
+        read(spark, root, "txn_postings"), read(spark, root, "merchants"), read(spark, root, "terminals"),
+        read(spark, root, "ledger_events"), read(spark, root, "account_groups"))
+
+
+def partner_merchant_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return partners.partner_merchant_profiles(read(spark, root, "txn_postings"), read(spark, root, "merchants"),
+                                              read(spark, root, "ledger_events"), read(spark, root, "account_groups"))
+
+
+def daily_partner_export(spark: SparkSession, root: str) -> DataFrame:
+    feed = partner_daily_transactions(spark, root)
+    return partners.export_partner_day(feed, "2024-12-31", new_work_dir(spark, "partner_export"))

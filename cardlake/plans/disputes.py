@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import codes
 from cardlake.functions.dates import as_date
+from cardlake.operators.joins import sized_broadcast
 from cardlake.tables import distinct_ledger
 
 DEFAULT_MERCHANT_MID = "2000000000"
@@ -247,3 +248,58 @@ def three_ds_authorisations(auth: DataFrame, merchant_id: int = 1000000000,
         F.date_format("tran_time", "MM").alias("month"),
         *keys,
     ).agg(F.count(F.lit(1)).alias("auth_count"))
+
+
+PACK_REPORTS = ("chargeback", "allocation", "collaboration")
+
+
+def _create_header_file(spark, folder: str, columns: list[str]) -> None:
+    """Create a header-only CSV for a merchant whose report has no rows."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/part-00000-empty.csv")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    out.write(bytearray((",".join(columns) + "\n").encode("utf-8")))
+    out.close()
+
+
+def dispute_packs(ledger: DataFrame, auth: DataFrame, reasons: DataFrame, subscriptions: DataFrame,
+                  period_end, out_dir: str) -> DataFrame:
+    """Write every subscribed merchant's chargeback, allocation and collaboration reports.
+
+    All merchants are computed in one pass per report (no per-merchant
+    query) and written partitioned by merchant; each report folder is
+    named by report and end date, and each merchant's file lies under
+    ``mid=<merchant>``. ``subscriptions`` has (mid, frequency). Returns one
+    row per subscription and report with the rows written (0 allowed).
+    """
+    spark = ledger.sparkSession
+    end = as_date(period_end)
+    subs = subscriptions.select(F.col("mid").cast("string").alias("mid"), "frequency").distinct()
+    cb = chargeback_timeline(ledger, auth)
+    non_fraud = dispute_timeline(ledger, auth, reasons, "non_fraud")
+    reports = {
+        "chargeback": chargeback_outcomes(cb, None, end),
+        "allocation": allocation_outcomes(non_fraud, None, end),
+        "collaboration": collaboration_outcomes(non_fraud, None, end),
+    }
+    out = None
+    for name, df in reports.items():
+        folder = f"{out_dir}/{name}_{end.strftime('%Y%m%d')}"
+        mine = df.join(sized_broadcast(subs.select("mid")), "mid", "left_semi")
+        mine.hint("rebalance", "mid").write.mode("overwrite").option("header", True) \
+            .partitionBy("mid").csv(folder)
+        written = spark.read.schema(mine.schema).option("header", True).csv(folder) \
+                       .groupBy(F.col("mid").cast("string").alias("mid")) \
+                       .agg(F.count(F.lit(1)).alias("row_count"))
+        rows = subs.join(written, "mid", "left").select(
+            "mid", F.lit(name).alias("report"), F.lit(end).alias("period_end"),
+            F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
+            F.concat(F.lit(f"{folder}/mid="), F.col("mid")).alias("file_name"))
+        rows = rows.checkpoint()
+        # Subscribers without rows still receive a file holding only the header.
+        columns = [c for c in df.columns if c != "mid"]
+        for r in rows.filter(F.col("row_count") == 0).select("file_name").toLocalIterator():
+            _create_header_file(spark, r["file_name"], columns)
+        out = rows if out is None else out.unionByName(rows)
+    return out

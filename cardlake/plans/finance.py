@@ -31,7 +31,6 @@ from cardlake.operators.scope import card_presence, secure_flag
 from cardlake.operators.windows import latest_batch, latest_per_key
 from cardlake.tables import distinct_postings
 
-ZERO = F.lit(0).cast("decimal(18,4)")
 
 # Statuses that earn authorisation fees (settled ones and Pending), compared exactly.
 AUTH_FEE_STATUSES = ("Pending", "Reserved", "Commissioned", "Paid")
@@ -154,11 +153,11 @@ def daily_financial_mart(postings: DataFrame, snapshots: DataFrame, merchants: D
     copy = _in("transactiontype", ["Copy Request"])
 
     def s(cond: Column, value: str) -> Column:
-        return F.sum(F.when(cond, F.col(value)).otherwise(ZERO))
+        return F.sum(F.when(cond, F.col(value)).otherwise(F.lit(0).cast("decimal(18,4)")))
 
     def decline(income: str, fee: str) -> Column:
         return F.sum(F.when(declined, F.when(F.col(income) == 0, F.col(fee)).otherwise(F.col(income)))
-                     .otherwise(ZERO))
+                     .otherwise(F.lit(0).cast("decimal(18,4)")))
 
     measures = [
         F.sum(in_scope.cast("int")).cast("bigint").alias("transactioncount"),
