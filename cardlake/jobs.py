@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.operators import aggregates, history, quality, scope, windows
 from cardlake.plans import disputes, finance, partners, reconciliation, relations, returns
 from cardlake.session import new_work_dir
-from cardlake.sources import network_files, rejects, replication, report_loads, settlement
+from cardlake.sources import loaders, network_files, rejects, replication, report_loads, settlement
 from cardlake.tables import read
 
 
@@ -369,3 +369,8 @@ def partner_merchant_profiles(spark: SparkSession, root: str) -> DataFrame:
 def daily_partner_export(spark: SparkSession, root: str) -> DataFrame:
     feed = partner_daily_transactions(spark, root)
     return partners.export_partner_day(feed, "2024-12-31", new_work_dir(spark, "partner_export"))
+
+
+def staging_views(spark: SparkSession, root: str) -> DataFrame:
+    loaders.register_staging_views(spark, root)
+    return spark.table("stg_postings")

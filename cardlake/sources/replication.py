@@ -207,3 +207,91 @@ def snapshot_append(source: DataFrame, table_path: str, run_time: dt.datetime,
     rows.withColumn("load_date", F.to_date(stamp)).write.mode("append") \
         .partitionBy("load_date").parquet(table_path)
     return spark.read.parquet(table_path).filter(this_run).select(*rows.columns)
+
+
+def log_source_count(source: DataFrame, table_name: str, log_path: str, at: dt.datetime) -> None:
+    """Append the source's row count to the count log, as each load does before it runs."""
+    spark = source.sparkSession
+    count = source.count()
+    spark.createDataFrame([(table_name, count, at)], "table_name string, record_count bigint, created_at timestamp_ntz") \
+         .write.mode("append").parquet(log_path)
+
+
+def replication_counts(source: DataFrame, target: DataFrame, table_name: str, strategy: str,
+                       column: str | None = None, as_of=None, days: int = 364,
+                       count_log: DataFrame | None = None, sample_days: int = 14) -> DataFrame:
+    """Source and target row counts of one replicated table.
+
+    Full loads compare every row. Date and timestamp loads compare the last
+    ``days`` days before ``as_of`` on their column. Id loads cannot filter
+    by time, so the id range of those days is estimated from the daily
+    growth between the two latest logged source counts ``sample_days``
+    apart (growth per day = count difference / elapsed days).
+    """
+    spark = source.sparkSession
+    end = as_of or dt.date.today()
+    end = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
+    start = end - dt.timedelta(days=days)
+    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    if strategy == "full":
+        src, tgt = source, target
+    elif strategy in ("date", "timestamp"):
+        src = source.filter((F.col(column) >= lo) & (F.col(column) < hi))
+        tgt = target.filter((F.col(column) >= lo) & (F.col(column) < hi))
+    elif strategy == "id":
+        growth = 0.0
+        if count_log is not None:
+            mine = count_log.filter(F.col("table_name") == table_name)
+            last = mine.agg(F.max_by(F.struct("record_count", "created_at"), "created_at").alias("l")).first()["l"]
+            if last is not None:
+                earlier = mine.filter(F.col("created_at") <= F.lit(last["created_at"] - dt.timedelta(days=sample_days))) \
+                              .agg(F.max_by(F.struct("record_count", "created_at"), "created_at").alias("e")).first()["e"]
+                if earlier is not None:
+                    secs = (last["created_at"] - earlier["created_at"]).total_seconds()
+                    growth = (last["record_count"] - earlier["record_count"]) / (secs / 86400.0)
+        top = source.agg(F.max(column)).first()[0] or 0
+        floor_id = int(top - growth * days)
+        src = source.filter(F.col(column) > floor_id)
+        tgt = target.filter(F.col(column) > floor_id)
+    else:
+        raise ValueError(f"unknown strategy {strategy}")
+    s = src.select(F.lit(1).alias("_k")).groupBy("_k").agg(F.count(F.lit(1)).alias("source_count"))
+    t = tgt.select(F.lit(1).alias("_k")).groupBy("_k").agg(F.count(F.lit(1)).alias("target_count"))
+    window_days = None if strategy == "full" else days
+    base = spark.range(1).select(F.lit(1).alias("_k"))
+    return base.join(s, "_k", "left").join(t, "_k", "left").select(
+        F.lit(table_name).alias("table_name"), F.lit(strategy).alias("strategy"),
+        F.coalesce("source_count", F.lit(0)).cast("bigint").alias("source_count"),
+        F.coalesce("target_count", F.lit(0)).cast("bigint").alias("target_count"),
+        F.lit(window_days).cast("int").alias("days"),
+        F.lit(end).alias("as_of"))
+
+
+def completeness_report(count_log: DataFrame, latest_counts: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """Per replicated table: last logged source count, live target count and variances.
+
+    ``latest_counts`` holds the windowed comparison from ``replication_counts``;
+    names lose a 'deprecated_' prefix. Variance is target minus source.
+    """
+    spark = count_log.sparkSession
+    last = count_log.groupBy(F.regexp_replace("table_name", "^deprecated_", "").alias("table_name")).agg(
+        F.max_by("record_count", "created_at").alias("logged_source_count"),
+        F.max("created_at").alias("logged_at"))
+    live = None
+    for name, df in targets.items():
+        part = df.agg(F.count(F.lit(1)).alias("target_count")).select(
+            F.lit(name).alias("table_name"), "target_count")
+        live = part if live is None else live.unionByName(part)
+    if live is None:
+        live = spark.createDataFrame([], "table_name string, target_count bigint")
+    windowed = latest_counts.select(
+        F.regexp_replace("table_name", "^deprecated_", "").alias("table_name"),
+        F.col("source_count").alias("window_source_count"), F.col("target_count").alias("window_target_count"),
+        F.col("days").alias("window_days"))
+    out = live.join(last, "table_name", "full").join(windowed, "table_name", "left")
+    return out.select(
+        "table_name", "logged_source_count", "logged_at", "target_count",
+        (F.col("target_count") - F.col("logged_source_count")).alias("variance"),
+        "window_source_count", "window_target_count", "window_days",
+        (F.col("window_target_count") - F.col("window_source_count")).alias("window_variance"))
