@@ -97,3 +97,32 @@ def merge_history(legacy: DataFrame, derived: DataFrame, column: str,
         "valid_from",
         F.coalesce(F.col("valid_to"), F.date_sub(F.lead("valid_from").over(w), 1)).alias("valid_to"),
     )
+
+
+# Reference SQL (DuckDB) for the manager history, used to test it.
+MANAGER_HISTORY_SQL = """
+WITH daily AS (
+  SELECT * FROM (
+    SELECT bid, CAST(loaded_at AS DATE) AS d, partner_manager_name AS p, partner_manager_name_secondary AS s,
+           row_number() OVER (PARTITION BY bid, CAST(loaded_at AS DATE) ORDER BY loaded_at DESC, id DESC) AS rn
+    FROM manager_snapshots) WHERE rn = 1),
+flagged AS (
+  SELECT *, lag(p) OVER w AS pp, lag(s) OVER w AS ps, row_number() OVER w AS k
+  FROM daily WINDOW w AS (PARTITION BY bid ORDER BY d)),
+versions AS (
+  SELECT bid, p, s, d FROM flagged
+  WHERE k = 1 OR coalesce(p <> pp, true) OR coalesce(s <> ps, true))
+SELECT bid, CAST(row_number() OVER (PARTITION BY bid ORDER BY d) AS INTEGER) AS sequence,
+       p AS partner_manager_name, s AS partner_manager_name_secondary, d AS valid_from,
+       CAST(lead(d) OVER (PARTITION BY bid ORDER BY d) - INTERVAL 1 DAY AS DATE) AS valid_to
+FROM versions
+"""
+
+MANAGER_AS_OF_POSTING_SQL = """
+WITH h AS (""" + MANAGER_HISTORY_SQL + """)
+SELECT p.datalakeid, p.businessid, CAST(p.postingtime AS DATE) AS posting_date,
+       h.partner_manager_name, h.partner_manager_name_secondary
+FROM txn_postings p
+LEFT JOIN h ON h.bid = CAST(p.businessid AS VARCHAR)
+ AND CAST(p.postingtime AS DATE) BETWEEN h.valid_from AND coalesce(h.valid_to, DATE '2099-12-31')
+"""

@@ -172,3 +172,23 @@ def summarise(checks: DataFrame) -> DataFrame:
                        F.coalesce("failures", F.lit(0).cast("bigint")).alias("failures"),
                        F.coalesce("passed", F.lit(True)).alias("passed"))
     return per.select("check_kind", "check_name", "failures", "passed").unionByName(total)
+
+
+# Reference SQL (DuckDB) for the default checks, used to test them.
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+    for t, c in DEFAULT_NOT_NULL)
+
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}.{','.join(k)}' AS check_name, concat_ws('|', "
+    + ", ".join(f"CAST({c} AS VARCHAR)" for c in k)
+    + f") AS key_value, count(*) AS occurrences FROM {t} WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in k)
+    + f" GROUP BY {', '.join(k)} HAVING count(*) > 1"
+    for t, k in DEFAULT_UNIQUE)
+
+CHECK_MISSING_DAYS_SQL = """
+SELECT CAST(d AS DATE) AS missing_date
+FROM range(DATE '2024-12-25', DATE '2025-01-01', INTERVAL 1 DAY) t(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT CAST(postingtime AS DATE) FROM txn_postings)
+"""

@@ -67,3 +67,20 @@ def card_presence_classes(postings: DataFrame) -> DataFrame:
 
 def strip_text(col: str) -> Column:
     return strip_ws(F.col(col))
+
+
+# Reference SQL (DuckDB) for the row scoping above, used to test it.
+SETTLED_SCOPE_SQL = """
+SELECT * FROM txn_postings
+WHERE lower(transactiontype) IN ('sale', 'sale with cashback', 'refund')
+  AND lower(transactionstatus) IN ('paid', 'reserved', 'commissioned')
+"""
+
+CARD_PRESENCE_CLASSES_SQL = """
+SELECT DISTINCT datalakeid,
+       CASE WHEN transactionclass IN (1, 2, 3) THEN 'CNP' ELSE 'CP' END AS card_presence,
+       CASE WHEN threedsecureprotocol IS NOT NULL AND trim(threedsecureprotocol) <> '' THEN 'SEC'
+            ELSE 'NONSEC' END AS security,
+       coalesce(transactionclass = 6, false) AS excluded_class
+FROM txn_postings
+"""

@@ -42,3 +42,17 @@ def latest_batch(df: DataFrame, period: str = "period", created: str = "created_
         (scoped[period] == newest[period]) & (scoped[created] == newest["_newest"]),
         "left_semi",
     )
+
+
+# Reference SQL (DuckDB) for the selections above, used to test them.
+LATEST_POSTING_PER_TRANSACTION_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transactionid ORDER BY postingtime DESC, datalakeid DESC) AS rn
+  FROM txn_postings) WHERE rn = 1
+"""
+
+LATEST_ADJUSTMENT_BATCH_SQL = """
+SELECT a.* FROM manual_adjustments a
+WHERE a.period IS NOT NULL
+  AND a.created_at = (SELECT max(b.created_at) FROM manual_adjustments b WHERE b.period = a.period)
+"""

@@ -303,3 +303,80 @@ def dispute_packs(ledger: DataFrame, auth: DataFrame, reasons: DataFrame, subscr
             _create_header_file(spark, r["file_name"], columns)
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# Reference SQL (DuckDB) for the timelines and outcomes above, used to test them.
+CHARGEBACK_TIMELINE_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id) AS rn FROM ledger_events)
+           WHERE rn = 1),
+sale AS (SELECT * FROM l WHERE event_type_id = 0)
+SELECT sale.transaction_id AS sale_transaction_id, sale.source_ref AS mid, sale.description AS sale_description,
+       CAST(coalesce(sale.amount_minor_units, 0) * 0.01 AS DECIMAL(20,2)) AS sale_amount,
+       sale.transaction_time AS sale_created_at, cb.external_ref AS chargeback_reference,
+       cb.description AS chargeback_description, cb.transaction_time AS chargeback_created_at,
+       rv.description AS reversal_description, rv.transaction_time AS reversal_created_at,
+       rp.description AS representment_description, rp.transaction_time AS representment_created_at,
+       sc.description AS second_chargeback_description, sc.transaction_time AS second_chargeback_created_at,
+       a.cust_email
+FROM sale
+LEFT JOIN l cb ON cb.txn_first_id = sale.transaction_id AND cb.event_type_id = 11
+LEFT JOIN l rv ON rv.txn_first_id = sale.transaction_id AND rv.event_type_id = 12
+LEFT JOIN l rp ON rp.txn_first_id = sale.transaction_id AND rp.event_type_id = 13
+LEFT JOIN l sc ON sc.txn_first_id = sale.transaction_id AND sc.event_type_id = 61
+LEFT JOIN auth_details a ON a.tran_ref = sale.external_ref
+"""
+
+CHARGEBACK_OUTCOMES_SQL = """
+WITH t AS (""" + CHARGEBACK_TIMELINE_SQL + """),
+d AS (
+  SELECT *,
+    CAST(datediff('day', CAST(representment_created_at AS DATE), CAST(second_chargeback_created_at AS DATE)) AS INTEGER) AS a,
+    CAST(datediff('day', CAST(second_chargeback_created_at AS DATE),
+                  CAST(coalesce(reversal_created_at, second_chargeback_created_at) AS DATE)) AS INTEGER) AS b,
+    CAST(datediff('day', CAST(second_chargeback_created_at AS DATE), DATE '2025-01-01') AS INTEGER) AS sc_to_now,
+    CAST(datediff('day', CAST(representment_created_at AS DATE), DATE '2025-01-01') AS INTEGER) AS rep_to_now,
+    CAST(datediff('day', CAST(chargeback_created_at AS DATE), DATE '2025-01-01') AS INTEGER) AS cb_to_now
+  FROM t WHERE mid = '2000000000' AND sale_description IS NOT NULL)
+SELECT sale_transaction_id, chargeback_reference, sale_amount, sale_created_at, chargeback_description,
+  chargeback_created_at, reversal_description, reversal_created_at, representment_description,
+  representment_created_at, second_chargeback_description, second_chargeback_created_at,
+  a, b, sc_to_now, rep_to_now, cb_to_now,
+  CASE WHEN (a BETWEEN 1 AND 45 AND b BETWEEN 1 AND 30) OR (a IS NULL AND rep_to_now > 45) THEN 'Won'
+       WHEN (a >= 1 AND b = 0 AND sc_to_now > 30) OR (representment_description IS NULL AND cb_to_now > 45) THEN 'Lost'
+       WHEN (a BETWEEN 1 AND 45 AND b = 0 AND sc_to_now < 30) OR (a IS NULL AND rep_to_now <= 45)
+         OR (representment_description IS NULL AND cb_to_now <= 45) THEN 'Pending' END AS status
+FROM d
+"""
+
+DISPUTE_TIMELINE_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id) AS rn FROM ledger_events)
+           WHERE rn = 1),
+sale AS (SELECT * FROM l WHERE event_type_id = 0),
+r AS (SELECT orig_sale_arn, reason_description FROM dispute_reasons WHERE tran_type = 45 AND reason_sub_code IS NOT NULL)
+SELECT d.external_ref AS dispute_reference, sale.transaction_id AS sale_transaction_id, sale.source_ref AS mid,
+       sale.description AS sale_description,
+       CAST(coalesce(sale.amount_minor_units, 0) * 0.01 AS DECIMAL(20,2)) AS sale_amount,
+       sale.transaction_time AS sale_created_at, d.description AS dispute_description,
+       d.transaction_time AS dispute_created_at, rs.description AS response_description,
+       rs.transaction_time AS response_created_at, pa.description AS pre_arbitration_description,
+       pa.transaction_time AS pre_arbitration_created_at, rv.description AS reversal_description,
+       rv.transaction_time AS reversal_created_at, a.cust_email AS customer_email, r.reason_description
+FROM sale
+LEFT JOIN l d ON d.txn_first_id = sale.transaction_id AND d.event_type_id = 71
+LEFT JOIN l rs ON rs.txn_first_id = sale.transaction_id AND rs.event_type_id = 73
+LEFT JOIN l pa ON pa.txn_first_id = sale.transaction_id AND pa.event_type_id = 74
+LEFT JOIN l rv ON rv.txn_first_id = sale.transaction_id AND rv.event_type_id = 77
+LEFT JOIN l ar ON ar.txn_first_id = sale.transaction_id AND ar.event_type_id = 79
+LEFT JOIN auth_details a ON a.tran_ref = sale.external_ref
+JOIN r ON r.orig_sale_arn = a.acq_ref_num
+WHERE d.description IS NOT NULL AND NOT contains(lower(r.reason_description), 'fraud')
+"""
+
+THREE_DS_AUTHORISATIONS_SQL = """
+SELECT strftime(tran_time, '%Y') AS year, strftime(tran_time, '%m') AS month, tran_ref, tran_cart_id, store_id,
+       tran_type, auth_message, auth_code, auth_extra2, auth_acquirer_code, mpi_3dsversion, count(*) AS auth_count
+FROM auth_details
+WHERE merchant_id = 1000000000 AND tran_time >= TIMESTAMP '2024-12-01' AND tran_time < TIMESTAMP '2025-01-01'
+  AND mpi_3dsversion IS NOT NULL
+GROUP BY ALL
+"""

@@ -436,3 +436,26 @@ def pricing_profitability(postings: DataFrame, rates: DataFrame, corrected: bool
     agg = agg.withColumn("msc_margin_gbp", F.col("net_margin_gbp") - F.col("fixed_fees_gbp"))
     return agg.orderBy(F.col("year").desc(), F.col("month").desc(), F.col("turnover_gbp").desc(),
                        *[F.col(k).asc_nulls_last() for k in keys[2:]])
+
+
+# Reference SQL (DuckDB) for the adjustment lines, used to test them.
+MANUAL_ADJUSTMENT_LINES_SQL = """
+WITH latest AS (
+  SELECT a.* FROM manual_adjustments a
+  WHERE a.period IS NOT NULL
+    AND a.created_at = (SELECT max(b.created_at) FROM manual_adjustments b WHERE b.period = a.period)
+    AND NOT (a.revenue = 0 AND a.cos = 0))
+SELECT CAST(year(period) AS INTEGER) AS year, CAST(month(period) AS INTEGER) AS month, bid, comment,
+""" + ",\n".join(
+    [f"  CAST(coalesce(sum(revenue) FILTER (WHERE type = '{t}'), 0) AS DECIMAL(28,4)) AS {t}" for t in REVENUE_TYPES]
+    + ["  CAST(coalesce(sum(cos) FILTER (WHERE type IN ('third_party_gateway_cost', "
+       "'third_party_gateway_cost_adjustment')), 0) AS DECIMAL(28,4)) AS third_party_gateway_cost",
+       "  CAST(coalesce(sum(cos) FILTER (WHERE type = 'value_allocated_scheme_fee'), 0) AS DECIMAL(28,4)) "
+       "AS value_allocated_scheme_fee",
+       "  CAST(coalesce(sum(cos) FILTER (WHERE type = 'value_allocated_interchange'), 0) AS DECIMAL(28,4)) "
+       "AS value_allocated_interchange"]
+    + [f"  CAST(coalesce(sum({v}) FILTER (WHERE type = '{t}'), 0) AS DECIMAL(28,4)) AS \"{t}_{s}\""
+       for t in BOTH_TYPES for v, s in (("revenue", "revenue"), ("cos", "cost"))]
+) + """
+FROM latest GROUP BY ALL
+"""

@@ -148,3 +148,42 @@ def interchange_recon_periods(summary: DataFrame, as_of=dt.date(2024, 12, 31)) -
     last90 = summary.filter(F.col("posting_date") >= F.lit(d - dt.timedelta(days=90))) \
                     .withColumn("period", F.lit("last_90_days"))
     return mtd.unionByName(last90)
+
+
+# Reference SQL (DuckDB) for the reconciliation details, used to test them.
+def _interchange_recon_details_sql() -> str:
+    from cardlake.plans.relations import REFUND_TO_SALE_SQL
+    from cardlake.sources.network_files import CLEARING_RECORDS_SQL
+    numeric = " ".join(f"WHEN '{a}' THEN '{n}'" for a, n in codes.CURRENCY_NUMERIC.items())
+    return f"""
+WITH rec AS ({CLEARING_RECORDS_SQL}),
+rts AS ({REFUND_TO_SALE_SQL}),
+rk AS (
+  SELECT coalesce(rts.refund_arn, rec.arn) AS k_arn, rec.*
+  FROM rec LEFT JOIN rts ON rec.fee_processing_code = '29' AND rts.sale_arn = rec.arn),
+p AS (
+  SELECT DISTINCT datalakeid, arn, transactiontype, transactioncurrency, transactionamount, interchange
+  FROM txn_postings
+  WHERE lower(scheme) = 'mastercard' AND lower(transactionstatus) IN ('paid', 'reserved', 'commissioned')
+    AND transactiontype IN ('Sale', 'Refund') AND arn IS NOT NULL),
+m AS (
+  SELECT p.*, rk.filename, rk.line_number, rk.transaction_currency_code,
+    CAST(rk.amount * 0.01 AS DECIMAL(20,2)) AS clearing_amount,
+    CAST(CASE WHEN rk.e_fee_settlement_indicator = '01' THEN rk.e_interchange_amount_fee * 0.000001
+              ELSE rk.transaction_fee * 0.01 END AS DECIMAL(24,6)) AS fee_incl_edp
+  FROM p LEFT JOIN rk ON rk.k_arn = p.arn
+   AND rk.fee_processing_code = CASE WHEN p.transactiontype = 'Sale' THEN '19' ELSE '29' END)
+SELECT datalakeid, arn, transactiontype, filename, line_number, clearing_amount, fee_incl_edp,
+  CAST(abs(transactionamount) - clearing_amount AS DECIMAL(24,6)) AS amount_gap,
+  CAST(abs(interchange) - fee_incl_edp AS DECIMAL(24,6)) AS fee_gap,
+  CASE WHEN filename IS NULL THEN 'NOT_FOUND'
+       WHEN transaction_currency_code IS DISTINCT FROM (CASE upper(transactioncurrency) {numeric} END)
+         THEN 'CURRENCY_NOT_MATCHED'
+       WHEN abs(abs(transactionamount) - clearing_amount) < 1 AND abs(abs(interchange) - fee_incl_edp) < 0.01
+         THEN 'ROUNDING'
+       ELSE 'OTHERS' END AS reason
+FROM m
+"""
+
+
+INTERCHANGE_RECON_DETAILS_SQL = _interchange_recon_details_sql()

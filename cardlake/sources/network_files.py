@@ -148,3 +148,42 @@ def clearing_file_coverage(records: DataFrame) -> DataFrame:
         F.max("settlement_date").alias("max_settlement_date"),
         F.count(F.lit(1)).alias("record_count"),
     ).orderBy(F.col("max_settlement_date").desc_nulls_last(), F.col("filename").asc())
+
+
+# Reference SQL (DuckDB) for the file listing and clearing decoder, used to test them.
+SELECT_NETWORK_FILES_SQL = r"""
+SELECT filename,
+  CASE WHEN starts_with(filename, 'clearing/') AND regexp_full_match(regexp_extract(filename, '([^/]*)$', 1), 'IP755120-AA.*\.txt') THEN 'clearing'
+       WHEN starts_with(filename, 'settlement/') AND regexp_full_match(regexp_extract(filename, '([^/]*)$', 1), 'EP747_.*\.TXT') THEN 'settlement'
+       WHEN starts_with(filename, 'rejects/') AND regexp_full_match(regexp_extract(filename, '([^/]*)$', 1), 'IP857010-AA.*\.txt') THEN 'reject'
+  END AS kind,
+  count(*) AS line_count,
+  count(*) FILTER (WHERE regexp_replace(text, '^\s+|\s+$', '', 'g') = '') AS blank_line_count
+FROM network_file_lines GROUP BY ALL HAVING kind IS NOT NULL
+"""
+
+CLEARING_RECORDS_SQL = r"""
+WITH d AS (
+  SELECT filename, line_number, regexp_replace(text, '^\s+|\s+$', '', 'g') AS r FROM network_file_lines
+  WHERE starts_with(filename, 'clearing/')
+    AND regexp_full_match(regexp_extract(filename, '([^/]*)$', 1), 'IP755120-AA.*\.txt')),
+k AS (SELECT * FROM d WHERE r <> '' AND NOT contains(r, 'IP755120-AA')),
+ok AS (SELECT * FROM k WHERE filename NOT IN (SELECT filename FROM k WHERE length(r) <> 671))
+SELECT filename, line_number, substr(r, 17, 6) || '**********' AS pan_masked,
+  substr(r, 36, 6) AS processing_code, TRY_CAST(substr(r, 42, 12) AS BIGINT) AS amount,
+  substr(r, 98, 3) AS function_code, substr(r, 105, 4) AS acceptor_business_code,
+  substr(r, 121, 23) AS arn, substr(r, 272, 3) AS acceptor_country_code,
+  substr(r, 315, 2) AS fee_processing_code, substr(r, 319, 3) AS fee_currency_code,
+  TRY_CAST(substr(r, 322, 12) AS BIGINT) AS transaction_fee, substr(r, 353, 2) AS e_fee_settlement_indicator,
+  TRY_CAST(substr(r, 358, 18) AS BIGINT) AS e_interchange_amount_fee,
+  CAST(try_strptime(substr(r, 416, 6), '%y%m%d') AS DATE) AS central_site_business_date,
+  CAST(try_strptime(substr(r, 493, 6), '%y%m%d') AS DATE) AS settlement_date,
+  substr(r, 501, 3) AS transaction_currency_code, substr(r, 527, 15) AS trace_id
+FROM ok
+"""
+
+CLEARING_FILE_COVERAGE_SQL = """
+SELECT filename, min(settlement_date) AS min_settlement_date, max(settlement_date) AS max_settlement_date,
+       count(*) AS record_count
+FROM (""" + CLEARING_RECORDS_SQL + """) GROUP BY filename
+"""

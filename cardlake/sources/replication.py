@@ -295,3 +295,8 @@ def completeness_report(count_log: DataFrame, latest_counts: DataFrame, targets:
         (F.col("target_count") - F.col("logged_source_count")).alias("variance"),
         "window_source_count", "window_target_count", "window_days",
         (F.col("window_target_count") - F.col("window_source_count")).alias("window_variance"))
+
+
+# Reference SQL (DuckDB): an extract and a staging view pass rows through unchanged.
+EXTRACT_TABLE_SQL = "SELECT * FROM ledger_events"
+STAGING_VIEWS_SQL = "SELECT * FROM txn_postings"

@@ -30,7 +30,7 @@ def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -61,10 +61,20 @@ def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
+def _dates_as_dates(frame: pd.DataFrame, date_cols: list[str]) -> pd.DataFrame:
+    frame = frame.copy()
+    for c in date_cols:
+        frame[c] = [None if (x is None or x is pd.NaT or (isinstance(x, float) and math.isnan(x)))
+                    else pd.Timestamp(x).date() for x in frame[c].astype(object)]
+    return frame
+
+
 def assert_same_rows(spark_df, sql: str, root: str, ordered: bool = False) -> int:
     """The Spark DataFrame and the DuckDB query return the same multiset of rows."""
     got = spark_df.toPandas()
     want = duckdb_frame(sql, root)
+    date_cols = [f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date"]
+    got, want = _dates_as_dates(got, date_cols), _dates_as_dates(want, date_cols)
     cols = list(got.columns)
     assert list(want.columns) == cols, (list(want.columns), cols)
     g = rows_of(got, cols) if not ordered else [tuple(_norm(x) for x in r) for r in got[cols].astype(object).itertuples(index=False, name=None)]
