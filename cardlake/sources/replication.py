@@ -108,7 +108,8 @@ def incremental_by_date(source: DataFrame, target_path: str, date_column: str,
                         date_from=None, date_to=None) -> DataFrame:
     """Reload whole days from the target's latest day to the source's, inclusive.
 
-    An empty or missing target loads the whole source. Returns the target.
+    An empty or missing target loads the whole source. Returns the target
+    as of this load (a later load rewrites its files; read it again then).
     """
     spark = source.sparkSession
     day = F.to_date(F.col(date_column))
