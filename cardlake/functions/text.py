@@ -6,12 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Whitespace characters stripped from line ends: blank, tab, LF, CR, VT, FF,
+# the four ASCII separators, NEL and no-break space.
+WHITESPACE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0"
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing whitespace of any kind (CR included).
 
-    Spark's ``trim`` removes blanks only; files carry CR and tabs too.
+    Spark's ``trim`` removes blanks only; files carry CR and tabs too. A
+    ``btrim`` over an explicit set is linear, unlike a regular expression
+    anchored at the end, which rescans every blank run of padded lines.
     """
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def collapse_ws(col: Column) -> Column:
@@ -26,7 +33,7 @@ def split_blank_runs(col: Column) -> Column:
 
 def leading_ws_count(col: Column) -> Column:
     """Number of leading whitespace characters of a line."""
-    return F.length(col) - F.length(F.regexp_replace(col, r"^\s+", ""))
+    return F.length(col) - F.length(F.ltrim(col, F.lit(WHITESPACE)))
 
 
 def blank_to_null(col: Column) -> Column:

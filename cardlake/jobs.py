@@ -175,23 +175,27 @@ def settlement_report_headers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def settlement_section_paths(spark: SparkSession, root: str) -> DataFrame:
-    return settlement.section_paths(_settlement_tagged(spark, root))
+    return settlement.section_paths(_settlement_tagged(spark, root), read(spark, root, "network_file_lines"))
 
 
 def vss_110_settlement_summary(spark: SparkSession, root: str) -> DataFrame:
-    return settlement.vss_records(_settlement_tagged(spark, root), "VSS-110")
+    lines = read(spark, root, "network_file_lines")
+    return settlement.vss_records(settlement.line_tags(settlement.segments(lines)), "VSS-110", lines=lines)
 
 
 def vss_120_interchange_value(spark: SparkSession, root: str) -> DataFrame:
-    return settlement.vss_records(_settlement_tagged(spark, root), "VSS-120")
+    lines = read(spark, root, "network_file_lines")
+    return settlement.vss_records(settlement.line_tags(settlement.segments(lines)), "VSS-120", lines=lines)
 
 
 def vss_130_reimbursement_fees(spark: SparkSession, root: str) -> DataFrame:
-    return settlement.vss_records(_settlement_tagged(spark, root), "VSS-130")
+    lines = read(spark, root, "network_file_lines")
+    return settlement.vss_records(settlement.line_tags(settlement.segments(lines)), "VSS-130", lines=lines)
 
 
 def vss_140_network_charges(spark: SparkSession, root: str) -> DataFrame:
-    return settlement.vss_records(_settlement_tagged(spark, root), "VSS-140")
+    lines = read(spark, root, "network_file_lines")
+    return settlement.vss_records(settlement.line_tags(settlement.segments(lines)), "VSS-140", lines=lines)
 
 
 def settlement_report_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -101,6 +101,16 @@ def _in(col: str, values) -> Column:
     return F.coalesce(F.col(col).isin(*values), F.lit(False))
 
 
+MART_COLUMNS = (
+    "datalakeid", "transactionid", "postingtime", "firsttransactiondate", "businessid", "businessname",
+    "partnername", "relationship", "pricingplan", "settlementtype", "mid", "mcc", "merchantcountrycode",
+    "cardissuecountrycode", "transactionclass", "transactioncurrency", "regionality", "scheme", "product",
+    "cardproduct", "transactiontype", "transactionstatus", "transactionamount", "transactionamountgbp",
+    "totalrevenue", "totalrevenuegbp", "incomeamount", "incomeamountgbp", "transactionfee", "transactionfeegbp",
+    "interchange", "interchangegbp", "schemefees", "schemefeesgbp", "nonsales_schemefees",
+    "nonsales_schemefeesgbp", "customergp", "customergpgbp", "customergppercent",
+)
+
 DAILY_KEYS = (
     "transactiondate", "businessid", "businessname", "partnername", "relationship", "pricingplan",
     "settlementtype", "mid", "mcc", "firsttransactiondate", "merchantcountrycode",
@@ -122,7 +132,7 @@ def daily_financial_mart(postings: DataFrame, snapshots: DataFrame, merchants: D
     averages with NULL as 0. Representment income is in chargeback revenue
     but, as in the established report, not in its GBP twin.
     """
-    p = distinct_postings(postings)
+    p = distinct_postings(postings.select(*MART_COLUMNS))
     es = early_settlement_charges(p)
     hist = manager_history(snapshots).select(
         F.col("bid"), "valid_from", "valid_to", F.col("partner_manager_name").alias("_salesperson"))
@@ -247,7 +257,8 @@ NON_SALE_COMMENT = "Non-sales scheme fees"
 def non_sale_fee_table(postings: DataFrame) -> DataFrame:
     """Monthly non-sale scheme fees per business, split into the percentage part
     (fees charged on sales) and the fixed part (fees on other postings)."""
-    p = distinct_postings(postings)
+    p = distinct_postings(postings.select("datalakeid", "postingtime", "businessid", "transactiontype",
+                                          "nonsales_schemefeesgbp"))
     sale = F.coalesce(F.col("transactiontype").isin("Sale", "Sale with Cashback"), F.lit(False))
     return p.groupBy(F.year("postingtime").alias("year"), F.month("postingtime").alias("month"),
                      F.col("businessid").alias("merchant_id")).agg(
@@ -401,7 +412,14 @@ def pricing_profitability(postings: DataFrame, rates: DataFrame, corrected: bool
     report does, non-sale fees a second time (``corrected`` subtracts them
     once). MSC margin is net less the transaction fee and markup.
     """
-    p = distinct_postings(postings).filter(_in("transactiontype", codes.SALE_TYPES))
+    keys = ["year", "month", "businessid", "businessname", "partnername", "relationship", "pricingplan",
+            "settlementtype", "mcc", "scheme", "product", "cardproduct", "card_category", "secure",
+            "card_presence", "regionality", "transactioncurrency", "merchantcountrycode",
+            "cardissuecountrycode", "transactionclass", "threedsecureprotocol"]
+    needed = ["datalakeid", "postingtime", "transactiontype", "transactionamountgbp", "incomeamountgbp",
+              "interchangegbp", "schemefeesgbp", "nonsales_schemefeesgbp", "transactionfee",
+              *[k for k in keys if k not in ("year", "month", "card_category", "secure", "card_presence")]]
+    p = distinct_postings(postings.filter(_in("transactiontype", codes.SALE_TYPES)).select(*needed))
     gbp = rates.filter(F.col("to_currency") == "GBP").groupBy("rate_date", "from_currency") \
                .agg(F.max("rate").alias("_rate"))
     p = p.withColumn("_day", F.to_date("postingtime"))
@@ -416,10 +434,6 @@ def pricing_profitability(postings: DataFrame, rates: DataFrame, corrected: bool
         "fixed_fee_gbp": F.round(F.col("transactionfee") * F.col("_rate"), 2).cast("decimal(18,2)"),
         "year": F.year("postingtime"), "month": F.month("postingtime"),
     })
-    keys = ["year", "month", "businessid", "businessname", "partnername", "relationship", "pricingplan",
-            "settlementtype", "mcc", "scheme", "product", "cardproduct", "card_category", "secure",
-            "card_presence", "regionality", "transactioncurrency", "merchantcountrycode",
-            "cardissuecountrycode", "transactionclass", "threedsecureprotocol"]
     agg = p.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum(zero_if_null(F.col("transactionamountgbp"))).alias("turnover_gbp"),

@@ -21,6 +21,9 @@ from cardlake.plans.relations import merchant_addresses, settlement_currency
 from cardlake.tables import distinct_postings
 
 FEED_TYPES = ("Sale", "Sale with Cashback", "Refund")
+FEED_COLUMNS = ("datalakeid", "postingtime", "businessid", "businessname", "mid", "partnername", "mcc",
+                "merchantcountrycode", "scheme", "cardproduct", "transactiontype", "transactioncurrency",
+                "transactionclass", "pricingplan", "settlementtype", "transactionamount", "transactionamountgbp")
 
 
 def store_settlement_currency(ledger: DataFrame, groups: DataFrame) -> DataFrame:
@@ -38,9 +41,9 @@ def partner_daily_transactions(postings: DataFrame, merchants: DataFrame, termin
                                excluded_mcc: str | None = "7995",
                                activity_cutoff=dt.date(2024, 1, 1)) -> DataFrame:
     """Daily settled, direct, GB, card-not-present activity for the partner feed (18 keys, 3 measures)."""
-    p = distinct_postings(settled_scope(postings, FEED_TYPES)).filter(
+    p = distinct_postings(settled_scope(postings, FEED_TYPES).filter(
         (F.upper("relationship") == "DIRECT") & (F.upper("merchantcountrycode") == "GB")
-        & F.col("transactionclass").isin(*CARD_NOT_PRESENT_CLASSES))
+        & F.col("transactionclass").isin(*CARD_NOT_PRESENT_CLASSES)).select(*FEED_COLUMNS))
     if excluded_business is not None:
         p = p.filter(F.col("businessid") != excluded_business)
     if excluded_mcc is not None:

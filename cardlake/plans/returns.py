@@ -28,6 +28,14 @@ MAESTRO_PRODUCTS = ("MSI", "MSS", "MPP", "MSB")
 DEFAULT_ICAS = {1: "012345", 2: "023456", 3: "034567"}
 
 
+RETURN_COLUMNS = (
+    "datalakeid", "postingtime", "businessid", "scheme", "transactiontype", "transactionclass", "product",
+    "cardproduct", "mcc", "merchantcountrycode", "cardissuecountrycode", "transactioncurrency", "regionality",
+    "threedsecureprotocol", "pricingplan", "settlementtype", "relationship", "transactionamount",
+    "transactionamountgbp",
+)
+
+
 def _quarter_postings(postings: DataFrame, as_of, quarter) -> DataFrame:
     start, end = quarter if quarter else previous_quarter(as_of)
     lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
@@ -67,9 +75,10 @@ def mastercard_quarterly_summary(postings: DataFrame, rates: DataFrame, merchant
     merchant's and the card's countries must be Mastercard countries.
     Same country is domestic, both in SEPA is within region, else outside.
     """
-    p = distinct_postings(_quarter_postings(postings, as_of, quarter)).filter(
+    p = distinct_postings(_quarter_postings(postings, as_of, quarter).filter(
         (F.lower("scheme") == "mastercard") & is_settled()
         & F.col("transactiontype").isin(*MC_KINDS) & ~F.coalesce(F.col("transactionclass") == 6, F.lit(False)))
+        .select(*RETURN_COLUMNS))
     eur = daily_rates(rates, "EUR")
     p = p.join(sized_broadcast(eur), (F.to_date("postingtime") == eur["rate_date"])
                & (p["transactioncurrency"] == eur["from_currency"]), "inner")
@@ -232,8 +241,9 @@ def visa_quarterly_summary(postings: DataFrame, rates: DataFrame, as_of=dt.date(
     EUROPE_OTHERS; as in the established return, countries outside the EEA
     land in EUROPE_OTHERS unless ``corrected`` separates non-European ones.
     """
-    p = distinct_postings(_quarter_postings(postings, as_of, quarter)).filter(
+    p = distinct_postings(_quarter_postings(postings, as_of, quarter).filter(
         (F.lower("scheme") == "visa") & is_settled() & F.col("transactiontype").isin(*VISA_KINDS))
+        .select(*RETURN_COLUMNS))
     eur = daily_rates(rates, "EUR")
     p = p.join(sized_broadcast(eur), (F.to_date("postingtime") == eur["rate_date"])
                & (p["transactioncurrency"] == eur["from_currency"]), "left")

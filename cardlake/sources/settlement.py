@@ -127,7 +127,7 @@ def headers(tagged: DataFrame) -> DataFrame:
         F.max_by("value", "line_number").alias("value"))
 
 
-def section_paths(tagged: DataFrame) -> DataFrame:
+def section_paths(tagged: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """For each record, the titles of the enclosing sections, outermost first.
 
     Walking back from a record keeps each section whose indent is below the
@@ -138,8 +138,19 @@ def section_paths(tagged: DataFrame) -> DataFrame:
     """
     df = tagged.select("filename", "report_seq", "line_number", "text", "tag") \
         .withColumn("_indent", leading_ws_count(F.col("text")))
-    # The distinct section indents (bounded by the line width) fix the columns of the plan.
-    levels = sorted(r[0] for r in df.filter(F.col("tag") == "section").select("_indent").distinct().collect())
+    # The plan needs one column per section indent. A section has no colon
+    # and at most 50 characters once stripped, so the indents of such lines
+    # in the input files are a small superset (bounded by the line width),
+    # read from the raw lines without running the segmentation.
+    if lines is not None:
+        candidates = (files_of_kind(lines, "settlement")
+                      .filter(~F.col("text").contains(":")
+                              & (F.length(strip_ws(F.col("text"))) <= SECTION_MAX_CHARS)
+                              & (strip_ws(F.col("text")) != ""))
+                      .select(leading_ws_count(F.col("text")).alias("i")).distinct())
+    else:
+        candidates = df.filter(F.col("tag") == "section").select(F.col("_indent").alias("i")).distinct()
+    levels = sorted(r[0] for r in candidates.collect())
     w = Window.partitionBy("filename", "report_seq").orderBy("line_number") \
               .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_section = F.col("tag") == "section"
@@ -181,10 +192,10 @@ def _record_fields(report_id: str) -> list[Column]:
 
 
 def vss_records(tagged: DataFrame, report_id: str, hdrs: DataFrame | None = None,
-                paths: DataFrame | None = None) -> DataFrame:
+                paths: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Record rows of one report type with header fields and the section path."""
     hdrs = headers(tagged) if hdrs is None else hdrs
-    paths = section_paths(tagged) if paths is None else paths
+    paths = section_paths(tagged, lines) if paths is None else paths
     extra = {"VSS-110": ("funds_transfer_amount",), "VSS-120": ("clearing_currency",)}.get(report_id, ())
     wanted = list(COMMON_HEADERS) + list(extra)
     mine = hdrs.filter(F.col("report_id") == report_id)
@@ -211,5 +222,5 @@ def parse_settlement(lines: DataFrame) -> dict[str, DataFrame]:
     """All four record tables from one segmentation and tagging of the files."""
     tagged = line_tags(segments(lines))
     hdrs = headers(tagged)
-    paths = section_paths(tagged)
+    paths = section_paths(tagged, lines)
     return {rid: vss_records(tagged, rid, hdrs, paths) for rid in REPORT_IDS}

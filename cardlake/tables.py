@@ -26,10 +26,22 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def distinct_postings(postings: DataFrame) -> DataFrame:
-    """One row per ``datalakeid``: repeated deliveries of a posting are copies."""
-    return postings.dropDuplicates(["datalakeid"])
+    """One row per ``datalakeid``: repeated deliveries of a posting are copies.
+
+    Rows equal in ``datalakeid`` are whole-row copies, so a plain ``distinct``
+    over any projection that keeps ``datalakeid`` removes exactly the
+    repeats. It plans as a hash aggregation with map-side combining (a
+    ``dropDuplicates`` on the key would sort every column instead); callers
+    project the columns they need and filter first, so the shuffle carries
+    only those.
+    """
+    if "datalakeid" not in postings.columns:
+        raise ValueError("distinct_postings needs the datalakeid column")
+    return postings.distinct()
 
 
 def distinct_ledger(ledger: DataFrame) -> DataFrame:
-    """One row per ledger ``transaction_id``: repeated rows are copies."""
-    return ledger.dropDuplicates(["transaction_id"])
+    """One row per ledger ``transaction_id``: repeated rows are whole-row copies."""
+    if "transaction_id" not in ledger.columns:
+        raise ValueError("distinct_ledger needs the transaction_id column")
+    return ledger.distinct()
