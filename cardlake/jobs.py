@@ -295,8 +295,8 @@ def manual_adjustment_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_details(spark: SparkSession, root: str) -> DataFrame:
     postings = read(spark, root, "txn_postings")
-    lines = finance.union_lines(monthly_acquiring_lines(spark, root), non_sale_fee_lines(spark, root),
-                                manual_adjustment_lines(spark, root))
+    lines = finance.union_lines(finance.monthly_acquiring_lines_from_postings(postings),
+                                non_sale_fee_lines(spark, root), manual_adjustment_lines(spark, root))
     return finance.revenue_details(lines, read(spark, root, "merchants"), finance.business_channels(postings),
                                    finance.first_trading(postings), manager_history(spark, root))
 

@@ -473,3 +473,38 @@ SELECT CAST(year(period) AS INTEGER) AS year, CAST(month(period) AS INTEGER) AS
 ) + """
 FROM latest GROUP BY ALL
 """
+
+
+def monthly_acquiring_lines_from_postings(postings: DataFrame) -> DataFrame:
+    """The monthly acquiring lines computed straight from the postings.
+
+    Equal to ``monthly_acquiring_lines(daily_financial_mart(...))``: the
+    mart's joins add attributes but never rows (manager intervals of a
+    business do not overlap and early-settlement charges are one per
+    transaction), so the monthly sums can skip the 22-key daily grouping.
+    One aggregation on (year, month, business) after the de-duplicated scan.
+    """
+    cols = ["datalakeid", "transactionid", "postingtime", "businessid", "transactiontype", "transactionstatus",
+            "settlementtype", "transactionamount", "transactionamountgbp", "totalrevenue", "totalrevenuegbp",
+            "transactionfee", "transactionfeegbp", "interchangegbp", "schemefeesgbp", "nonsales_schemefeesgbp"]
+    p = distinct_postings(postings.select(*cols))
+    es = early_settlement_charges(p).select(F.col("transactionid").alias("_es_tid"), "markupamountgbp")
+    p = p.join(es, p["transactionid"] == es["_es_tid"], "left")
+    settled = _in("transactionstatus", SETTLED_EXACT)
+    in_scope = _in("transactiontype", codes.SALE_TYPES) & settled
+    refund_settled = F.coalesce(F.col("transactiontype") == "Refund", F.lit(False)) & settled
+    zero = F.lit(0).cast("decimal(18,4)")
+    m = p.groupBy(F.year("postingtime").alias("year"), F.month("postingtime").alias("month"),
+                  F.col("businessid").cast("string").alias("bid")).agg(
+        F.sum(zero_if_null(F.col("totalrevenuegbp"))).alias("_rev"),
+        F.sum(zero_if_null(F.col("markupamountgbp"))).alias("_es"),
+        F.sum(F.when(in_scope | refund_settled, F.col("interchangegbp")).otherwise(zero)).alias("_ic"),
+        F.sum(zero_if_null(F.col("schemefeesgbp")) + zero_if_null(F.col("nonsales_schemefeesgbp"))).alias("_sf"),
+        F.sum(F.when(in_scope, F.col("transactionamountgbp")).otherwise(zero)).alias("_to"),
+        F.sum(in_scope.cast("int")).cast("bigint").alias("_n"),
+    ).withColumn("comment", F.lit("Acquiring"))
+    return _lines(m, "acquiring", {
+        "acquiring_revenue": F.col("_rev") - F.col("_es"), "early_settlement": F.col("_es"),
+        "interchange": F.col("_ic"), "scheme_fee": F.col("_sf"), "turnover": F.col("_to"),
+        "transaction_count": F.col("_n"),
+    })

@@ -152,3 +152,10 @@ def test_approximate_distinct_customers_within_five_percent(spark, root):
         auths, customers = got[(r.merchant_id, r.month)]
         assert auths == r.n
         assert abs(customers - r.d) <= 0.05 * r.d
+
+
+def test_monthly_lines_from_postings_equal_lines_from_the_daily_mart(spark, root):
+    from cardlake.plans import finance
+    via_mart = jobs.monthly_acquiring_lines(spark, root)
+    direct = finance.monthly_acquiring_lines_from_postings(spark.read.parquet(f"{root}/txn_postings.parquet"))
+    assert sorted(via_mart.collect()) == sorted(direct.collect())
