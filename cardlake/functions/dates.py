@@ -59,3 +59,32 @@ def parse_ddmmmyy(col: Column) -> Column:
 def parse_yymmdd(col: Column) -> Column:
     """Read six-digit ``yyMMdd`` dates; malformed text gives NULL."""
     return F.try_to_date(col, "yyMMdd")
+
+
+def previous_year_start(as_of) -> dt.date:
+    """1 January of the year before ``as_of``."""
+    return dt.date(as_date(as_of).year - 1, 1, 1)
+
+
+def previous_quarter_end(as_of) -> dt.date:
+    """The last day of the quarter before ``as_of``."""
+    return quarter_start(as_date(as_of)) - dt.timedelta(days=1)
+
+
+def month_to_date(as_of) -> dt.date:
+    """Start of the month to date; like the other open periods it has no upper bound."""
+    return month_start(as_date(as_of))
+
+
+def last_days(as_of, days: int = 90) -> dt.date:
+    """Start of the last ``days`` days before ``as_of`` (no upper bound at as_of)."""
+    return as_date(as_of) - dt.timedelta(days=days)
+
+
+def in_period(col: Column, start: dt.date, end: dt.date | None = None) -> Column:
+    """``start <= col < end`` on a date or timestamp column; ``end=None`` is open."""
+    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    cond = col >= lo
+    if end is not None:
+        cond = cond & (col < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
+    return cond

@@ -12,6 +12,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
@@ -20,7 +21,13 @@ DEFAULT_CONF = {
 
 def build_session(app_name: str = "cardlake", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs rely on."""
+    """Create or reuse a session with the settings the jobs rely on.
+
+    On a large cluster also pass, through ``extra``, a high initial shuffle
+    partition count (``spark.sql.adaptive.coalescePartitions.initialPartitionNum``,
+    e.g. a few per core); adaptive execution then coalesces the partitions
+    towards the advisory size and splits skewed ones.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

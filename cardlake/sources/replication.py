@@ -301,3 +301,26 @@ def completeness_report(count_log: DataFrame, latest_counts: DataFrame, targets:
 # Reference SQL (DuckDB): an extract and a staging view pass rows through unchanged.
 EXTRACT_TABLE_SQL = "SELECT * FROM ledger_events"
 STAGING_VIEWS_SQL = "SELECT * FROM txn_postings"
+
+
+def read_operational_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                           partition_column: str | None = None, lower_bound: int | None = None,
+                           upper_bound: int | None = None, num_partitions: int = 8,
+                           predicates: list[str] | None = None) -> DataFrame:
+    """Read a table or query of an operational database and normalise it for the lake.
+
+    Reads in parallel either by a numeric ``partition_column`` split into
+    ``num_partitions`` ranges (bounds only split the read; filter to select
+    rows) or by explicit ``predicates`` such as hourly ranges. Timestamps
+    arrive without a zone and keep their fractional seconds.
+    """
+    opts = {"preferTimestampNTZ": "true", **(properties or {})}
+    reader = spark.read.options(**opts)
+    if predicates:
+        df = reader.jdbc(url, table, predicates=predicates)
+    elif partition_column is not None:
+        df = reader.jdbc(url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                         numPartitions=num_partitions)
+    else:
+        df = reader.jdbc(url, table)
+    return extract_table(df)

@@ -90,3 +90,27 @@ def test_snapshot_append_is_once_per_run_time(spark):
     assert replication.snapshot_append(src, table, run, "f.csv").count() == 1
     assert replication.snapshot_append(src, table, run, "f.csv").count() == 0
     assert spark.read.parquet(table).filter(F.col("loaded_at") == F.lit(run)).count() == 1
+
+
+def test_file_drop_stream_loads_each_file_once(spark, tmp_path):
+    from cardlake.streaming.file_drop import start_file_drop_ingest
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(3):
+        (landing / f"drop_{i}.txt").write_text(f"a{i}\nb{i}\n")
+    (landing / "ignored.csv").write_text("x\n")
+
+    def lines(path, content):
+        for n, text in enumerate(content.decode().splitlines(), start=1):
+            yield {"file": path.rsplit("/", 1)[-1], "line_number": n, "text": text}
+
+    work = new_work_dir(spark, "test_drop")
+    args = (spark, str(landing), r"drop_\d+\.txt", lines, "file string, line_number long, text string",
+            f"{work}/table", f"{work}/checkpoint")
+    start_file_drop_ingest(*args).awaitTermination()
+    (landing / "drop_3.txt").write_text("a3\n")
+    start_file_drop_ingest(*args).awaitTermination()
+    got = sorted((r.file, r.line_number) for r in spark.read.parquet(f"{work}/table").collect())
+    assert got == [("drop_0.txt", 1), ("drop_0.txt", 2), ("drop_1.txt", 1), ("drop_1.txt", 2),
+                   ("drop_2.txt", 1), ("drop_2.txt", 2), ("drop_3.txt", 1)]
