@@ -56,9 +56,19 @@ def _attach_stages(sales: DataFrame, ledger: DataFrame,
     return out
 
 
+def _ledger_by_sale(ledger: DataFrame) -> DataFrame:
+    """Distinct ledger rows hash-partitioned by the sale they belong to.
+
+    One shuffle serves the de-duplication and every stage join: the stage
+    branches share (reuse) this exchange and are already partitioned on
+    their join key.
+    """
+    return distinct_ledger(ledger.repartition("txn_first_id"))
+
+
 def chargeback_timeline(ledger: DataFrame, auth: DataFrame) -> DataFrame:
     """Each sale with its chargeback, reversal, representment and second chargeback."""
-    led = distinct_ledger(ledger)
+    led = _ledger_by_sale(ledger)
     joined = _attach_stages(_sales(led), led, [
         (codes.EVENT_CHARGEBACK, "chargeback", True),
         (codes.EVENT_REVERSAL, "reversal", False),
@@ -136,7 +146,7 @@ def dispute_timeline(ledger: DataFrame, auth: DataFrame, reasons: DataFrame,
     """
     if population not in ("non_fraud", "fraud"):
         raise ValueError("population must be 'non_fraud' or 'fraud'")
-    led = distinct_ledger(ledger)
+    led = _ledger_by_sale(ledger)
     joined = _attach_stages(_sales(led), led, [
         (codes.EVENT_DISPUTE, "dispute", True),
         (codes.EVENT_DISPUTE_RESPONSE, "response", False),
