@@ -33,8 +33,9 @@ def snapshot_history(snapshots: DataFrame, key: str = "bid",
     on either side counts as a change, as the source reports do.
     """
     attributes = list(attributes)
+    # One shuffle by key serves the per-day reduction and the ordered windows.
     daily = latest_per_key(
-        snapshots.select(key, "loaded_at", "id", *attributes)
+        snapshots.select(key, "loaded_at", "id", *attributes).repartition(key)
         .withColumn("_day", F.to_date("loaded_at")),
         [key, "_day"], ["loaded_at", "id"],
     )

@@ -24,8 +24,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     rows collapse to one.
     """
     cols = df.columns
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order]))
-    return df.groupBy(*keys).agg(best.alias("_best")).select(*[F.col(f"_best.{c}").alias(c) for c in cols])
+    rest = [c for c in cols if c not in keys]
+    best = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order]))
+    # Keys come from the grouping itself, so the output stays partitioned by them.
+    return df.groupBy(*keys).agg(best.alias("_best")).select(
+        *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in cols])
 
 
 def latest_batch(df: DataFrame, period: str = "period", created: str = "created_at") -> DataFrame:

@@ -132,18 +132,21 @@ def daily_financial_mart(postings: DataFrame, snapshots: DataFrame, merchants: D
     averages with NULL as 0. Representment income is in chargeback revenue
     but, as in the established report, not in its GBP twin.
     """
-    p = distinct_postings(postings.select(*MART_COLUMNS))
+    # Partitioned by transaction once: de-duplication, the early-settlement
+    # selection and its join back all run on this partitioning without a
+    # further shuffle of the fact.
+    p = distinct_postings(postings.select(*MART_COLUMNS).repartition("transactionid"))
     es = early_settlement_charges(p)
+    p = p.join(es.select(F.col("transactionid").alias("_es_tid"), "authamountgbp", "totalincomegbp",
+                         "incomewithoutmarkupgbp", "markupamountgbp"),
+               p["transactionid"] == F.col("_es_tid"), "left")
     hist = manager_history(snapshots).select(
         F.col("bid"), "valid_from", "valid_to", F.col("partner_manager_name").alias("_salesperson"))
     p = p.withColumns({"transactiondate": F.to_date("postingtime"),
                        "_bid": F.col("businessid").cast("string")})
-    p = effective_dated_join(p, hist, p["_bid"], "bid", p["transactiondate"])
+    p = effective_dated_join(p, sized_broadcast(hist), p["_bid"], "bid", p["transactiondate"])
     ent = merchants.select(F.col("merchant_id").alias("_mid"), "legal_entity_id")
     p = p.join(sized_broadcast(ent), p["businessid"] == ent["_mid"], "left")
-    p = p.join(es.select(F.col("transactionid").alias("_es_tid"), "authamountgbp", "totalincomegbp",
-                         "incomewithoutmarkupgbp", "markupamountgbp"),
-               p["transactionid"] == F.col("_es_tid"), "left")
     p = p.withColumns({
         "salesperson": F.coalesce(F.col("_salesperson"), F.lit("")),
         "credit_debit": credit_debit(F.col("cardproduct")),
@@ -487,7 +490,7 @@ def monthly_acquiring_lines_from_postings(postings: DataFrame) -> DataFrame:
     cols = ["datalakeid", "transactionid", "postingtime", "businessid", "transactiontype", "transactionstatus",
             "settlementtype", "transactionamount", "transactionamountgbp", "totalrevenue", "totalrevenuegbp",
             "transactionfee", "transactionfeegbp", "interchangegbp", "schemefeesgbp", "nonsales_schemefeesgbp"]
-    p = distinct_postings(postings.select(*cols))
+    p = distinct_postings(postings.select(*cols).repartition("transactionid"))
     es = early_settlement_charges(p).select(F.col("transactionid").alias("_es_tid"), "markupamountgbp")
     p = p.join(es, p["transactionid"] == es["_es_tid"], "left")
     settled = _in("transactionstatus", SETTLED_EXACT)
