@@ -47,16 +47,20 @@ def rekeyed_records(records: DataFrame, refunds: DataFrame) -> DataFrame:
 
 def recon_matches(postings: DataFrame, records: DataFrame, refunds: DataFrame) -> DataFrame:
     """Every in-scope posting with its matching clearing records, gaps and reason."""
-    p = distinct_postings(postings.select(*RECON_POSTING_COLUMNS, "transactionstatus")).filter(
+    # Partitioned by ARN once: de-duplication and the match both use it.
+    p = distinct_postings(postings.select(*RECON_POSTING_COLUMNS, "transactionstatus").filter(
         (F.lower(F.col("scheme")) == "mastercard") & is_settled()
-        & F.col("transactiontype").isin("Sale", "Refund") & F.col("arn").isNotNull())
+        & F.col("transactiontype").isin("Sale", "Refund") & F.col("arn").isNotNull()).repartition("arn"))
     p = p.withColumn("_code", F.when(F.col("transactiontype") == "Sale", codes.FEE_CODE_SALE)
                      .otherwise(codes.FEE_CODE_REFUND))
     r = rekeyed_records(records, refunds).select(
         F.col("arn").alias("_r_arn"), F.col("fee_processing_code").alias("_r_code"), "filename", "line_number",
         "amount", "transaction_fee", "e_fee_settlement_indicator", "e_interchange_amount_fee",
         "transaction_currency_code", "settlement_date", "central_site_business_date")
-    m = p.join(r, (p["arn"] == r["_r_arn"]) & (p["_code"] == r["_r_code"]), "left")
+    # ARN is the only shuffle key (the postings are already partitioned by
+    # it); the fee code is a residual condition checked within the match.
+    same_code = F.coalesce(F.col("_code") == F.col("_r_code"), F.lit(False))
+    m = p.join(r, (p["arn"] == r["_r_arn"]) & same_code, "left")
     clearing_amount = (F.col("amount").cast("decimal(20,0)") / 100).cast("decimal(20,2)")
     edp = F.col("e_fee_settlement_indicator") == "01"
     fee = F.when(edp, F.col("e_interchange_amount_fee").cast("decimal(24,0)") / F.lit(1000000)) \
