@@ -224,3 +224,139 @@ def parse_settlement(lines: DataFrame) -> dict[str, DataFrame]:
     hdrs = headers(tagged)
     paths = section_paths(tagged, lines)
     return {rid: vss_records(tagged, rid, hdrs, paths) for rid in REPORT_IDS}
+
+
+# Reference SQL (DuckDB) for the settlement parsing, used to test it. It
+# follows the report rules directly: a segment ends at each footer, its
+# report starts at the first opener, and a section belongs to a record's
+# path when no section at the same or a shallower indent lies in between.
+
+SETTLEMENT_REPORT_SEGMENTS_SQL = r"""
+WITH l AS (
+  SELECT filename, line_number, text,
+         CAST(regexp_matches(text, 'END OF .* REPORT') AS INTEGER) AS closer,
+         contains(text, 'REPORT ID:') AS opener
+  FROM network_file_lines
+  WHERE starts_with(filename, 'settlement/')
+    AND regexp_full_match(regexp_extract(filename, '([^/]*)$', 1), 'EP747_.*\.TXT')
+    AND regexp_replace(text, '^\s+|\s+$', '', 'g') <> '' AND NOT contains(text, 'CAUTION:')),
+s AS (
+  SELECT *, coalesce(sum(closer) OVER (PARTITION BY filename ORDER BY line_number
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seg
+  FROM l),
+g AS (
+  SELECT filename, seg, min(line_number) FILTER (WHERE opener) AS open_line, max(closer) AS closed
+  FROM s GROUP BY filename, seg HAVING open_line IS NOT NULL AND closed = 1),
+r AS (
+  SELECT g.*, CAST(row_number() OVER (PARTITION BY g.filename ORDER BY g.seg) AS INTEGER) AS report_seq,
+         string_split_regex(regexp_replace(o.text, '^\s+|\s+$', '', 'g'), '\s{2,}')[2] AS report_id
+  FROM g JOIN s o ON o.filename = g.filename AND o.line_number = g.open_line)
+SELECT s.filename, r.report_seq, r.report_id, s.line_number, s.text
+FROM s JOIN r ON r.filename = s.filename AND r.seg = s.seg AND s.line_number >= r.open_line
+"""
+
+SETTLEMENT_LINE_TAGS_SQL = r"""
+WITH seg AS (""" + SETTLEMENT_REPORT_SEGMENTS_SQL + r""")
+SELECT filename, line_number, report_id,
+  CASE WHEN contains(text, ':') THEN 'header'
+       WHEN contains(text, 'END OF ' || report_id || ' REPORT') THEN 'footer'
+       WHEN (report_id = 'VSS-110' AND regexp_matches(text, 'CREDIT.*DEBIT.*TOTAL|COUNT.*AMOUNT.*AMOUNT.*AMOUNT'))
+         OR (report_id = 'VSS-120' AND regexp_matches(text,
+             'RATE.*COUNT.*CLEARING.*INTERCHANGE.*INTERCHANGE|TABLE.*AMOUNT.*VALUE.*VALUE|ID.*CREDITS.*DEBITS'))
+         OR (report_id = 'VSS-130' AND regexp_matches(text,
+             'REIMBURSEMENT.*REIMBURSEMENT|COUNT.*INTERCHANGE.*FEE.*FEE|AMOUNT.*CREDITS.*DEBITS'))
+         OR (report_id = 'VSS-140' AND regexp_matches(text,
+             'COUNT.*INTERCHANGE.*VISA CHARGES.*VISA CHARGES|AMOUNT.*CREDITS.*DEBITS')) THEN 'heading'
+       WHEN length(regexp_replace(text, '^\s+|\s+$', '', 'g')) <= 50 THEN 'section'
+       WHEN contains(text, 'NO DATA FOR THIS REPORT') THEN 'no_data'
+       ELSE 'record' END AS tag
+FROM seg
+"""
+
+SETTLEMENT_REPORT_HEADERS_SQL = r"""
+WITH seg AS (""" + SETTLEMENT_REPORT_SEGMENTS_SQL + r"""),
+h AS (
+  SELECT filename, report_seq, report_id, line_number,
+         unnest(string_split_regex(regexp_replace(regexp_replace(text, '^\s+|\s+$', '', 'g'), ':\s+', ':', 'g'),
+                                   '\s{2,}')) AS token
+  FROM seg WHERE contains(text, ':')),
+kv AS (
+  SELECT filename, report_seq, report_id, line_number,
+         replace(lower(regexp_extract(token, '^([^:]*):', 1)), ' ', '_') AS key,
+         regexp_extract(token, '^[^:]*:(.*)$', 1) AS value
+  FROM h WHERE contains(token, ':'))
+SELECT filename, report_seq, report_id, key, arg_max(value, line_number) AS value
+FROM kv WHERE key <> 'page' GROUP BY filename, report_seq, report_id, key
+"""
+
+SETTLEMENT_SECTION_PATHS_SQL = r"""
+WITH seg AS (""" + SETTLEMENT_REPORT_SEGMENTS_SQL + r"""),
+t AS (
+  SELECT seg.*, tags.tag,
+         length(text) - length(regexp_replace(text, '^\s+', '')) AS indent,
+         regexp_replace(regexp_replace(text, '\s+', ' ', 'g'), '^\s+|\s+$', '', 'g') AS title
+  FROM seg JOIN (""" + SETTLEMENT_LINE_TAGS_SQL + r""") tags USING (filename, line_number)),
+sec AS (SELECT * FROM t WHERE tag = 'section'),
+rec AS (SELECT * FROM t WHERE tag = 'record'),
+p AS (
+  SELECT rec.filename, rec.line_number, list(sec.title ORDER BY sec.indent) FILTER (WHERE sec.title IS NOT NULL) AS path
+  FROM rec LEFT JOIN sec ON sec.filename = rec.filename AND sec.report_seq = rec.report_seq
+   AND sec.line_number < rec.line_number AND sec.indent < rec.indent
+   AND NOT EXISTS (SELECT 1 FROM sec s2 WHERE s2.filename = sec.filename AND s2.report_seq = sec.report_seq
+                   AND s2.line_number > sec.line_number AND s2.line_number < rec.line_number
+                   AND s2.indent <= sec.indent)
+  GROUP BY rec.filename, rec.line_number)
+SELECT filename, line_number,
+""" + ",\n".join(f"  coalesce(path[{i}], '') AS hierarchy_{i}" for i in range(1, 11)) + """
+FROM p
+"""
+
+
+def _vss_records_sql(report_id: str) -> str:
+    layouts = {"VSS-110": RECORD_LAYOUTS["VSS-110"], "VSS-120": RECORD_LAYOUTS["VSS-120"],
+               "VSS-130": RECORD_LAYOUTS["VSS-130"], "VSS-140": RECORD_LAYOUTS["VSS-140"]}
+    fields = []
+    for name, start, end, kind in layouts[report_id]:
+        raw = f"substr(t.text, {start + 1}, {(end - start) if end is not None else 100000})"
+        if kind == "text":
+            fields.append(f"regexp_replace(regexp_replace({raw}, '\\s+', ' ', 'g'), '^\\s+|\\s+$', '', 'g') AS {name}")
+        else:
+            cleaned = f"nullif(regexp_replace({raw}, '[,\\s]', '', 'g'), '')"
+            target = "BIGINT" if kind == "int" else "DECIMAL(18,2)"
+            fields.append(f'TRY_CAST({cleaned} AS {target}) AS "{name}"')
+
+    def header(k: str, as_date: bool = False) -> str:
+        v = f"max(value) FILTER (WHERE key = '{k}')"
+        if as_date:
+            return (f"CAST(try_strptime(nullif(trim({v}), ''), '%d%b%y') AS DATE) AS {k}")
+        return f"{v} AS {k}"
+
+    hdr = [header(k, k in DATE_HEADERS) for k in COMMON_HEADERS]
+    extra_cols = ""
+    if report_id == "VSS-110":
+        hdr.append("coalesce(max(value) FILTER (WHERE key = 'funds_transfer_amount'), '') AS funds_transfer_amount")
+        extra_cols = "h.funds_transfer_amount, "
+    if report_id == "VSS-120":
+        hdr.append("max(value) FILTER (WHERE key = 'clearing_currency') AS clearing_currency")
+    hier = ", ".join(f"p.hierarchy_{i}" for i in range(1, 11))
+    tail = ", h.clearing_currency" if report_id == "VSS-120" else ""
+    return (
+        "WITH seg AS (" + SETTLEMENT_REPORT_SEGMENTS_SQL + "),\n"
+        "tags AS (" + SETTLEMENT_LINE_TAGS_SQL + "),\n"
+        "hdrs AS (" + SETTLEMENT_REPORT_HEADERS_SQL + "),\n"
+        "paths AS (" + SETTLEMENT_SECTION_PATHS_SQL + "),\n"
+        "h AS (SELECT filename, report_seq, " + ", ".join(hdr) +
+        f" FROM hdrs WHERE report_id = '{report_id}' GROUP BY filename, report_seq),\n"
+        "t AS (SELECT seg.* FROM seg JOIN tags USING (filename, line_number) "
+        f"WHERE tags.tag = 'record' AND seg.report_id = '{report_id}')\n"
+        "SELECT t.filename, t.line_number, "
+        + ", ".join(f"h.{k}" for k in COMMON_HEADERS) + ", " + extra_cols + hier + ", "
+        + ", ".join(fields) + tail + "\n"
+        "FROM t LEFT JOIN h USING (filename, report_seq) LEFT JOIN paths p USING (filename, line_number)"
+    )
+
+
+VSS_110_SETTLEMENT_SUMMARY_SQL = _vss_records_sql("VSS-110")
+VSS_120_INTERCHANGE_VALUE_SQL = _vss_records_sql("VSS-120")
+VSS_130_REIMBURSEMENT_FEES_SQL = _vss_records_sql("VSS-130")
+VSS_140_NETWORK_CHARGES_SQL = _vss_records_sql("VSS-140")
