@@ -192,3 +192,21 @@ SELECT CAST(d AS DATE) AS missing_date
 FROM range(DATE '2024-12-25', DATE '2025-01-01', INTERVAL 1 DAY) t(d)
 WHERE CAST(d AS DATE) NOT IN (SELECT CAST(postingtime AS DATE) FROM txn_postings)
 """
+
+
+def _check_rule_sql() -> str:
+    from cardlake.sources.network_files import CLEARING_RECORDS_SQL
+    events = ", ".join(str(e) for e in EVENT_TYPES)
+    return f"""
+SELECT 'fee_values' AS check_name, count(*) FILTER (WHERE fee_processing_code NOT IN ('19', '29')) AS failing_rows
+FROM ({CLEARING_RECORDS_SQL})
+UNION ALL
+SELECT 'class_range', count(*) FILTER (WHERE transactionclass NOT BETWEEN 1 AND 7) FROM txn_postings
+UNION ALL
+SELECT 'event_values', count(*) FILTER (WHERE event_type_id NOT IN ({events})) FROM ledger_events
+UNION ALL
+SELECT 'positive_rate', count(*) FILTER (WHERE rate <= 0) FROM fx_rates
+"""
+
+
+CHECK_RULE_SQL = _check_rule_sql()

@@ -390,3 +390,49 @@ WHERE merchant_id = 1000000000 AND tran_time >= TIMESTAMP '2024-12-01' AND tran_
   AND mpi_3dsversion IS NOT NULL
 GROUP BY ALL
 """
+
+ALLOCATION_OUTCOMES_SQL = """
+WITH t AS (""" + DISPUTE_TIMELINE_SQL + """),
+d AS (
+  SELECT *,
+    CAST(datediff('day', CAST(pre_arbitration_created_at AS DATE), CAST(reversal_created_at AS DATE)) AS INTEGER)
+      AS pre_arbitration_to_reversal,
+    CAST(datediff('day', CAST(dispute_created_at AS DATE), CAST(reversal_created_at AS DATE)) AS INTEGER)
+      AS dispute_to_reversal,
+    CAST(datediff('day', CAST(dispute_created_at AS DATE), DATE '2025-01-01') AS INTEGER) AS dispute_to_now
+  FROM t WHERE mid = '2000000000')
+SELECT dispute_reference, sale_transaction_id, sale_amount, dispute_description, dispute_created_at,
+  response_description, response_created_at, pre_arbitration_description, pre_arbitration_created_at,
+  reversal_description, reversal_created_at, pre_arbitration_to_reversal, dispute_to_reversal, dispute_to_now,
+  CASE WHEN reversal_description IS NOT NULL
+         OR (pre_arbitration_description IS NOT NULL AND pre_arbitration_to_reversal <= 30) THEN 'Won'
+       WHEN dispute_to_reversal IS NULL AND dispute_to_now > 60 THEN 'Lost'
+       WHEN dispute_to_reversal IS NULL AND dispute_to_now <= 60 THEN 'Pending' END AS status
+FROM d
+"""
+
+COLLABORATION_OUTCOMES_SQL = """
+WITH t AS (""" + DISPUTE_TIMELINE_SQL + """),
+d AS (
+  SELECT *,
+    CAST(datediff('day', CAST(response_created_at AS DATE), CAST(pre_arbitration_created_at AS DATE)) AS INTEGER) AS r_pa,
+    CAST(datediff('day', CAST(response_created_at AS DATE), CAST(reversal_created_at AS DATE)) AS INTEGER) AS r_rev,
+    CAST(datediff('day', CAST(pre_arbitration_created_at AS DATE), CAST(reversal_created_at AS DATE)) AS INTEGER) AS pa_rev,
+    CAST(datediff('day', CAST(response_created_at AS DATE), DATE '2025-01-01') AS INTEGER) AS r_now,
+    CAST(datediff('day', CAST(pre_arbitration_created_at AS DATE), DATE '2025-01-01') AS INTEGER) AS pa_now,
+    CAST(datediff('day', CAST(dispute_created_at AS DATE), DATE '2025-01-01') AS INTEGER) AS d_now
+  FROM t WHERE mid = '2000000000')
+SELECT dispute_reference, sale_transaction_id, sale_amount, dispute_description, dispute_created_at,
+  response_description, response_created_at, pre_arbitration_description, pre_arbitration_created_at,
+  reversal_description, reversal_created_at, r_pa, r_rev, pa_rev, r_now, pa_now, d_now,
+  CASE WHEN reversal_description IS NOT NULL OR (r_now > 30 AND r_pa IS NULL AND r_rev IS NULL) THEN 'Won'
+       WHEN (r_pa IS NOT NULL AND pa_rev IS NULL AND pa_now > 30)
+         OR (d_now > 30 AND response_description IS NULL AND reversal_description IS NULL
+             AND pre_arbitration_description IS NULL) THEN 'Lost'
+       WHEN (r_pa IS NOT NULL AND pa_now <= 30)
+         OR (d_now <= 30 AND response_description IS NULL AND reversal_description IS NULL
+             AND pre_arbitration_description IS NULL)
+         OR (r_now <= 30 AND reversal_description IS NULL AND pre_arbitration_description IS NULL) THEN 'Pending'
+  END AS status
+FROM d
+"""

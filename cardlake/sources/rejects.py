@@ -118,3 +118,87 @@ def details(plines: DataFrame) -> DataFrame:
     return d.select("filename", "page_line_number", "line_number",
                     F.col("_tok")[0].alias("key"),
                     F.when(F.size("_tok") == 2, F.col("_tok")[1]).otherwise(F.lit("")).alias("value"))
+
+
+# Reference SQL (DuckDB) for the reject report parsing, used to test it.
+REJECT_PAGE_LINES_SQL = r"""
+WITH l AS (
+  SELECT filename, line_number, text, starts_with(text, '1IP857010-AA') AS st FROM network_file_lines
+  WHERE starts_with(filename, 'rejects/')
+    AND regexp_full_match(regexp_extract(filename, '([^/]*)$', 1), 'IP857010-AA.*\.txt')
+    AND regexp_replace(text, '^\s+|\s+$', '', 'g') <> ''),
+s AS (SELECT *, sum(CAST(st AS INTEGER)) OVER (PARTITION BY filename ORDER BY line_number) AS c FROM l),
+f AS (
+  SELECT filename, max(c) AS mc,
+         CASE WHEN min(line_number) FILTER (WHERE st) IS NULL
+                OR min(line_number) < min(line_number) FILTER (WHERE st) THEN 1 ELSE 0 END AS pre
+  FROM s GROUP BY filename),
+g AS (SELECT s.*, s.c + f.pre - 1 AS grp, f.mc + f.pre AS ngroups FROM s JOIN f USING (filename)),
+pg AS (
+  SELECT *, min(line_number) OVER (PARTITION BY filename, grp) AS page_line_number,
+    CASE WHEN NOT st AND (regexp_matches(text, '^\sERROR\s+SOURCE')
+                          OR regexp_matches(text, '^\sCODE\s+DESCRIPTION\s+MESSAGE #\s+ELEMENT ID')) THEN 'errors'
+         WHEN NOT st AND regexp_matches(text, '^\sMESSAGE DETAILS') THEN 'details' END AS heading
+  FROM g WHERE grp >= 2 AND grp <= ngroups - 2)
+SELECT *, coalesce(last_value(heading IGNORE NULLS) OVER (PARTITION BY filename, grp ORDER BY line_number
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 'header') AS section
+FROM pg
+"""
+
+REJECT_REPORT_PAGES_SQL = r"""
+WITH p AS (""" + REJECT_PAGE_LINES_SQL + r"""),
+t AS (
+  SELECT filename, page_line_number, line_number,
+         string_split_regex(regexp_replace(text, ':\s+', ': ', 'g'), '\s{2,}') AS toks
+  FROM p WHERE section = 'header'),
+u AS (
+  SELECT filename, page_line_number, line_number, pos,
+         regexp_replace(toks[pos], '^\s+|\s+$', '', 'g') AS tok
+  FROM (SELECT *, generate_subscripts(toks, 1) AS pos FROM t)),
+kv AS (
+  SELECT filename, page_line_number, regexp_extract(tok, '^(.*?): ', 1) AS key,
+         arg_max(regexp_extract(tok, '^.*?: (.*)$', 1), line_number * 1000 + pos) AS value
+  FROM u WHERE regexp_matches(tok, '^.+:\s+.+') GROUP BY ALL),
+pages AS (SELECT DISTINCT filename, page_line_number FROM p),
+w AS (
+  SELECT filename, page_line_number,
+    max(value) FILTER (WHERE key = 'RUN DATE') AS run_date, max(value) FILTER (WHERE key = 'PAGE') AS page,
+    max(value) FILTER (WHERE key = 'FILE ID') AS file_id,
+    max(value) FILTER (WHERE key = 'PROCESSING MODE') AS processing_mode,
+    max(value) FILTER (WHERE key = 'SOURCE MESSAGE #') AS source_message_number,
+    max(value) FILTER (WHERE key = 'SOURCE AMOUNT') AS source_amount,
+    max(value) FILTER (WHERE key = 'MTI-FUNCTION CODE') AS mti_function_code,
+    max(value) FILTER (WHERE key = 'SOURCE CURRENCY') AS source_currency
+  FROM kv GROUP BY ALL)
+SELECT pages.filename, pages.page_line_number, CAST(try_strptime(run_date, '%Y/%m/%d') AS DATE) AS run_date,
+       TRY_CAST(page AS INTEGER) AS page, file_id, processing_mode, source_message_number,
+       TRY_CAST(replace(source_amount, ',', '') AS DECIMAL(18,2)) AS source_amount, mti_function_code,
+       source_currency
+FROM pages LEFT JOIN w USING (filename, page_line_number)
+"""
+
+REJECT_ERRORS_SQL = r"""
+WITH p AS (""" + REJECT_PAGE_LINES_SQL + r"""),
+e AS (
+  SELECT filename, page_line_number, line_number, regexp_replace(text, '^\s+|\s+$', '', 'g') AS t,
+         string_split_regex(regexp_replace(text, '^\s+|\s+$', '', 'g'), '\s{2,}') AS toks
+  FROM p WHERE section = 'errors' AND heading IS NULL),
+n AS (SELECT *, len(toks) = 4 AS begins,
+             sum(CAST(len(toks) = 4 AS INTEGER)) OVER (PARTITION BY filename, page_line_number
+                                                      ORDER BY line_number) AS err FROM e)
+SELECT filename, page_line_number, min(line_number) FILTER (WHERE begins) AS line_number,
+       any_value(toks[1]) FILTER (WHERE begins) AS error_code,
+       concat_ws(' ', any_value(toks[2]) FILTER (WHERE begins),
+                 nullif(string_agg(t, ' ' ORDER BY line_number) FILTER (WHERE NOT begins), '')) AS description,
+       any_value(toks[4]) FILTER (WHERE begins) AS element_id
+FROM n WHERE err > 0 GROUP BY filename, page_line_number, err
+"""
+
+REJECT_DETAILS_SQL = r"""
+WITH p AS (""" + REJECT_PAGE_LINES_SQL + r""")
+SELECT filename, page_line_number, line_number,
+       string_split_regex(regexp_replace(text, '^\s+|\s+$', '', 'g'), '\s{2,}')[1] AS key,
+       CASE WHEN len(string_split_regex(regexp_replace(text, '^\s+|\s+$', '', 'g'), '\s{2,}')) = 2
+            THEN string_split_regex(regexp_replace(text, '^\s+|\s+$', '', 'g'), '\s{2,}')[2] ELSE '' END AS value
+FROM p WHERE section = 'details' AND heading IS NULL
+"""
