@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import codes, geography
 from cardlake.functions.dates import previous_quarter
+from cardlake.functions.text import in_values
 from cardlake.operators.joins import either_key_join, sized_broadcast
 from cardlake.operators.scope import card_presence, is_settled
 from cardlake.plans.finance import consumer_commercial, credit_debit
@@ -49,8 +50,8 @@ def daily_rates(rates: DataFrame, to_currency: str) -> DataFrame:
                 .groupBy("rate_date", "from_currency").agg(F.max("rate").alias("rate"))
 
 
-def _in_list(col: Column, values) -> Column:
-    return F.coalesce(F.upper(col).isin(*values), F.lit(False))
+def _in_list(column: str, values) -> Column:
+    return F.coalesce(in_values(f"upper({column})", values), F.lit(False))
 
 
 def transaction_kind(types: dict[str, str]) -> Column:
@@ -82,15 +83,15 @@ def mastercard_quarterly_summary(postings: DataFrame, rates: DataFrame, merchant
     eur = daily_rates(rates, "EUR")
     p = p.join(sized_broadcast(eur), (F.to_date("postingtime") == eur["rate_date"])
                & (p["transactioncurrency"] == eur["from_currency"]), "inner")
-    mc_country = _in_list(F.col("merchantcountrycode"), geography.MASTERCARD_COUNTRIES) & \
-        _in_list(F.col("cardissuecountrycode"), geography.MASTERCARD_COUNTRIES)
+    mc_country = _in_list("merchantcountrycode", geography.MASTERCARD_COUNTRIES) & \
+        _in_list("cardissuecountrycode", geography.MASTERCARD_COUNTRIES)
     p = p.filter(mc_country)
     same = F.upper("merchantcountrycode") == F.upper("cardissuecountrycode")
-    both_sepa = _in_list(F.col("merchantcountrycode"), geography.SEPA) & \
-        _in_list(F.col("cardissuecountrycode"), geography.SEPA)
+    both_sepa = _in_list("merchantcountrycode", geography.SEPA) & \
+        _in_list("cardissuecountrycode", geography.SEPA)
     region = F.when(same, "domestic").when(both_sepa, "within_region").otherwise("outside_region")
-    both_eea = _in_list(F.col("merchantcountrycode"), geography.EEA) & \
-        _in_list(F.col("cardissuecountrycode"), geography.EEA)
+    both_eea = _in_list("merchantcountrycode", geography.EEA) & \
+        _in_list("cardissuecountrycode", geography.EEA)
     ica_map = F.create_map(*[x for k, v in icas.items() for x in (F.lit(k), F.lit(v))])
     if merchants is not None:
         p = p.join(sized_broadcast(merchants.select(F.col("merchant_id").alias("_m"), "legal_entity_id")),
@@ -249,9 +250,9 @@ def visa_quarterly_summary(postings: DataFrame, rates: DataFrame, as_of=dt.date(
                & (p["transactioncurrency"] == eur["from_currency"]), "left")
     issuer = F.upper("cardissuecountrycode")
     same = issuer == F.upper("merchantcountrycode")
-    jurisdiction = F.when(same, "DOMESTIC").when(_in_list(issuer, geography.EEA), "EUROPE_EEA")
+    jurisdiction = F.when(same, "DOMESTIC").when(_in_list("cardissuecountrycode", geography.EEA), "EUROPE_EEA")
     if corrected:
-        jurisdiction = jurisdiction.when(_in_list(issuer, geography.EUROPE_OTHER), "EUROPE_OTHERS") \
+        jurisdiction = jurisdiction.when(_in_list("cardissuecountrycode", geography.EUROPE_OTHER), "EUROPE_OTHERS") \
                                    .otherwise("NON_EUROPE")
     else:
         jurisdiction = jurisdiction.otherwise("EUROPE_OTHERS")
@@ -266,7 +267,7 @@ def visa_quarterly_summary(postings: DataFrame, rates: DataFrame, as_of=dt.date(
         "year": F.year("postingtime"), "quarter": F.quarter("postingtime"),
         "transaction_kind": transaction_kind(VISA_KINDS),
         "jurisdiction": jurisdiction,
-        "is_micro_state": _in_list(issuer, geography.MICRO_STATES),
+        "is_micro_state": _in_list("cardissuecountrycode", geography.MICRO_STATES),
         "is_everyday_spend": F.coalesce(F.col("mcc").isin(*geography.EVERYDAY_SPEND_MCCS), F.lit(False)),
         "funding_source": funding, "product_family": family,
         "card_presence": card_presence(),
