@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.operators.joins import sized_broadcast
 from cardlake.sources import ingest, rejects, settlement
 from cardlake.sources.network_files import files_of_kind
 
@@ -29,7 +30,9 @@ def ingest_reject_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -
     counts = todo_files.checkpoint()
     for name in tables:
         written = ingest.read_table(spark, f"{out_dir}/{name}", "filename string")
-        per_file = written.groupBy("filename").agg(F.count(F.lit(1)).alias(name))
+        # Only this run's files: the semi-join on the partition column prunes the rest.
+        mine = written.join(sized_broadcast(counts), "filename", "left_semi")
+        per_file = mine.groupBy("filename").agg(F.count(F.lit(1)).alias(name))
         counts = counts.join(per_file, "filename", "left")
     ingest.register(spark, todo_files, registry)
     return counts.select("filename", *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in tables])
@@ -53,7 +56,8 @@ def ingest_settlement_reports(spark: SparkSession, lines: DataFrame, out_dir: st
     counts = None
     for rid, table in VSS_TABLES.items():
         written = ingest.read_table(spark, f"{out_dir}/{table}", "filename string")
-        per_file = written.groupBy("filename").agg(F.count(F.lit(1)).alias("records")) \
+        mine = written.join(sized_broadcast(todo_files), "filename", "left_semi")
+        per_file = mine.groupBy("filename").agg(F.count(F.lit(1)).alias("records")) \
                           .withColumn("report_id", F.lit(rid))
         counts = per_file if counts is None else counts.unionByName(per_file)
     out = out.join(counts, ["filename", "report_id"], "left")
