@@ -58,3 +58,23 @@ def in_values(sql_expression: str, values) -> Column:
     build instead of one per value.
     """
     return F.expr(f"{sql_expression} IN ({', '.join(sql_literal(v) for v in values)})")
+
+
+def normalised_key(col: Column) -> Column:
+    """A text join key compared loosely: lower-cased, '^' removed, NULL as ''."""
+    return F.coalesce(F.regexp_replace(F.lower(col), r"\^", ""), F.lit(""))
+
+
+def sort_code_digits(col: Column) -> Column:
+    """A bank sort code with its separators (dashes, blanks) removed."""
+    return F.regexp_replace(col, r"[-\s]", "")
+
+
+def digits_to_long(col: Column) -> Column:
+    """A reference cast to a number only when it is all digits, else NULL."""
+    return F.when(col.rlike(r"^[0-9]+$"), col.try_cast("bigint"))
+
+
+def arn_bin(col: Column) -> Column:
+    """Characters 2 to 7 of an acquirer reference number (the acquirer's BIN)."""
+    return F.substring(col, 2, 6)

@@ -76,3 +76,17 @@ def membership(rows: DataFrame, key: str, keys: DataFrame, keep: bool = True) ->
     key_set = keys.toDF("_member_key").filter(F.col("_member_key").isNotNull()).distinct()
     how = "left_semi" if keep else "left_anti"
     return rows.join(key_set, rows[key] == key_set["_member_key"], how)
+
+
+def lookup_enrich(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column,
+                  how: str = "left") -> DataFrame:
+    """Attach dimension columns by a computed key (e.g. a normalised text key).
+
+    The dimension side is broadcast only when its estimated size is under
+    the bound; several dimension rows for one key multiply the fact row, as
+    a plain join does.
+    """
+    keyed = dim.withColumn("_lookup_key", dim_key)
+    keyed = sized_broadcast(keyed)
+    return fact.withColumn("_fact_key", fact_key).join(
+        keyed, F.col("_fact_key") == keyed["_lookup_key"], how).drop("_fact_key", "_lookup_key")

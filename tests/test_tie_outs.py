@@ -109,3 +109,19 @@ def test_either_key_join_equals_the_or_join(spark):
                  .select("terminal_id", "store_id", "merchant_id").collect())
     brute = sorted((t, s, m) for t, mid in left.collect() for s, m in right.collect() if mid in (s, m))
     assert got == brute
+
+
+def test_lookup_by_normalised_key_and_text_cleaners(spark):
+    from cardlake.functions.text import arn_bin, digits_to_long, normalised_key, sort_code_digits
+    from cardlake.operators.joins import lookup_enrich
+
+    fact = spark.createDataFrame([(1, "Visa^Gold"), (2, None), (3, "AMEX")], "id long, product string")
+    dim = spark.createDataFrame([("visagold", "premium"), ("", "unknown")], "code string, family string")
+    got = sorted(tuple(r) for r in lookup_enrich(fact, dim, normalised_key(F.col("product")),
+                                                 F.col("code")).select("id", "family").collect())
+    assert got == [(1, "premium"), (2, "unknown"), (3, None)]
+    row = spark.createDataFrame([("12-34 56", "00123", "12a", "74123453353000000027517")],
+                                "sc string, ref string, bad string, arn string").select(
+        sort_code_digits(F.col("sc")).alias("sc"), digits_to_long(F.col("ref")).alias("ref"),
+        digits_to_long(F.col("bad")).alias("bad"), arn_bin(F.col("arn")).alias("bin")).first()
+    assert (row.sc, row.ref, row.bad, row.bin) == ("123456", 123, None, "412345")
