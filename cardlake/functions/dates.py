@@ -48,6 +48,17 @@ def year_start(as_of) -> dt.date:
     return dt.date(as_date(as_of).year, 1, 1)
 
 
+def ts_lit(value) -> Column:
+    """A TIMESTAMP_NTZ literal built from text, so no time-zone setting shifts it."""
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def parse_ddmmmyy(col: Column) -> Column:
     """Read dates like ``05OCT23``; blank gives NULL; years 69-99 are 19xx."""
     text = F.upper(strip_ws(col))
@@ -83,8 +94,8 @@ def last_days(as_of, days: int = 90) -> dt.date:
 
 def in_period(col: Column, start: dt.date, end: dt.date | None = None) -> Column:
     """``start <= col < end`` on a date or timestamp column; ``end=None`` is open."""
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    lo = ts_lit(dt.datetime.combine(start, dt.time()))
     cond = col >= lo
     if end is not None:
-        cond = cond & (col < F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))
+        cond = cond & (col < ts_lit(dt.datetime.combine(end, dt.time())))
     return cond

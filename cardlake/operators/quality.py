@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.codes import EVENT_TYPES, FEE_CODE_REFUND, FEE_CODE_SALE
-from cardlake.functions.dates import as_date
+from cardlake.functions.dates import as_date, ts_lit
 
 DEFAULT_NOT_NULL = (
     ("txn_postings", "datalakeid"), ("txn_postings", "transactionid"), ("txn_postings", "businessid"),
@@ -110,8 +110,8 @@ def check_missing_days(df: DataFrame, column: str = "postingtime", days: int = 7
     """Dates among the ``days`` before ``as_of`` with no row at all."""
     end = as_date(as_of)
     start = end - dt.timedelta(days=days)
-    start_ts = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    end_ts = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    start_ts = ts_lit(dt.datetime.combine(start, dt.time()))
+    end_ts = ts_lit(dt.datetime.combine(end, dt.time()))
     present = df.filter((F.col(column) >= start_ts) & (F.col(column) < end_ts)) \
                 .select(F.to_date(column).alias("missing_date")).distinct()
     calendar = df.sparkSession.range(1).select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions import codes
-from cardlake.functions.dates import as_date
+from cardlake.functions.dates import as_date, ts_lit
 from cardlake.operators.joins import sized_broadcast
 from cardlake.tables import distinct_ledger
 
@@ -249,8 +249,8 @@ def three_ds_authorisations(auth: DataFrame, merchant_id: int = 1000000000,
     end_ts = dt.datetime.combine(end, dt.time())
     scoped = auth.filter(
         (F.col("merchant_id") == merchant_id)
-        & (F.col("tran_time") >= F.lit(start_ts).cast("timestamp_ntz"))
-        & (F.col("tran_time") < F.lit(end_ts).cast("timestamp_ntz"))
+        & (F.col("tran_time") >= ts_lit(start_ts))
+        & (F.col("tran_time") < ts_lit(end_ts))
         & F.col("mpi_3dsversion").isNotNull()
     )
     return scoped.groupBy(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions import codes, geography
-from cardlake.functions.dates import previous_quarter
+from cardlake.functions.dates import previous_quarter, ts_lit
 from cardlake.functions.text import in_values
 from cardlake.operators.joins import either_key_join, sized_broadcast
 from cardlake.operators.scope import card_presence, is_settled
@@ -39,8 +39,8 @@ RETURN_COLUMNS = (
 
 def _quarter_postings(postings: DataFrame, as_of, quarter) -> DataFrame:
     start, end = quarter if quarter else previous_quarter(as_of)
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    lo = ts_lit(dt.datetime.combine(start, dt.time()))
+    hi = ts_lit(dt.datetime.combine(end, dt.time()))
     return postings.filter((F.col("postingtime") >= lo) & (F.col("postingtime") < hi))
 
 

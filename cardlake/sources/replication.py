@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.functions.dates import ts_lit
 from cardlake.operators.joins import sized_broadcast
 from cardlake.session import new_work_dir
 from cardlake.sources.ingest import path_exists
@@ -136,11 +137,11 @@ def incremental_by_timestamp(source: DataFrame, target_path: str, ts_column: str
     lo = ts_from if ts_from is not None else _max_of(target, F.date_trunc("hour", ts))
     hi = ts_to if ts_to is not None else _max_of(source, ts)
     if lo is None:
-        in_range = F.lit(True) if hi is None else (ts <= F.lit(hi).cast("timestamp_ntz"))
+        in_range = F.lit(True) if hi is None else (ts <= ts_lit(hi))
     elif hi is None:
         in_range = F.lit(False)
     else:
-        in_range = (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts <= F.lit(hi).cast("timestamp_ntz"))
+        in_range = (ts >= ts_lit(lo)) & (ts <= ts_lit(hi))
     _replace_range(source, target_path, in_range, lambda df: F.date_format(ts, "yyyy-MM-dd"))
     return read_target(spark, target_path)
 
@@ -199,7 +200,7 @@ def snapshot_append(source: DataFrame, table_path: str, run_time: dt.datetime,
     already present appends nothing. Returns the rows appended by this run.
     """
     spark = source.sparkSession
-    stamp = F.lit(run_time).cast("timestamp_ntz")
+    stamp = ts_lit(run_time)
     rows = source.withColumns({"loaded_at": stamp, "filename": F.lit(file_name)})
     this_run = (F.col("load_date") == F.to_date(stamp)) & (F.col("loaded_at") == stamp)
     if path_exists(spark, table_path):
@@ -233,8 +234,8 @@ def replication_counts(source: DataFrame, target: DataFrame, table_name: str, st
     end = as_of or dt.date.today()
     end = end if isinstance(end, dt.date) else dt.date.fromisoformat(str(end))
     start = end - dt.timedelta(days=days)
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
+    lo = ts_lit(dt.datetime.combine(start, dt.time()))
+    hi = ts_lit(dt.datetime.combine(end, dt.time()))
     if strategy == "full":
         src, tgt = source, target
     elif strategy in ("date", "timestamp"):

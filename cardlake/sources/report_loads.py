@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.functions.dates import ts_lit
 from cardlake.operators.joins import sized_broadcast
 from cardlake.sources import ingest, rejects, settlement
 from cardlake.sources.network_files import files_of_kind
@@ -50,7 +51,7 @@ def ingest_settlement_reports(spark: SparkSession, lines: DataFrame, out_dir: st
     todo = ingest.unloaded(files_of_kind(lines, "settlement"), registry)
     todo_files = todo.select("filename").distinct().checkpoint()
     for rid, df in settlement.parse_settlement(todo).items():
-        ingest.write_by_file(df.withColumn("created_at", F.lit(stamp).cast("timestamp_ntz")),
+        ingest.write_by_file(df.withColumn("created_at", ts_lit(stamp)),
                              f"{out_dir}/{VSS_TABLES[rid]}")
     out = todo_files.withColumn("report_id", F.explode(F.array(*[F.lit(r) for r in VSS_TABLES])))
     counts = None
