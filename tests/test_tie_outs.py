@@ -125,3 +125,15 @@ def test_lookup_by_normalised_key_and_text_cleaners(spark):
         sort_code_digits(F.col("sc")).alias("sc"), digits_to_long(F.col("ref")).alias("ref"),
         digits_to_long(F.col("bad")).alias("bad"), arn_bin(F.col("arn")).alias("bin")).first()
     assert (row.sc, row.ref, row.bad, row.bin) == ("123456", 123, None, "412345")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, root):
+    names = ("three_ds_authorisations", "store_last_activity", "quarterly_merchant_counts", "chargeback_outcomes")
+    before = {n: sorted(map(tuple, getattr(jobs, n)(spark, root).collect())) for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = {n: sorted(map(tuple, getattr(jobs, n)(spark, root).collect())) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
