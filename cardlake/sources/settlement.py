@@ -194,8 +194,10 @@ def _record_fields(report_id: str) -> list[Column]:
 def vss_records(tagged: DataFrame, report_id: str, hdrs: DataFrame | None = None,
                 paths: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Record rows of one report type with header fields and the section path."""
-    hdrs = headers(tagged) if hdrs is None else hdrs
-    paths = section_paths(tagged, lines) if paths is None else paths
+    # Headers and paths are per report, so only this report type's lines are needed.
+    mine_lines = tagged.filter(F.col("report_id") == report_id)
+    hdrs = headers(mine_lines) if hdrs is None else hdrs
+    paths = section_paths(mine_lines, lines) if paths is None else paths
     extra = {"VSS-110": ("funds_transfer_amount",), "VSS-120": ("clearing_currency",)}.get(report_id, ())
     wanted = list(COMMON_HEADERS) + list(extra)
     mine = hdrs.filter(F.col("report_id") == report_id)
