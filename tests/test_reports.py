@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -159,3 +160,90 @@ def test_monthly_lines_from_postings_equal_lines_from_the_daily_mart(spark, root
     via_mart = jobs.monthly_acquiring_lines(spark, root)
     direct = finance.monthly_acquiring_lines_from_postings(spark.read.parquet(f"{root}/txn_postings.parquet"))
     assert sorted(via_mart.collect()) == sorted(direct.collect())
+
+
+def _status_by_rules(cb, rev, rep, sc):
+    """The chargeback rules written out directly, on calendar-day ages (None = stage absent)."""
+    a = (rep - sc) if rep is not None and sc is not None else None
+    b = ((sc - rev) if rev is not None else 0) if sc is not None else None
+    sc_now, rep_now, cb_now = sc, rep, cb
+    if (a is not None and 1 <= a <= 45 and b is not None and 1 <= b <= 30) or (a is None and rep_now is not None and rep_now > 45):
+        return "Won"
+    if (a is not None and a >= 1 and b == 0 and sc_now is not None and sc_now > 30) or (
+            rep is None and cb_now is not None and cb_now > 45):
+        return "Lost"
+    if (a is not None and 1 <= a <= 45 and b == 0 and sc_now is not None and sc_now < 30) or (
+            a is None and rep_now is not None and rep_now <= 45) or (rep is None and cb_now is not None and cb_now <= 45):
+        return "Pending"
+    return None
+
+
+def test_chargeback_status_matches_the_rules_on_random_timelines(spark):
+    rng = random.Random(11)
+    rows, want = [], {}
+    for i in range(400):
+        ages = [rng.choice([None, rng.randint(0, 120)]) for _ in range(4)]
+        cb, rev, rep, sc = ages
+        rows.append(_cb(i, cb=cb, rev=rev, rep=rep, sc=sc))
+        want[i] = _status_by_rules(cb, rev, rep, sc)
+    df = spark.createDataFrame(rows, TIMELINE)
+    got = {r.sale_transaction_id: r.status for r in disputes.chargeback_outcomes(df, as_of=AS_OF).collect()}
+    assert got == want
+
+
+DISPUTES = ("dispute_reference string, sale_transaction_id long, mid string, sale_description string, "
+            "sale_amount decimal(20,2), sale_created_at timestamp_ntz, dispute_description string, "
+            "dispute_created_at timestamp_ntz, response_description string, response_created_at timestamp_ntz, "
+            "pre_arbitration_description string, pre_arbitration_created_at timestamp_ntz, "
+            "reversal_description string, reversal_created_at timestamp_ntz, customer_email string, "
+            "reason_description string")
+
+
+def _dispute(i, d, r, pa, rev):
+    def stage(v):
+        return ("x", _ts(v)) if v is not None else (None, None)
+    return (f"D{i}", i, "2000000000", "sale", None, _ts(300), *stage(d), *stage(r), *stage(pa), *stage(rev),
+            None, "reason")
+
+
+def _allocation_by_rules(d, r, pa, rev):
+    pa_rev = (pa - rev) if pa is not None and rev is not None else None
+    d_rev = (d - rev) if d is not None and rev is not None else None
+    if rev is not None or (pa is not None and pa_rev is not None and pa_rev <= 30):
+        return "Won"
+    if d_rev is None and d is not None and d > 60:
+        return "Lost"
+    if d_rev is None and d is not None and d <= 60:
+        return "Pending"
+    return None
+
+
+def _collaboration_by_rules(d, r, pa, rev):
+    r_pa = (r - pa) if r is not None and pa is not None else None
+    r_rev = (r - rev) if r is not None and rev is not None else None
+    pa_rev = (pa - rev) if pa is not None and rev is not None else None
+    none3 = r is None and rev is None and pa is None
+    if rev is not None or (r is not None and r > 30 and r_pa is None and r_rev is None):
+        return "Won"
+    if (r_pa is not None and pa_rev is None and pa > 30) or (d is not None and d > 30 and none3):
+        return "Lost"
+    if (r_pa is not None and pa <= 30) or (d is not None and d <= 30 and none3) or (
+            r is not None and r <= 30 and rev is None and pa is None):
+        return "Pending"
+    return None
+
+
+def test_dispute_statuses_match_the_rules_on_random_timelines(spark):
+    rng = random.Random(5)
+    rows, alloc, collab = [], {}, {}
+    for i in range(400):
+        d = rng.randint(0, 120)
+        r, pa, rev = [rng.choice([None, rng.randint(0, 120)]) for _ in range(3)]
+        rows.append(_dispute(i, d, r, pa, rev))
+        alloc[i] = _allocation_by_rules(d, r, pa, rev)
+        collab[i] = _collaboration_by_rules(d, r, pa, rev)
+    df = spark.createDataFrame(rows, DISPUTES)
+    got_a = {r.sale_transaction_id: r.status for r in disputes.allocation_outcomes(df, as_of=AS_OF).collect()}
+    got_c = {r.sale_transaction_id: r.status for r in disputes.collaboration_outcomes(df, as_of=AS_OF).collect()}
+    assert got_a == alloc
+    assert got_c == collab
