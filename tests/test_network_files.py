@@ -2,11 +2,14 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cardlake.sources import network_files, rejects, settlement
 
 LINES = "filename string, line_number long, text string"
 
 
+# Card numbers in these records are made up for the tests.
 def _record(pan="5365181234567890123", fee_code="19", settle="241219", indicator="01"):
     line = [" "] * 671
     def put(start, value):
@@ -141,3 +144,43 @@ def test_reject_pages_errors_and_details(spark):
         ("0033", "MISSING ACQUIRER REFERENCE DATA", "DE008"), ("3991", "CURRENCY CODE MISMATCH", "DE057")]
     details = sorted(rejects.details(plines).collect(), key=lambda r: r.line_number)
     assert [(d.key, d.value) for d in details] == [("DE002", ""), ("DE004", "438211279575")]
+
+
+def test_clearing_layout_round_trip(spark):
+    """Records rendered into the fixed-width layout by Spark decode back to the same fields."""
+    n = 300
+    base = spark.range(n).select(
+        F.concat(F.lit("clearing/IP755120-AA_RT_"), (F.col("id") % 7).cast("string"), F.lit(".txt")).alias("filename"),
+        (F.col("id") + 1).alias("line_number"),
+        F.lpad((F.col("id") * 7919 % 1000000).cast("string"), 12, "0").alias("amount"),
+        F.lpad((F.col("id") * 31 % 100000).cast("string"), 12, "0").alias("fee"),
+        F.when(F.col("id") % 2 == 0, "19").otherwise("29").alias("code"),
+        F.lpad(F.col("id").cast("string"), 23, "7").alias("arn"),
+        F.date_format(F.date_add(F.lit("2023-01-01").cast("date"), F.col("id").cast("int")), "yyMMdd").alias("sd"),
+        F.lit("536518").alias("bin"),
+    )
+
+    def blank(k):
+        return F.lit(" " * k)
+
+    record = F.concat(
+        F.lit("1240"), blank(12), F.col("bin"), F.lit("1234567890123"),     # 0..35: MTI, pad, made-up card number
+        F.lit("000000"), F.col("amount"),                                   # 35..53
+        blank(44), F.lit("200"), blank(4), F.lit("5812"), blank(12),         # 53..120
+        F.col("arn"), blank(128), F.lit("GBR"), blank(40), F.col("code"),   # 120..316
+        blank(2), F.lit("826"), F.col("fee"), blank(19), F.lit("01"), blank(3),  # 316..357
+        F.lpad(F.col("fee"), 18, "0"), blank(40), F.col("sd"), blank(71),    # 357..492
+        F.col("sd"), blank(2), F.lit("826"), blank(23), F.lit("TRACE0000000001"),  # 492..541
+        blank(129), F.lit("Z"),                                              # 541..671
+    )
+    lines = base.select("filename", "line_number", record.alias("text"))
+    assert lines.filter(F.length("text") != 671).count() == 0
+    out = {r.line_number: r for r in network_files.clearing_records(lines).collect()}
+    src = {r.line_number: r for r in base.collect()}
+    assert set(out) == set(src)
+    for k, s in src.items():
+        o = out[k]
+        assert o.amount == int(s.amount) and o.transaction_fee == int(s.fee)
+        assert o.fee_processing_code == s.code and o.arn == s.arn
+        assert o.settlement_date.strftime("%y%m%d") == s.sd
+        assert o.pan_masked == "536518**********" and o.trace_id == "TRACE0000000001"
