@@ -39,3 +39,30 @@ def running_count(df: DataFrame, part: Sequence[str], order: str, flag: str, out
     x = x.join(sized_broadcast(offsets), [*part, b], "left")
     return x.withColumn(out, (F.col("_rc_in") + F.coalesce(F.col("_rc_off"), F.lit(0))).cast("long")) \
             .drop(b, "_rc_flag", "_rc_in", "_rc_off")
+
+
+def running_last(df: DataFrame, part: Sequence[str], order: str, values: dict,
+                 block: int = BLOCK_LINES) -> DataFrame:
+    """Add, per name in ``values``, the last non-NULL value of its expression so far.
+
+    "So far" means rows up to and including the current one, ordered by the
+    integer column ``order`` within ``part``. Computed per block of rows
+    plus a carry-over of each earlier block's last value, so no task holds a
+    whole partition.
+    """
+    part = list(part)
+    b = "_rl_block"
+    x = df.withColumn(b, F.floor((F.col(order) - 1) / block))
+    x = x.withColumns({f"_rl_v_{n}": expr for n, expr in values.items()})
+    in_block = Window.partitionBy(*part, b).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumns({f"_rl_in_{n}": F.last(f"_rl_v_{n}", ignorenulls=True).over(in_block) for n in values})
+    summary = x.groupBy(*part, b).agg(*[
+        F.max(F.when(F.col(f"_rl_v_{n}").isNotNull(), F.struct(F.col(order).alias("o"), F.col(f"_rl_v_{n}").alias("v"))))
+        .alias(f"_rl_blk_{n}") for n in values])
+    before = Window.partitionBy(*part).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*part, b, *[
+        F.last(F.col(f"_rl_blk_{n}.v"), ignorenulls=True).over(before).alias(f"_rl_pre_{n}") for n in values])
+    x = x.join(sized_broadcast(carry), [*part, b], "left")
+    x = x.withColumns({n: F.coalesce(F.col(f"_rl_in_{n}"), F.col(f"_rl_pre_{n}")) for n in values})
+    drop = [b] + [f"_rl_{k}_{n}" for n in values for k in ("v", "in", "pre")]
+    return x.drop(*drop)

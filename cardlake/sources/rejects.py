@@ -2,19 +2,19 @@
 
 A file is a preamble, a banner page, reject pages and a summary page. Pages
 start at lines beginning '1IP857010-AA'; the page index of every line is a
-blocked running count (see ``operators.sequence``), so a large file is not
-parsed in one task. Within a page, the section of each line is the last
-heading seen, a window over one page only.
+blocked running count and the section of each line a blocked running "last
+heading" (see ``operators.sequence``), so neither a large file nor a long
+page is parsed in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.text import split_blank_runs, strip_ws
 from cardlake.operators.joins import sized_broadcast
-from cardlake.operators.sequence import running_count
+from cardlake.operators.sequence import running_count, running_last
 from cardlake.sources.network_files import files_of_kind
 
 PAGE_START = "1IP857010-AA"
@@ -50,14 +50,17 @@ def page_lines(lines: DataFrame) -> DataFrame:
     df = df.withColumn("_group", F.col("_starts") + F.col("_pre") - 1) \
            .withColumn("_groups", F.col("_max_starts") + F.col("_pre"))
     df = df.filter((F.col("_group") >= 2) & (F.col("_group") <= F.col("_groups") - 2))
-    page_w = Window.partitionBy("filename", "_group")
-    df = df.withColumn("page_line_number", F.min("line_number").over(page_w))
+    # A page's first line (one row per page) is joined back, and the section
+    # of each line is a blocked running "last heading", so no task holds a
+    # whole page or file.
+    firsts = df.groupBy("filename", "_group").agg(F.min("line_number").alias("page_line_number"))
+    df = df.join(sized_broadcast(firsts), ["filename", "_group"], "inner")
     text = F.col("text")
     heading = (F.when(text.rlike(ERROR_HEADINGS[0]) | text.rlike(ERROR_HEADINGS[1]), "errors")
                .when(text.rlike(DETAILS_HEADING), "details"))
     df = df.withColumn("_heading", F.when(~F.col("_start"), heading))
-    running = page_w.orderBy("line_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = df.withColumn("section", F.coalesce(F.last("_heading", ignorenulls=True).over(running), F.lit("header")))
+    df = running_last(df, ["filename", "_group"], "line_number", {"_section": F.col("_heading")})
+    df = df.withColumn("section", F.coalesce(F.col("_section"), F.lit("header")))
     return df.select("filename", "page_line_number", "line_number", "text", "section",
                      F.col("_heading").isNotNull().alias("is_heading"))
 
@@ -93,9 +96,8 @@ def errors(plines: DataFrame) -> DataFrame:
     e = plines.filter((F.col("section") == "errors") & ~F.col("is_heading")) \
         .withColumn("_tok", split_blank_runs(strip_ws(F.col("text"))))
     e = e.withColumn("_begins", F.size("_tok") == 4)
-    w = Window.partitionBy("filename", "page_line_number").orderBy("line_number") \
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    e = e.withColumn("_err", F.sum(F.col("_begins").cast("int")).over(w)).filter(F.col("_err") > 0)
+    e = running_count(e, ["filename", "page_line_number"], "line_number", "_begins", "_err") \
+        .filter(F.col("_err") > 0)
     grouped = e.groupBy("filename", "page_line_number", "_err").agg(
         F.min_by(F.struct("line_number", "_tok"), F.when(F.col("_begins"), F.col("line_number"))).alias("_first"),
         F.sort_array(F.collect_list(F.when(~F.col("_begins"),

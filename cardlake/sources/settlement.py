@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cardlake.functions.dates import parse_ddmmmyy
 from cardlake.functions.text import collapse_ws, leading_ws_count, split_blank_runs, strip_ws
 from cardlake.operators.joins import sized_broadcast
-from cardlake.operators.sequence import running_count
+from cardlake.operators.sequence import running_count, running_last
 from cardlake.sources.network_files import files_of_kind
 
 REPORT_IDS = ("VSS-110", "VSS-120", "VSS-130", "VSS-140")
@@ -134,7 +134,8 @@ def section_paths(tagged: DataFrame, lines: DataFrame | None = None) -> DataFram
     last kept one. Equivalently, keep per indent level the latest section
     before the record; a level belongs to the path when its latest section is
     below the record's indent and later than every section of a shallower
-    level. Running ``last`` values per level give that in one ordered pass.
+    level. Blocked running ``last`` values per level give that without
+    holding a whole report in one task.
     """
     df = tagged.select("filename", "report_seq", "line_number", "text", "tag") \
         .withColumn("_indent", leading_ws_count(F.col("text")))
@@ -151,16 +152,13 @@ def section_paths(tagged: DataFrame, lines: DataFrame | None = None) -> DataFram
     else:
         candidates = df.filter(F.col("tag") == "section").select(F.col("_indent").alias("i")).distinct()
     levels = sorted(r[0] for r in candidates.collect())
-    w = Window.partitionBy("filename", "report_seq").orderBy("line_number") \
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_section = F.col("tag") == "section"
-    lasts = {}
-    for lv in levels:
-        lasts[lv] = F.last(F.when(is_section & (F.col("_indent") == lv),
-                                  F.struct(F.col("line_number").alias("pos"),
-                                           collapse_ws(F.col("text")).alias("title"))),
-                           ignorenulls=True).over(w)
-    df = df.withColumns({f"_lv{lv}": c for lv, c in lasts.items()}) if levels else df
+    values = {f"_lv{lv}": F.when(is_section & (F.col("_indent") == lv),
+                                 F.struct(F.col("line_number").alias("pos"),
+                                          collapse_ws(F.col("text")).alias("title")))
+              for lv in levels}
+    if values:
+        df = running_last(df, ["filename", "report_seq"], "line_number", values)
     recs = df.filter(F.col("tag") == "record")
     entries = []
     shallower_max = F.lit(-1).cast("long")

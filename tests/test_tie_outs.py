@@ -137,3 +137,19 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_running_last_matches_a_forward_fill(spark):
+    from cardlake.operators.sequence import running_last
+
+    rng = random.Random(3)
+    rows = [(f"f{f}", n, rng.choice([None, None, rng.randint(0, 9)])) for f in range(3)
+            for n in range(1, rng.randint(5, 40))]
+    df = spark.createDataFrame(rows, "filename string, line_number long, v int")
+    got = {(r.filename, r.line_number): r.last_v for r in
+           running_last(df, ["filename"], "line_number", {"last_v": F.col("v")}, block=4).collect()}
+    for f in {r[0] for r in rows}:
+        last = None
+        for _, n, v in sorted(r for r in rows if r[0] == f):
+            last = v if v is not None else last
+            assert got[(f, n)] == last
