@@ -167,51 +167,96 @@ def _count_metrics(stores: DataFrame, merchants: DataFrame, terminals: DataFrame
             .unionByName(_long(pf, ["payment_facilitators"])))
 
 
-FORM_COUNT_ITEMS = (
-    ("merchants", "Merchants"), ("new_merchants", "New merchants"), ("lost_merchants", "Lost merchants"),
-    ("locations", "Locations"), ("new_locations", "New locations"), ("closed_locations", "Closed locations"),
-    ("terminals", "Terminals"), ("pos_terminals", "POS terminals"), ("other_terminals", "Other terminals"),
-    ("acquirer_terminals", "Acquirer terminals"), ("payment_facilitators", "Payment facilitators"),
+# Acceptance lines of the form: (label, metric or None when the lake has no source for it).
+FORM_ACCEPTANCE = (
+    ("A. Cash disbursement locations", "section"),
+    ("1. Branch locations giving cash", None),
+    ("2. ATMs", None),
+    ("2a. Chip-compliant ATMs", None),
+    ("B. Merchants", "section"),
+    ("1. Merchants", "merchants"),
+    ("2. New merchants this quarter", "new_merchants"),
+    ("3. Merchants lost this quarter", "lost_merchants"),
+    ("4. Merchant locations", "locations"),
+    ("5. New merchant locations this quarter", "new_locations"),
+    ("6. Merchant locations lost this quarter", "closed_locations"),
+    ("7. Point-of-sale terminals", "pos_terminals"),
+    ("7a. Chip terminals", "terminals"),
+    ("7b. Chip terminals with PIN pad", "acquirer_terminals"),
+    ("8. Locations accepting contactless", None),
+    ("9. Contactless terminals", None),
+    ("C. Merchant location detail", "section"),
+    ("1. QR locations", "na"),
 )
-FORM_REGIONS = (("domestic", "Domestic"), ("within_region", "Within region"), ("outside_region", "Outside region"))
-FORM_CELLS = ("credit_count", "credit_value", "debit_count", "debit_value")
-
-
-def form_layout() -> list[tuple]:
-    """Grid lines: (line, section, item, metric per cell); None cells stay blank."""
-    rows, line = [], 0
-
-    def add(section, item, cells=(None, None, None, None)):
-        nonlocal line
-        line += 1
-        rows.append((line, section, item, *cells))
-
-    add("Acceptance", "Acceptance")
-    for key, label in FORM_COUNT_ITEMS:
-        add("Acceptance", label, (key, None, None, None))
-    for k, title in (("sale", "Purchases"), ("refund", "Refunds")):
-        add(title, title)
-        for r, rlabel in FORM_REGIONS:
-            add(title, rlabel, tuple(f"{k}_{r}_{cell}" for cell in FORM_CELLS))
-        add(title, f"Total {title.lower()}")
+FORM_VOLUME_ROWS = (
+    ("1. Domestic on-us", None), ("2. Domestic other brand", None), ("3. Domestic interchange", "domestic"),
+    ("4. International within region", "within_region"), ("5. International outside region", "outside_region"),
+    ("6. Total", None),
+)
+FORM_SECTIONS = (("I. Purchases", "sale"), ("II. Cash advances", None), ("III. Refunds", "refund"))
+FORM_WIDTH = 7
+
+
+def form_layout(year: int, quarter: int, ica: str, currency: str = "GBP") -> list[tuple]:
+    """The 72 lines of the quarterly form as (line, cell 1..7).
+
+    A cell is either literal text or ``("metric", name)``. The layout is
+    built by rule: an acceptance part, then a credit and a debit part, each
+    with purchases, cash advances and refunds by region.
+    """
+    rows: list[tuple] = []
+
+    def add(*cells):
+        cells = list(cells) + [""] * (FORM_WIDTH - len(cells))
+        rows.append((len(rows) + 1, *cells))
+
+    def heading(program: str):
+        add("Year", "Quarter", "Brand", "ICA", "Currency", "Program")
+        add(str(year), str(quarter), "Mastercard", ica, currency, program)
+        add()
+
+    heading("Mastercard acceptance")
+    add("I. Acceptance")
+    for label, metric in FORM_ACCEPTANCE:
+        if metric == "section":
+            add(label, "", "", "Total")
+        elif metric == "na":
+            add(label, "NA", "NA")
+        else:
+            add(label, "", ("metric", metric) if metric else "")
+    add()
+    for part, card in (("Mastercard acquiring credit", "credit"), ("Mastercard acquiring debit", "debit")):
+        heading(part)
+        for title, kind in FORM_SECTIONS:
+            add(title, "", "Transactions", "Volume")
+            for label, region in FORM_VOLUME_ROWS:
+                if kind and region:
+                    add(label, "NA", ("metric", f"{kind}_{region}_{card}_count"),
+                        ("metric", f"{kind}_{region}_{card}_value"))
+                else:
+                    add(label, "NA")
+        if card == "credit":
+            add()
     return rows
 
 
 def mastercard_quarterly_form(summary: DataFrame, stores: DataFrame, merchants: DataFrame,
-                              terminals: DataFrame, as_of=dt.date(2025, 1, 1), quarter=None) -> DataFrame:
-    """The quarterly return as a grid of 7 columns: line, section, item and four cells.
-
-    Count lines carry one value; volume lines carry credit and debit counts
-    and EUR values of purchases and refunds per region. Empty sums are NULL;
-    section and total lines stay blank. The layout is a small DataFrame
-    joined to the metrics by name.
+                              terminals: DataFrame, as_of=dt.date(2025, 1, 1), quarter=None,
+                              ica: str = DEFAULT_ICAS[1]) -> DataFrame:
+    """The quarterly return as 72 lines of 7 text cells.
+
+    Acceptance counts fill the merchant and location lines; credit and
+    debit transaction counts and EUR volumes of purchases and refunds fill
+    the domestic, within-region and outside-region lines. Empty sums are
+    NULL; lines without a source in the lake and total lines stay blank.
+    The layout is a small DataFrame joined to the metrics by name.
     """
     start, end = quarter if quarter else previous_quarter(as_of)
     vol = summary.filter(F.col("transaction_kind").isin("sale", "cashback_sale", "refund"))
     kind = F.when(F.col("transaction_kind") == "refund", "refund").otherwise("sale")
     cells, names = [], []
     for k in ("sale", "refund"):
-        for r, _ in FORM_REGIONS:
+        for r in ("domestic", "within_region", "outside_region"):
             for cd in ("Credit", "Debit"):
                 cond = (kind == k) & (F.col("region") == r) & (F.col("credit_debit") == cd)
                 for measure, col in (("count", "transaction_count"), ("value", "amount_eur")):
@@ -220,15 +265,22 @@ def mastercard_quarterly_form(summary: DataFrame, stores: DataFrame, merchants:
                     names.append(name)
     metrics = _count_metrics(stores, merchants, terminals, start, end).unionByName(
         _long(vol.agg(*cells), names))
+    q = (start.month - 1) // 3 + 1
+    rows = []
+    for line, *cells_ in form_layout(start.year, q, ica):
+        for i, cell in enumerate(cells_, start=1):
+            if isinstance(cell, tuple):
+                rows.append((line, i, None, cell[1]))
+            else:
+                rows.append((line, i, cell, None))
     spark = summary.sparkSession
-    layout = spark.createDataFrame(
-        form_layout(), "line_number int, section string, item string, " + ", ".join(f"{c} string" for c in FORM_CELLS))
-    slots = layout.select("line_number", "section", "item", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("cell"), F.col(c).alias("metric")) for c in FORM_CELLS])).alias("s")) \
-        .select("line_number", "section", "item", "s.cell", "s.metric")
-    filled = slots.join(F.broadcast(metrics), "metric", "left")
-    return filled.groupBy("line_number", "section", "item").agg(
-        *[F.max(F.when(F.col("cell") == c, F.col("value").cast("string"))).alias(c) for c in FORM_CELLS]
+    layout = spark.createDataFrame(rows, "line_number int, cell int, text string, metric string")
+    filled = layout.join(F.broadcast(metrics), "metric", "left")
+    number = F.when(F.col("metric").endswith("_value"), F.col("value").cast("decimal(28,2)").cast("string")) \
+              .otherwise(F.col("value").cast("bigint").cast("string"))
+    value = F.coalesce(F.col("text"), number)
+    return filled.groupBy("line_number").agg(
+        *[F.max(F.when(F.col("cell") == i, value)).alias(f"c{i}") for i in range(1, FORM_WIDTH + 1)]
     ).orderBy("line_number")
 
 
