@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the estimated size of a side that may be broadcast.
+# Upper bound on the estimated size of a side that may be broadcast; a
+# cluster can change it with the session setting named below.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "cardlake.broadcastLimitBytes"
 
 OPEN_END = dt.date(2099, 12, 31)
 
@@ -28,8 +30,14 @@ def estimated_size(df: DataFrame) -> int | None:
         return None
 
 
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Broadcast ``df`` only when its estimated size is known and under ``limit``."""
+def sized_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Broadcast ``df`` only when its estimated size is known and under ``limit``.
+
+    Without an explicit ``limit`` the session setting
+    ``cardlake.broadcastLimitBytes`` applies, else ``BROADCAST_LIMIT_BYTES``.
+    """
+    if limit is None:
+        limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
     size = estimated_size(df)
     if size is not None and size <= limit:
         return F.broadcast(df)

@@ -153,3 +153,17 @@ def test_running_last_matches_a_forward_fill(spark):
         for _, n, v in sorted(r for r in rows if r[0] == f):
             last = v if v is not None else last
             assert got[(f, n)] == last
+
+
+def test_broadcast_only_under_the_size_bound(spark, root):
+    from cardlake.operators.joins import sized_broadcast
+
+    small = spark.read.parquet(f"{root}/merchants.parquet")
+    big = spark.read.parquet(f"{root}/txn_postings.parquet")
+    assert "ResolvedHint" in small.transform(sized_broadcast)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in sized_broadcast(big, limit=1)._jdf.queryExecution().analyzed().toString()
+    spark.conf.set("cardlake.broadcastLimitBytes", "1")
+    try:
+        assert "ResolvedHint" not in sized_broadcast(small)._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.unset("cardlake.broadcastLimitBytes")
