@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardlake import jobs
 from cardlake.operators import history, quality, windows
-from cardlake.plans import disputes
+from cardlake.plans import disputes, finance
 
 TIMELINE = ("sale_transaction_id long, mid string, sale_description string, sale_amount decimal(20,2), "
             "sale_created_at timestamp_ntz, chargeback_reference string, chargeback_description string, "
@@ -156,7 +156,6 @@ def test_approximate_distinct_customers_within_five_percent(spark, root):
 
 
 def test_monthly_lines_from_postings_equal_lines_from_the_daily_mart(spark, root):
-    from cardlake.plans import finance
     via_mart = jobs.monthly_acquiring_lines(spark, root)
     direct = finance.monthly_acquiring_lines_from_postings(spark.read.parquet(f"{root}/txn_postings.parquet"))
     assert sorted(via_mart.collect()) == sorted(direct.collect())
@@ -247,3 +246,21 @@ def test_dispute_statuses_match_the_rules_on_random_timelines(spark):
     got_c = {r.sale_transaction_id: r.status for r in disputes.collaboration_outcomes(df, as_of=AS_OF).collect()}
     assert got_a == alloc
     assert got_c == collab
+
+
+def test_adjustment_routing_is_exact_and_keeps_unknown_types(spark):
+    d = decimal.Decimal
+    ts = dt.datetime(2024, 2, 1)
+    rows = [(dt.date(2024, 1, 1), "gateway", "7", "c", d(10), d(0), ts),
+            (dt.date(2024, 1, 1), "Gateway", "7", "c", d(99), d(0), ts),   # other case: not a gateway line
+            (dt.date(2024, 1, 1), "fx", "7", "c", d(3), d(2), ts),
+            (dt.date(2024, 1, 1), "third_party_gateway_cost_adjustment", "7", "c", d(0), d(4), ts),
+            (dt.date(2024, 1, 1), "misc", "8", None, d(5), d(0), ts),      # unknown type, NULL comment
+            (dt.date(2024, 1, 1), "pci", "9", "c", d(0), d(0), ts)]        # zero row dropped
+    df = spark.createDataFrame(rows, "period date, type string, bid string, comment string, "
+                                     "revenue decimal(18,4), cos decimal(18,4), created_at timestamp_ntz")
+    out = {(r.bid, r.comment): r for r in finance.manual_adjustment_lines(df).collect()}
+    assert set(out) == {("7", "c"), ("8", None)}
+    r = out[("7", "c")]
+    assert (r.gateway, r.fx_revenue, r.fx_cost, r.third_party_gateway_cost) == (d(10), d(3), d(2), d(4))
+    assert all(v == 0 for k, v in out[("8", None)].asDict().items() if k not in ("year", "month", "bid", "comment"))
