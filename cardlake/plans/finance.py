@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions import codes
-from cardlake.functions.dates import as_date, year_start
+from cardlake.functions.dates import year_start
 from cardlake.functions.money import zero_if_null
 from cardlake.operators.aggregates import first_trading_dates
 from cardlake.operators.history import manager_history
