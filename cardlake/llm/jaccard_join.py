@@ -30,7 +30,7 @@ from cardlake.llm.components import components
 from cardlake.llm.tables import hashed_counts, stored
 from cardlake.llm.words import Words, mixed, slices
 
-FREQUENCY_BITS = 21
+FREQUENCY_BITS = 20
 PRESENCE_BITS = 20
 BLOCK_ROWS = 8192
 PARITY_WORDS = 8

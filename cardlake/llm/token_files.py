@@ -7,7 +7,6 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from cardlake.llm.tables import stored
 from cardlake.llm.words import buffers, rolling, slices, span_hash
 from cardlake.session import new_work_dir
 
-CACHED_PIECES = 800_000
+CACHED_PIECES = 250_000
 JOINED_PIECES = 2000
 
 
@@ -108,12 +107,6 @@ class Encoder:
         return self.ids[at], np.bincount(text, weights=length, minlength=len(column)).astype(np.int64)
 
 
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    """One encoder, with its cache, for all tasks of a Python worker."""
-    return Encoder(path)
-
-
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> DataFrame:
     """Encode texts and write their ids to files in a folder that all executors share.
 
@@ -126,7 +119,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
         path = f"{folder}/ids-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.pfor"
         store, place = fs.FileSystem.from_uri(path)
         store.create_dir(os.path.dirname(place), recursive=True)
-        encoder = _encoder(tokenizer)
+        encoder = Encoder(tokenizer)
         with store.open_output_stream(place) as file:
             out = IdWriter(file)
             for part in slices(batches):
