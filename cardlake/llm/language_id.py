@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.llm.tables import bound_batches
 from cardlake.llm.words import buffers, slices
 
 UNDETERMINED = "und"
@@ -84,6 +85,7 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learn from documents with text and lang. Of each language about `documents` are taken, by a hash of the text."""
+    bound_batches(docs.sparkSession)
     known = docs.select("text", "lang").filter("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(counts)
@@ -131,6 +133,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, ambiguous: float =
     than `ambiguous` farther). A text that is null or has no letter is `und` with score 0, as are all
     texts if the model knows no language. An empty table gives no rows.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
 

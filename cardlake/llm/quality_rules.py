@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.line_labels import FEATURES, LineModel, Lines, train
+from cardlake.llm.tables import bound_batches
 from cardlake.llm.words import Words, slices
 
 TRAINING_DOCUMENTS = 1000
@@ -24,6 +25,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINI
     ones as boilerplate; the features tell the good lines in bad documents apart. Without
     labels of both kinds every line is content.
     """
+    bound_batches(docs.sparkSession)
     known = labels.select("doc_id", "quality").filter("doc_id is not null and quality in (0, 1)").distinct()
     kinds = known.groupBy("quality").count().collect()
     if len(kinds) < 2:
@@ -91,5 +93,6 @@ def quality_rules(docs: DataFrame, model: LineModel, share: float = CONTENT_SHAR
             columns = [words.count, chars, np.diff(symbols[words.offsets]), np.bincount(lines.text[lines.repeated], minlength=n), repeats, failed, ~failed & (content >= share), content]
             yield pa.record_batch([part.column("doc_id"), *map(pa.array, columns)], ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_share"])
 
+    bound_batches(docs.sparkSession)
     schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, content_share double"
     return docs.select("doc_id", "text").mapInArrow(judge, schema)

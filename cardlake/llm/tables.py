@@ -6,21 +6,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.words import mixed
 from cardlake.session import new_work_dir
 
 PRESENCE_BITS = 20
+BATCH_BYTES = 4 << 20
 _PART = 1 << 16
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let no Arrow batch sent to Python hold more than a few megabytes, unless the session sets its own bound.
+
+    Texts differ so much in length that a number of rows doesn't bound a task's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting) == "67108864b":  # Spark's default
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write a step's rows to the shared folder and read them back.
 
     Later steps then neither repeat the work nor depend on executors that may be lost.
     """
+    bound_batches(df.sparkSession)
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -33,6 +45,7 @@ def hashed_counts(hashes: DataFrame, log2_size: int) -> np.ndarray:
     task sends one vector whatever its number of rows, and the driver gets one
     table of the given size, so neither grows with the data.
     """
+    bound_batches(hashes.sparkSession)
     size = 1 << log2_size
     part = min(size, _PART)
 
