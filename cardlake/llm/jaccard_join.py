@@ -27,11 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.components import components
-from cardlake.llm.tables import hashed_counts, stored
+from cardlake.llm.tables import hashed_counts, present, stored
 from cardlake.llm.words import Words, mixed, slices
 
 FREQUENCY_BITS = 20
-PRESENCE_BITS = 20
 BLOCK_ROWS = 8192
 PARITY_WORDS = 8
 
@@ -74,11 +73,11 @@ def _nodes(grams: np.ndarray, first: np.ndarray) -> pa.Array:
 def ngram_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document: n_shingles, node (name of its set), bits (parities of the set) and prefix (its rarest n-grams)."""
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            yield pa.record_batch([_binary(g := Words(part.column("text"), lower=True).ngrams(n, True)[0], np.array([0, len(g)]))], ["hashes"])
+    def grams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in slices(iter([batch])):
+            yield Words(part.column("text"), lower=True).ngrams(n, True)[0]
 
-    counts = hashed_counts(docs.select("text").mapInArrow(packed, "hashes binary"), FREQUENCY_BITS)
+    counts = hashed_counts(docs.select("text"), grams, FREQUENCY_BITS)
     levels = docs.sparkSession.sparkContext.broadcast((np.log2(counts.astype(np.float64) + 1) * 6).astype(np.uint8))
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,20 +182,10 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, perce
     """The pairs of nodes whose whole sets reach the threshold."""
     ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
     wanted = nodes.join(ends, "node", "left_semi").select(F.xxhash64("first_doc").alias("h"))
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([_binary(batch.column("h").to_numpy().astype(np.int64), np.array([0, len(batch)]))], ["hashes"])
-
-    present = docs.sparkSession.sparkContext.broadcast(hashed_counts(wanted.mapInArrow(packed, "hashes binary"), PRESENCE_BITS) > 0)
+    texts = present(docs.select(F.xxhash64("doc_id").alias("h"), "text"), wanted)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def chosen() -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                at = batch.column("h").to_numpy().view(np.uint64) >> np.uint64(64 - PRESENCE_BITS)
-                yield batch.filter(pa.array(present.value[at.astype(np.int64)]))
-
-        for part in slices(chosen()):
+        for part in slices(batches):
             grams, first = _sets(part.column("text"), n, None)
             yield pa.record_batch([_nodes(grams, first), _binary(grams, first)], ["node", "grams"])
 
@@ -209,7 +198,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, perce
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    whole = docs.select(F.xxhash64("doc_id").alias("h"), "text").mapInArrow(sets, "node binary, grams binary")
+    whole = texts.mapInArrow(sets, "node binary, grams binary")
     whole = stored(whole.join(ends, "node", "left_semi"), "jaccard-sets")
     met = pairs.join(whole.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
     met = met.join(whole.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")

@@ -31,6 +31,8 @@ _SHARPNESS = 4.0
 
 def codewords(languages: int) -> np.ndarray:
     """One row of -1 and 1 per language: every way to split up to 7 languages in two, else random splits."""
+    if languages < 2:
+        return np.zeros((languages, 0), dtype=np.int8)
     if languages <= 7:
         splits = [x for x in itertools.product((1, -1), repeat=languages) if x[0] == 1 and -1 in x]
         return np.array(splits, dtype=np.int8).reshape(-1, languages).T

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,23 +38,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def hashed_counts(hashes: DataFrame, log2_size: int) -> np.ndarray:
-    """How many of the 64-bit hashes fall in each of 2**log2_size equal ranges.
+def hashed_counts(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], log2_size: int) -> np.ndarray:
+    """How many 64-bit hashes fall in each of 2**log2_size equal ranges.
 
-    `hashes` has one binary column of packed unsigned 64-bit integers. Each
+    `hashes` takes a batch of rows and gives arrays of unsigned 64-bit integers. Each
     task sends one vector whatever its number of rows, and the driver gets one
     table of the given size, so neither grows with the data.
     """
-    bound_batches(hashes.sparkSession)
+    bound_batches(rows.sparkSession)
     size = 1 << log2_size
     part = min(size, _PART)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, dtype=np.uint32)
         for batch in batches:
-            for value in batch.column(0):
-                own = np.frombuffer(value.as_buffer() or b"", np.uint64) >> np.uint64(64 - log2_size)
-                total += np.bincount(own.astype(np.int64), minlength=size).astype(np.uint32)
+            for own in hashes(batch):
+                at = (own >> np.uint64(64 - log2_size)).astype(np.int64)
+                total += np.bincount(at, minlength=size).astype(np.uint32)
         for start in range(0, size, part):
             if total[start : start + part].any():
                 yield pa.record_batch([pa.array([start], pa.int64()), pa.array([total[start : start + part].tobytes()])], ["start", "counts"])
@@ -70,7 +70,7 @@ def hashed_counts(hashes: DataFrame, log2_size: int) -> np.ndarray:
 
     schema = "start long, counts binary"
     out = np.zeros(size, dtype=np.uint64)
-    summed = hashes.mapInArrow(count, schema).repartition(F.col("start")).mapInArrow(add, schema)
+    summed = rows.mapInArrow(count, schema).repartition(F.col("start")).mapInArrow(add, schema)
     for row in summed.toLocalIterator():
         out[row.start : row.start + part] = np.frombuffer(row.counts, np.uint64)
     return out
@@ -82,11 +82,10 @@ def present(docs: DataFrame, keys: DataFrame, keep: bool = True) -> DataFrame:
     A table of fixed size marks the keys; when they are very many it lets more rows through, never fewer.
     """
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([pa.array([mixed(batch.column("h").to_numpy().view(np.uint64)).tobytes()])], ["hashes"])
+    def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield mixed(batch.column("h").to_numpy().view(np.uint64))
 
-    marks = docs.sparkSession.sparkContext.broadcast(hashed_counts(keys.select("h").mapInArrow(packed, "hashes binary"), PRESENCE_BITS) > 0)
+    marks = docs.sparkSession.sparkContext.broadcast(hashed_counts(keys.select("h"), hashes, PRESENCE_BITS) > 0)
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

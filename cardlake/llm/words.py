@@ -40,7 +40,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the hash base modulo 2**64, and of its inverse."""
-    if len(_powers.get("up", ())) < n:
+    if "up" not in _powers or len(_powers["up"]) < n:
         size = 1 << max(16, int(n - 1).bit_length())
         for name, base in (("up", int(_ODD)), ("down", pow(int(_ODD), -1, 1 << 64))):
             line = np.full(size, base, dtype=np.uint64)
