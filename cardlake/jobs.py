@@ -9,6 +9,7 @@ caller decides whether to write, count or show it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.operators import aggregates, history, quality, scope, windows
 from cardlake.plans import disputes, finance, partners, reconciliation, relations, returns
@@ -353,9 +354,10 @@ def revenue_details(spark: SparkSession, root: str) -> DataFrame:
     """All revenue lines with merchant, partner, managers and the profit waterfall."""
     postings = read(spark, root, "txn_postings")
     lines = finance.union_lines(finance.monthly_acquiring_lines_from_postings(postings),
-                                non_sale_fee_lines(spark, root), manual_adjustment_lines(spark, root))
+                                manual_adjustment_lines(spark, root))
+    snapshots = read(spark, root, "manager_snapshots").withColumn("bid", F.trim("bid"))
     return finance.revenue_details(lines, read(spark, root, "merchants"), finance.business_channels(postings),
-                                   finance.first_trading(postings), manager_history(spark, root))
+                                   finance.first_trading(postings), history.manager_history(snapshots))
 
 
 def revenue_report(spark: SparkSession, root: str) -> DataFrame:

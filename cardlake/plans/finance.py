@@ -334,9 +334,11 @@ def revenue_details(lines: DataFrame, merchants: DataFrame, channels: DataFrame,
 
     ``lines`` is the distinct union of acquiring, non-sale and adjustment
     lines (identical rows of one source collapse, as in the ledger of record).
-    Managers depend on the channel: DIRECT puts the merchant manager first,
-    ISO the partner manager, REFERRAL the partner manager first and the
-    merchant manager second; any other channel has none. A business is
+    ``history`` has one set of intervals per business, so its ids must be trimmed
+    before it is built. Managers depend on the channel: the snapshot's first manager is
+    the merchant manager of a DIRECT business and the partner manager of an ISO or
+    REFERRAL one; the second is the merchant manager of a REFERRAL one; any
+    other channel has none. A business is
     'Existing' when it first traded before the current year of ``as_of``,
     'Unknown' without trading, else 'New'.
     """
@@ -350,14 +352,13 @@ def revenue_details(lines: DataFrame, merchants: DataFrame, channels: DataFrame,
     df = df.join(sized_broadcast(first_dates.withColumnRenamed("bid", "_f_bid")),
                  df["_bid"] == F.col("_f_bid"), "left")
     hist = history.select(F.trim("bid").alias("_h_bid"), "valid_from", "valid_to",
-                          F.col("partner_manager_name").alias("_merchant_manager"),
-                          F.col("partner_manager_name_secondary").alias("_partner_manager"))
+                          F.col("partner_manager_name").alias("_first_manager"),
+                          F.col("partner_manager_name_secondary").alias("_second_manager"))
     df = effective_dated_join(df, hist, df["_bid"], "_h_bid", df["period_start"])
     channel = F.upper(F.col("channel"))
-    mm = F.coalesce(F.col("_merchant_manager"), F.lit(""))
-    pm = F.coalesce(F.col("_partner_manager"), F.lit(""))
-    primary = F.when(channel == "DIRECT", mm).when(channel.isin("ISO", "REFERRAL"), pm).otherwise(F.lit(""))
-    secondary = F.when(channel == "REFERRAL", mm).otherwise(F.lit(""))
+    first, second = (F.coalesce(F.col(c), F.lit("")) for c in ("_first_manager", "_second_manager"))
+    primary = F.when(channel.isin("DIRECT", "ISO", "REFERRAL"), first).otherwise(F.lit(""))
+    secondary = F.when(channel == "REFERRAL", second).otherwise(F.lit(""))
     cur_year = year_start(as_of)
     status = (F.when(F.col("first_trading_date").isNull(), "Unknown")
               .when(F.col("first_trading_date") < F.lit(cur_year), "Existing").otherwise("New"))
@@ -380,9 +381,13 @@ def revenue_details(lines: DataFrame, merchants: DataFrame, channels: DataFrame,
     )
 
 
-def union_lines(acquiring: DataFrame, non_sale: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """Distinct union of the line sources; duplicates collapse only within a source."""
-    return acquiring.unionByName(non_sale).unionByName(_adjustment_lines(adjustments)).distinct()
+def union_lines(acquiring: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Distinct union of the line sources; duplicates collapse only within a source.
+
+    Non-sale scheme fees are part of the postings' fees and so of the acquiring
+    lines; their own lines would count them twice.
+    """
+    return acquiring.unionByName(_adjustment_lines(adjustments)).distinct()
 
 
 REPORT_KEYS = ("year", "month", "period_start", "bid", "merchant_name", "legal_entity_id", "partnername",

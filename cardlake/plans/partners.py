@@ -20,7 +20,7 @@ from cardlake.operators.windows import latest_per_key
 from cardlake.plans.relations import merchant_addresses, settlement_currency
 from cardlake.tables import distinct_postings
 
-FEED_TYPES = ("Sale", "Sale with Cashback", "Refund")
+FEED_TYPES = ("Sale", "Sale with Cashback", "Refund", "Representment")
 FEED_COLUMNS = ("datalakeid", "postingtime", "businessid", "businessname", "mid", "partnername", "mcc",
                 "merchantcountrycode", "scheme", "cardproduct", "transactiontype", "transactioncurrency",
                 "transactionclass", "pricingplan", "settlementtype", "transactionamount", "transactionamountgbp")
@@ -38,7 +38,7 @@ def store_settlement_currency(ledger: DataFrame, groups: DataFrame) -> DataFrame
 
 def partner_daily_transactions(postings: DataFrame, merchants: DataFrame, terminals: DataFrame,
                                ledger: DataFrame, groups: DataFrame, excluded_business: int | None = None,
-                               excluded_mcc: str | None = "7995",
+                               excluded_mcc: str | None = "4121",
                                activity_cutoff=dt.date(2024, 1, 1)) -> DataFrame:
     """Daily settled, direct, GB, card-not-present activity for the partner feed (18 keys, 3 measures)."""
     p = distinct_postings(settled_scope(postings, FEED_TYPES).filter(

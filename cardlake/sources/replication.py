@@ -118,7 +118,7 @@ def incremental_by_date(source: DataFrame, target_path: str, date_column: str,
     lo = date_from if date_from is not None else _max_of(target, day)
     hi = date_to if date_to is not None else _max_of(source, day)
     if lo is None:
-        in_range = F.lit(True) if hi is None else (day <= F.lit(hi))
+        in_range = F.lit(True) if date_to is None else (day <= F.lit(date_to))
     else:
         in_range = (day >= F.lit(lo)) & (day <= F.lit(hi)) if hi is not None else F.lit(False)
     _replace_range(source, target_path, in_range, lambda df: F.date_format(day, "yyyy-MM-dd"))
@@ -134,10 +134,12 @@ def incremental_by_timestamp(source: DataFrame, target_path: str, ts_column: str
     spark = source.sparkSession
     ts = F.col(ts_column)
     target = read_target(spark, target_path)
-    lo = ts_from if ts_from is not None else _max_of(target, F.date_trunc("hour", ts))
+    lo = ts_from if ts_from is not None else _max_of(target, ts)
+    if ts_from is None and lo is not None:
+        lo = lo.replace(minute=0, second=0, microsecond=0)  # truncated here, so no time zone plays a part
     hi = ts_to if ts_to is not None else _max_of(source, ts)
     if lo is None:
-        in_range = F.lit(True) if hi is None else (ts <= ts_lit(hi))
+        in_range = F.lit(True) if ts_to is None else (ts <= ts_lit(ts_to))
     elif hi is None:
         in_range = F.lit(False)
     else:

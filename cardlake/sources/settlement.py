@@ -184,7 +184,7 @@ def _record_fields(report_id: str) -> list[Column]:
     text = F.col("text")
     out = []
     for name, start, end, kind in RECORD_LAYOUTS[report_id]:
-        raw = F.substring(text, start + 1, (end - start) if end is not None else 100000)
+        raw = F.substring(text, start + 1, (end - start) if end is not None else 2**31 - 1)
         out.append((collapse_ws(raw) if kind == "text" else _number(raw, kind)).alias(name))
     return out
 

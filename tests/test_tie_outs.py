@@ -167,3 +167,12 @@ def test_broadcast_only_under_the_size_bound(spark, root):
         assert "ResolvedHint" not in sized_broadcast(small)._jdf.queryExecution().analyzed().toString()
     finally:
         spark.conf.unset("cardlake.broadcastLimitBytes")
+
+
+def test_revenue_details_keep_every_line_once(spark, root):
+    """Padded business ids in the manager snapshots multiply no line, and fees match the postings'."""
+    details = jobs.revenue_details(spark, root)
+    lines = finance.union_lines(jobs.monthly_acquiring_lines(spark, root), jobs.manual_adjustment_lines(spark, root))
+    assert details.count() == lines.count()
+    fees = [float(df.agg({"scheme_fee": "sum"}).first()[0]) for df in (details, jobs.monthly_acquiring_lines(spark, root))]
+    assert abs(fees[0] - fees[1]) < 0.01
