@@ -42,7 +42,8 @@ def train_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINI
             rows = [packed[a:b].tobytes() for a, b in zip(lines.first[:-1], lines.first[1:])]
             yield pa.record_batch([part.column("doc_id"), part.column("quality"), pa.array(rows, pa.binary())], ["doc_id", "quality", "lines"])
 
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(features, "doc_id long, quality int, lines binary").collect()
+    # the sample has a bounded size whatever the corpus, which the optimizer can't know
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInArrow(features, "doc_id long, quality int, lines binary").collect()
     rows = sorted((r for r in rows if r.lines), key=lambda r: (r.doc_id, r.lines))
     if not rows:
         return LineModel(np.eye(len(FEATURES))[0], np.zeros((2, 2)))
