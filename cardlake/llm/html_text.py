@@ -24,7 +24,8 @@ def host_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> Dat
     host, taken by a hash, so a host with very many pages needs no more room than others.
     """
     known = pages.filter("host is not null and html is not null")
-    count = known.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    # written first, so that its size is known when the join to the whole pages is planned
+    count = stored(known.groupBy("host").agg(F.count(F.lit(1)).alias("n")), "page-hosts")
     chosen = known.join(count, "host").filter(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < F.lit(pages_per_host) / F.col("n") * (1 << 30))
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
