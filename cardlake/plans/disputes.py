@@ -297,7 +297,7 @@ def dispute_packs(ledger: DataFrame, auth: DataFrame, reasons: DataFrame, subscr
     for name, df in reports.items():
         folder = f"{out_dir}/{name}_{end.strftime('%Y%m%d')}"
         mine = df.join(sized_broadcast(subs.select("mid")), "mid", "left_semi")
-        mine.hint("rebalance", "mid").write.mode("overwrite").option("header", True) \
+        mine.repartition("mid").write.mode("overwrite").option("header", True) \
             .partitionBy("mid").csv(folder)
         written = spark.read.schema(mine.schema).option("header", True).csv(folder) \
                        .groupBy(F.col("mid").cast("string").alias("mid")) \

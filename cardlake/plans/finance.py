@@ -410,32 +410,34 @@ def revenue_report_ytd(report: DataFrame, as_of=dt.date(2024, 12, 31)) -> DataFr
 
 
 def pricing_profitability(postings: DataFrame, rates: DataFrame, corrected: bool = False) -> DataFrame:
-    """Monthly margin per merchant and price point.
+    """Monthly margin per merchant, price point, transaction type and status.
 
-    Card category comes from the card product (American Express is 'AM';
-    a credit card without a product id is plain 'Credit'); 3-D Secure use
+    All postings count; type and status tell settled sales from declined ones.
+    Card category comes from the card product (American Express is 'AMEX';
+    a credit card without a product id is 'CONCRED'); 3-D Secure use
     gives SEC or NONSEC. Fixed transaction fees convert to GBP on the
     posting day at 2 decimals (NULL without a rate). Net margin is income
     less interchange, sale and non-sale scheme fees and, as the established
     report does, non-sale fees a second time (``corrected`` subtracts them
     once). MSC margin is net less the transaction fee and markup.
     """
-    keys = ["year", "month", "businessid", "businessname", "partnername", "relationship", "pricingplan",
+    keys = ["year", "month", "businessid", "businessname", "partnername", "transactiontype",
+            "transactionstatus", "relationship", "pricingplan",
             "settlementtype", "mcc", "scheme", "product", "cardproduct", "card_category", "secure",
             "card_presence", "regionality", "transactioncurrency", "merchantcountrycode",
             "cardissuecountrycode", "transactionclass", "threedsecureprotocol"]
-    needed = ["datalakeid", "postingtime", "transactiontype", "transactionamountgbp", "incomeamountgbp",
+    needed = ["datalakeid", "postingtime", "transactionamountgbp", "incomeamountgbp",
               "interchangegbp", "schemefeesgbp", "nonsales_schemefeesgbp", "transactionfee",
               *[k for k in keys if k not in ("year", "month", "card_category", "secure", "card_presence")]]
-    p = distinct_postings(postings.filter(_in("transactiontype", codes.SALE_TYPES)).select(*needed))
+    p = distinct_postings(postings.select(*needed))
     gbp = rates.filter(F.col("to_currency") == "GBP").groupBy("rate_date", "from_currency") \
                .agg(F.max("rate").alias("_rate"))
     p = p.withColumn("_day", F.to_date("postingtime"))
     p = p.join(sized_broadcast(gbp), (p["_day"] == gbp["rate_date"])
                & (p["transactioncurrency"] == gbp["from_currency"]), "left")
     scheme = F.upper(F.col("scheme"))
-    category = (F.when(scheme == "AMEX", "AM")
-                .when(F.col("cardproduct").endswith("Credit") & F.col("product").isNull(), "Credit")
+    category = (F.when(scheme == "AMEX", "AMEX")
+                .when(F.col("cardproduct").endswith("Credit") & F.col("product").isNull(), "CONCRED")
                 .otherwise(F.coalesce(F.col("cardproduct"), F.lit("Unknown"))))
     p = p.withColumns({
         "card_category": category, "secure": secure_flag(), "card_presence": card_presence(),
@@ -456,8 +458,8 @@ def pricing_profitability(postings: DataFrame, rates: DataFrame, corrected: bool
            - F.col("non_sale_fees_gbp") * twice)
     agg = agg.withColumn("net_margin_gbp", net)
     agg = agg.withColumn("msc_margin_gbp", F.col("net_margin_gbp") - F.col("fixed_fees_gbp"))
-    return agg.orderBy(F.col("year").desc(), F.col("month").desc(), F.col("turnover_gbp").desc(),
-                       *[F.col(k).asc_nulls_last() for k in keys[2:]])
+    return agg.orderBy(*[F.col(k).asc_nulls_last() for k in keys[:5]], F.col("turnover_gbp").desc(),
+                       *[F.col(k).asc_nulls_last() for k in keys[5:]])
 
 
 # Reference SQL (DuckDB) for the adjustment lines, used to test them.

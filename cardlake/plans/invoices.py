@@ -20,9 +20,13 @@ def _gbp_rates(rates: DataFrame) -> DataFrame:
 
 
 def mastercard_invoice_analysis(invoices: DataFrame, ica_map: DataFrame, billing_map: DataFrame,
-                                rates: DataFrame) -> DataFrame:
+                                rates: DataFrame, acquirer: str = "Acquirer") -> DataFrame:
     """Charge, VAT and total in GBP on the billing date (0 without a rate), with labels.
 
+    The reporting label joins product, collection method and processor. The settlement label
+    tells invoices settled through the network's clearing (GCMS) from those that
+    ``acquirer`` pays by hand, and whether it processes the product itself.
+
     ``invoices``: billing_cycle_date, activity_ica, event_id, currency, total_charge, vat_charge,
     collection_method, filename. ``ica_map``: ica, product, processor, program,
     payment_or_collection. ``billing_map``: line_id_event_id, billing_cycle, recovery,
@@ -48,10 +52,9 @@ def mastercard_invoice_analysis(invoices: DataFrame, ica_map: DataFrame, billing
         F.coalesce("product", F.lit("Unknown")).alias("product"),
         F.coalesce("processor", F.lit("Unknown")).alias("processor"),
         F.coalesce("recovery", F.lit("Not mapped")).alias("recovery_position"),
-        F.concat_ws(" - ", F.coalesce("program", F.lit("Other")), F.col("collection_method")).alias("reporting_label"),
-        F.when(F.upper("payment_or_collection") == "PAYMENT", "Paid by us")
-         .when(F.upper("payment_or_collection") == "COLLECTION", "Collected from us")
-         .otherwise("Unknown").alias("settlement_label"),
+        F.concat_ws(" - ", "product", "collection_method", "processor").alias("reporting_label"),
+        F.concat(F.when(F.lower("collection_method") == "gcms", "Settlement to ").otherwise(f"Manual payment by {acquirer} for "),
+                 F.when(F.lower("processor") == acquirer.lower(), acquirer).otherwise("Others")).alias("settlement_label"),
         "comment_or_actions", "filename",
     )
 
@@ -61,9 +64,9 @@ def visa_invoice_analysis(invoices: DataFrame, bin_map: DataFrame, billing_ids:
     """Cost and VAT in GBP on the invoice date (NULL without a rate), BIN and status.
 
     The BIN comes from the map by invoice account and ``coalesce(mapping,
-    entity_id)``, falling back to the account's default BIN. Status is
-    'Previously collected' or 'To be collected' from the current-or-previous
-    flag, and 'Check' otherwise.
+    entity_id)``, falling back to the account's default BIN. Invoices mark a
+    line as 'previously collected' or 'current billing'; the status says so
+    with the settlement entity, and is 'Check' for any other mark.
     """
     gbp = _gbp_rates(rates)
     key = F.coalesce(F.col("mapping"), F.col("entity_id"))
@@ -79,8 +82,9 @@ def visa_invoice_analysis(invoices: DataFrame, bin_map: DataFrame, billing_ids:
                    "billing_line", "left")
     inv = inv.join(sized_broadcast(gbp), (inv["invoice_date"] == gbp["rate_date"])
                    & (F.upper(inv["billing_currency"]) == gbp["from_currency"]), "left")
-    flag = F.upper(F.trim("current_or_previous"))
-    status = (F.when(flag == "PREVIOUS", "Previously collected").when(flag == "CURRENT", "To be collected")
+    flag = F.lower(F.trim("current_or_previous"))
+    status = (F.when(flag == "previously collected", F.concat_ws(" from ", F.lit("Previous Collected"), "settlement_entity"))
+              .when(flag == "current billing", F.concat_ws(" from ", F.lit("To be collected"), "settlement_entity"))
               .otherwise("Check"))
     return inv.select(
         "invoice_date", "invoice_account", "entity_id", "mapping", "billing_line", "billing_currency",

@@ -7,8 +7,10 @@ is split over several tasks and small buckets are coalesced.
 Only buckets the range touches are rewritten. Their new content (target rows
 outside the range plus source rows inside it) is staged under the job's work
 folder first and then swapped in with dynamic partition overwrite, so the
-target is never read and overwritten in the same step. The bounds are two
-small aggregates; the reads push the range filter into the scan.
+target is never read and overwritten in the same step. A bucket that the
+source has emptied has nothing to overwrite it with, so in that rare case the
+whole table is staged and rewritten. The bounds are two small aggregates; the
+reads push the range filter into the scan.
 """
 
 from __future__ import annotations
@@ -93,10 +95,23 @@ def _replace_range(source: DataFrame, target_path: str, in_range: Column,
     touched = incoming.select(PARTITION).unionByName(touched_old).distinct()
     kept = target.join(sized_broadcast(touched), PARTITION, "left_semi").filter(~in_range)
     staged_path = new_work_dir(spark, "replication_stage")
-    incoming.unionByName(kept.select(*incoming.columns)).hint("rebalance", PARTITION) \
-        .write.mode("overwrite").partitionBy(PARTITION).parquet(staged_path)
-    spark.read.parquet(staged_path).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(target_path)
+    fresh = incoming.unionByName(kept.select(*incoming.columns)).withColumn(PARTITION, F.col(PARTITION).cast("string"))
+    fresh.hint("rebalance", PARTITION).write.mode("overwrite").partitionBy(PARTITION).parquet(staged_path)
+
+    def staged() -> DataFrame:
+        return spark.read.schema(fresh.schema).parquet(staged_path)
+
+    old_buckets = touched_old.select(F.col(PARTITION).cast("string")).distinct()
+    if old_buckets.join(staged().select(PARTITION).distinct(), PARTITION, "left_anti").isEmpty():
+        staged().write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(PARTITION).parquet(target_path)
+        return
+    untouched = target.join(sized_broadcast(touched), PARTITION, "left_anti")
+    untouched.select(*fresh.columns).write.mode("append").partitionBy(PARTITION).parquet(staged_path)
+    writer = staged().write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if not staged().isEmpty():  # a partitioned write without rows would leave no file to tell the columns
+        writer = writer.partitionBy(PARTITION)
+    writer.parquet(target_path)
 
 
 def _max_of(df: DataFrame | None, expr: Column):
@@ -184,12 +199,12 @@ def range_backfill(source: DataFrame, out_path: str, id_column: str | None = Non
         lo = source.agg(F.min(id_column)).first()[0]
         chunk = F.floor((F.col(id_column) - F.lit(lo)) / F.lit(batch_size)) + 1
     else:
-        first = source.agg(F.min(F.date_trunc("hour", F.col(ts_column)))).first()[0]
-        secs = F.unix_seconds(F.col(ts_column).cast("timestamp")) - F.lit(int(
-            (first - dt.datetime(1970, 1, 1)).total_seconds()))
-        chunk = F.floor(secs / F.lit(3600)) + 1
+        # both ends in seconds by the session's own zone, so that no other zone plays a part
+        hour = F.date_trunc("hour", F.col(ts_column)).cast("timestamp")
+        first = source.agg(F.min(F.unix_seconds(hour))).first()[0]
+        chunk = F.floor((F.unix_seconds(F.col(ts_column).cast("timestamp")) - F.lit(first)) / F.lit(3600)) + 1
     rows = source.select(chunk.cast("bigint").alias("chunk_number"), *source.columns)
-    rows.hint("rebalance", "chunk_number").write.mode("overwrite").partitionBy("chunk_number") \
+    rows.repartition("chunk_number").write.mode("overwrite").partitionBy("chunk_number") \
         .option("header", True).csv(out_path)
     return rows
 

@@ -114,3 +114,33 @@ def test_file_drop_stream_loads_each_file_once(spark, tmp_path):
     got = sorted((r.file, r.line_number) for r in spark.read.parquet(f"{work}/table").collect())
     assert got == [("drop_0.txt", 1), ("drop_0.txt", 2), ("drop_1.txt", 1), ("drop_1.txt", 2),
                    ("drop_2.txt", 1), ("drop_2.txt", 2), ("drop_3.txt", 1)]
+
+
+def test_buckets_emptied_at_the_source_are_emptied_in_the_target(spark):
+    def day(d):
+        return dt.datetime(2024, 1, d)
+
+    first = _rows(spark, [(1, day(1), "a"), (2, day(2), "b"), (3, day(3), "c"), (4, None, "undated")])
+    target = new_work_dir(spark, "test_emptied") + "/t"
+    assert replication.incremental_by_date(first, target, "changed_at").count() == 4
+    source = _rows(spark, [(1, day(1), "a"), (5, day(4), "d")])
+    out = replication.incremental_by_date(source, target, "changed_at")
+    assert sorted(r.id for r in out.collect()) == [1, 2, 4, 5]
+
+    target = new_work_dir(spark, "test_emptied_ids") + "/t"
+    ids = [(i, day(1), "x") for i in range(1, 6)]
+    replication.incremental_by_id(_rows(spark, ids), target, "id", batch_size=10)
+    out = replication.incremental_by_id(_rows(spark, []), target, "id", id_from=1, id_to=9, batch_size=10)
+    assert out.count() == 0
+    out = replication.incremental_by_id(_rows(spark, ids), target, "id", batch_size=10)
+    assert out.count() == 5
+
+
+def test_backfill_writes_one_file_per_hour(spark):
+    out_dir = new_work_dir(spark, "test_backfill_hours")
+    times = [dt.datetime(2024, 7, 1, 9, 50), dt.datetime(2024, 7, 1, 10, 0), dt.datetime(2024, 7, 1, 12, 5)]
+    src = _rows(spark, [(i, times[i % 3], "x") for i in range(30)]).repartition(5)
+    rows = replication.range_backfill(src, out_dir, ts_column="changed_at")
+    assert {(r.chunk_number, r.changed_at) for r in rows.collect()} == set(zip((1, 2, 4), times))
+    files = spark.read.option("header", True).csv(out_dir).select(F.input_file_name().alias("f")).distinct()
+    assert files.count() == 3

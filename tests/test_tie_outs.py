@@ -57,8 +57,9 @@ def test_pricing_net_margin_subtracts_non_sale_fees_twice(spark, root):
     net = df.income_gbp - df.interchange_gbp - df.scheme_fees_gbp - 2 * df.non_sale_fees_gbp
     assert (net - df.net_margin_gbp).abs().max() < 1e-9
     p = _postings(spark, root)
-    sales = p[p.transactiontype.isin(["Sale", "Sale with Cashback"])]
-    assert int(df.transactions.sum()) == len(sales)
+    keys = ["transactiontype", "transactionstatus"]
+    own = df.fillna({k: "" for k in keys}).groupby(keys).transactions.sum().to_dict()
+    assert own == p.fillna({k: "" for k in keys}).groupby(keys).size().to_dict()
 
 
 def test_recon_summary_counts_equal_details(spark, root):
