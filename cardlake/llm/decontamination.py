@@ -1,12 +1,13 @@
 """Finding test items in training documents, edited copies included.
 
-Rare word n-grams of the items are the seeds: of each item the half that the corpus
-has least often. A document and an item that share seeds at about the same distance
-are aligned there with the Smith-Waterman algorithm, word by word.
+All word n-grams of the items are seeds. Wherever a document and an item share one, they
+are aligned with the Smith-Waterman algorithm, word by word. How often the corpus has
+a seed plays no part, so copies elsewhere can't hide an edited one.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,16 +17,18 @@ from pyspark.sql import functions as F
 
 from cardlake.llm.tables import present, stored
 from cardlake.llm.words import Words, mixed, slices
+from cardlake.operators.joins import sized_broadcast
 
 SEED_WORDS = 3
 SEED_BITS = 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SCORE = 0.5
 ALIGNED_AT_ONCE = 500
+_SCORE = 1 << 32
 
 
-def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Smith-Waterman scores of word sequences, pair by pair, and where each best alignment ends in the passage.
+def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Smith-Waterman scores of word sequences, pair by pair, and where each best alignment starts and ends in the passage.
 
     A score is relative to that of the whole item found word for word.
     """
@@ -35,18 +38,20 @@ def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarr
     for k, (x, y) in enumerate(zip(items, passages)):
         a[k, : len(x)] = x | np.uint64(2)
         b[k, : len(y)] = y | np.uint64(2)
-    place = np.arange(b.shape[1] + 1) * -GAP
-    row = np.zeros((len(items), b.shape[1] + 1), dtype=np.int64)
+    # the high half of a cell is its score, the low half where its alignment starts
+    fresh = np.arange(b.shape[1] + 1)
+    place = fresh * -GAP * _SCORE
+    row = np.repeat(fresh[None, :], len(items), axis=0)
     best, end = np.zeros(len(items), np.int64), np.zeros(len(items), np.int64)
     for k in range(a.shape[1]):
-        new = np.maximum(row + GAP, 0)
-        new[:, 1:] = np.maximum(new[:, 1:], row[:, :-1] + np.where(b == a[:, k, None], MATCH, MISMATCH))
+        new = np.maximum(row + GAP * _SCORE, fresh)
+        new[:, 1:] = np.maximum(new[:, 1:], row[:, :-1] + np.where(b == a[:, k, None], MATCH * _SCORE, MISMATCH * _SCORE))
         row = np.maximum.accumulate(new + place, axis=1) - place
         top = row.argmax(axis=1)
         value = row[np.arange(len(row)), top]
-        better = value > best
+        better = value // _SCORE > best // _SCORE
         best[better], end[better] = value[better], top[better]
-    return best / (MATCH * np.maximum(1, size)), end
+    return best // _SCORE / (MATCH * np.maximum(1, size)), best % _SCORE, end
 
 
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,40 +94,50 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE)
             yield pa.record_batch([part.column("id").take(row), part.column("h").take(row), pa.array(grams.view(np.int64)), pa.array(at - words.first[text])], ["id", "h", "seed", "at"])
 
     hits = keyed.select("id", "h", "text").mapInArrow(find, "id long, h long, seed long, at long")
-    hits = stored(hits.join(seeds.select("seed").distinct(), "seed", "left_semi"), "contamination-hits")
-    counts = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
-    ranked = seeds.join(counts, "seed")
-    half = seeds.groupBy("item_id").agg(F.count(F.lit(1)).alias("all"))
-    middle = ranked.groupBy("item_id").agg(F.sort_array(F.collect_list("n")).alias("n")).join(half, "item_id")
-    # seeds that the corpus lacks are the rarest
-    middle = middle.select("item_id", F.element_at("n", F.greatest(F.lit(1), F.ceil(F.col("all") / 2) - F.col("all") + F.size("n")).cast("int")).alias("most"))
-    rare = stored(ranked.join(middle, "item_id").filter("n <= most").select("item_id", "words", "seed", "item_at"), "contamination-seeds")
-    met = hits.join(rare, "seed").groupBy("id", "h", "item_id", "words").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"), F.count_distinct("seed").alias("shared"))
-    met = met.filter((F.col("shared") > 1) | (F.length("words") <= 8 * 2 * SEED_WORDS))
+    met = hits.join(sized_broadcast(seeds), "seed").groupBy("id", "h", "item_id", "words").agg(F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
     met = stored(met.groupBy("id", "h").agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("items")), "contamination-candidates")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = Words(part.column("text"), lower=True)
             own = words.hashes()
+            ids, items = part.column("doc_id").to_pylist(), part.column("items").to_pylist()
             pairs = []
-            for k, (doc_id, found) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("items").to_pylist())):
-                for item in found:
+            for k, found in enumerate(items):
+                for n, item in enumerate(found):
                     item_words = np.frombuffer(item["words"], np.uint64)
                     room = len(item_words) // 4 + 2
                     shifts = np.sort(item["shifts"])
-                    for near in np.split(shifts, np.flatnonzero(np.diff(shifts) > room) + 1):
+                    # a frequent seed can make one run of a whole text, which is aligned in parts
+                    apart = np.cumsum(np.diff(shifts, prepend=shifts[0]) > room)
+                    since = shifts - shifts[np.searchsorted(apart, apart)]
+                    for near in np.split(shifts, np.flatnonzero(np.diff(apart) | np.diff(since // (2 * len(item_words)))) + 1):
                         a = max(0, int(near[0]) - room)
                         b = min(int(words.count[k]), int(near[-1]) + len(item_words) + room)
-                        pairs.append((doc_id, item["item_id"], a, b, item_words, own[words.first[k] + a : words.first[k] + b]))
-            pairs.sort(key=lambda x: len(x[4]))
-            for start in range(0, len(pairs), ALIGNED_AT_ONCE):
-                group = pairs[start : start + ALIGNED_AT_ONCE]
-                value, end = align([x[4] for x in group], [x[5] for x in group])
-                rows = [(x[0], x[1], v, max(x[2], x[2] + e - len(x[4])), x[2] + e - 1) for x, v, e in zip(group, value.tolist(), end.tolist()) if v >= least]
-                columns = list(zip(*rows)) or [()] * 5
-                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "item_id", "score", "first_word", "last_word"])
+                        pairs.append((k, n, a, b, item_words))
+            places = defaultdict(list)
+            while pairs:
+                pairs.sort(key=lambda x: len(x[4]))
+                beside = []
+                for at in range(0, len(pairs), ALIGNED_AT_ONCE):
+                    group = pairs[at : at + ALIGNED_AT_ONCE]
+                    aligned = align([x[4] for x in group], [own[words.first[x[0]] + x[2] : words.first[x[0]] + x[3]] for x in group])
+                    for (k, n, a, b, item_words), value, start, end in zip(group, *(x.tolist() for x in aligned)):
+                        if value >= least and end > start:
+                            places[k, n].append((-value, a + start, a + end, max(a, a + end - len(item_words))))
+                            # another copy may stand right before or after this one
+                            beside += [(k, n, c, d, item_words) for c, d in ((a, a + start), (a + end, b)) if d - c >= max(1, least * len(item_words))]
+                pairs = beside
+            rows = []
+            for (k, n), found in places.items():
+                taken = np.zeros(words.count[k], dtype=bool)
+                for value, start, end, first in sorted(found):
+                    if not taken[start:end].any():  # else a part of a better copy
+                        taken[start:end] = True
+                        rows.append((ids[k], items[k][n]["item_id"], -value, first, end - 1))
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "item_id", "score", "first_word", "last_word"])
 
     texts = present(keyed, met).join(met, ["id", "h"]).select("doc_id", "text", "items")
     return texts.mapInArrow(score, "doc_id long, item_id long, score double, first_word long, last_word long").distinct()

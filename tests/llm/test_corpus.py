@@ -92,6 +92,18 @@ def test_contaminated(spark, documents, prose):
     assert {r.doc_id for r in without_contaminated(docs, items).collect()} == {12, 13, None}
 
 
+def test_copies_elsewhere_hide_no_edited_copy(spark, documents, prose):
+    def changed(text, *places):
+        return " ".join("new" if k in places else w for k, w in enumerate(text.split()))
+
+    a, b, c = (prose(k, 40) for k in (1, 2, 7))
+    items = spark.createDataFrame([(1, a), (2, b), (3, c)], "item_id long, text string")
+    one_seed = changed(c, 2, 5, 8, *range(12, 40, 3))
+    docs = documents([(10, prose(3) + " " + a), (11, prose(4) + " " + changed(a, *range(4, 40, 5))), (12, b + " " + changed(b, *range(4, 40, 5)) + " " + prose(5)), (13, one_seed), (14, prose(6))])
+    found = {(r.doc_id, r.item_id, r.last_word) for r in contaminated(docs, items).collect()}
+    assert found == {(10, 1, 159), (11, 1, 158), (12, 2, 39), (12, 2, 78), (13, 3, 38)}
+
+
 def test_mixture(documents):
     docs = documents([(k, "w " * (k % 7), None, source) for source, n in (("a", 300), ("b", 900), ("c", 40), (None, 200)) for k in range(n)])
     found = mix_sources(docs)
