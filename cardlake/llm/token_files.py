@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -34,7 +35,8 @@ class Encoder:
     A byte-level tokenizer splits texts before a blank that follows a visible
     character, and before a sign other than an apostrophe that follows a letter a-z,
     whatever surrounds them. Each distinct piece between such places is
-    encoded once and then taken from a bounded cache. Other tokenizers get whole texts.
+    encoded once and then taken from a bounded cache. Texts that contain an added token,
+    which may stretch over such places, and texts for other tokenizers are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -47,6 +49,7 @@ class Encoder:
         split = model.get("pre_tokenizer") or {}
         self.in_pieces = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
         self.in_pieces &= not model.get("normalizer") and not any(x["lstrip"] or x["rstrip"] or " " in x["content"] for x in model.get("added_tokens", []))
+        self.added = [x["content"] for x in model.get("added_tokens", [])]
         if self.in_pieces:
             size = max(self.tokenizer.get_vocab().values()) + 1
             self.token_bytes = np.zeros(size, dtype=np.int64)
@@ -81,6 +84,20 @@ class Encoder:
         """All ids of the texts in a row, and how many each text has."""
         if not self.in_pieces:
             return self._ids([x or "" for x in column.to_pylist()])
+        whole = np.zeros(len(column), dtype=bool)
+        for token in self.added:
+            whole |= pc.match_substring(column, token).fill_null(False).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode_pieces(column)
+        length = np.zeros(len(column), dtype=np.int64)
+        ids, length[whole] = self._ids(column.filter(pa.array(whole)).to_pylist())
+        others, length[~whole] = self._encode_pieces(column.filter(pa.array(~whole)))
+        out = np.zeros(int(length.sum()), dtype=np.uint32)
+        own = np.repeat(whole, length)
+        out[own], out[~own] = ids, others
+        return out, length
+
+    def _encode_pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = buffers(column)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(column), np.int64)

@@ -84,6 +84,17 @@ def test_token_files(documents, tokenizer):
     assert tokenized(documents([]), tokenizer).count() == 0
 
 
+def test_added_tokens_in_texts(documents, tokenizer):
+    encoder = Encoder(tokenizer)
+    texts = ["a plain text, first", "one<|endoftext|>two, three", None, "<|endoftext|>", "last <|endoftext <|endoftext|>"]
+    plain = [encoder.tokenizer.encode(x or "", add_special_tokens=False).ids for x in texts]
+    ids, length = encoder.encode(pa.array(texts))
+    assert encoder.tokenizer.token_to_id("<|endoftext|>") in plain[1]
+    assert ids.tolist() == sum(plain, []) and length.tolist() == [len(x) for x in plain]
+    found = tokenized(documents(list(enumerate(texts))), tokenizer).orderBy("doc_id").collect()
+    assert [r.n_tokens for r in found] == [len(x) + 1 for x in plain]
+
+
 def test_contaminated(spark, documents, prose):
     items = spark.createDataFrame([(1, prose(1, 40)), (2, prose(2, 40)), (3, None)], "item_id long, text string")
     changed = " ".join("new" if k % 9 == 4 else w for k, w in enumerate(prose(2, 40).split()))
