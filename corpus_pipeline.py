@@ -24,8 +24,8 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return one_per_component(docs)
+    """Keep one document of each group of near copies, which share four fifths of their five-word shingles."""
+    return one_per_component(docs, percent=80, n=5)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+from corpus_pipeline import without_near_copies
 from cardlake.llm.components import components
 from cardlake.llm.jaccard_join import jaccard_components, one_per_component
 from cardlake.llm.passages import shared_passages
@@ -47,6 +48,12 @@ def test_one_per_component(documents, prose):
     assert {3, 11, 12, 13, 14, 16, 17} <= set(kept) and not {9, 8, 15} & set(kept)
 
 
+def test_pipeline_drops_copies_with_two_changed_words(spark, documents, prose):
+    text = prose(1, 100)
+    docs = documents([(1, text), (2, edited(text, 30, 70)), (3, prose(2, 100))])
+    assert {r.doc_id for r in without_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(40, 41), (41, 41), (None, 3)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(k, 0) for k in range(21)} | {(40, 40), (41, 40)}
