@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.llm import decontamination, html_text, jaccard_join, language_id, mixture, passages, quality_rules, repeated_bytes, token_files
+from cardlake.llm import decontamination, html_text, jaccard_join, language_id, mixture, passages, quality_rules, repeated_bytes, term_search, token_files
 from cardlake.tables import read
 
 
@@ -52,3 +52,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict for every document, with a line model learnt from labelled documents."""
     docs = read(spark, root, "documents")
     return quality_rules.quality_rules(docs, quality_rules.train_line_model(docs, read(spark, root, "labels")))
+
+
+def documents_for_test_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    return term_search.ranked_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))

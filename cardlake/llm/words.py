@@ -94,14 +94,15 @@ class Words:
 
     start, end: byte positions in `data`; text: index of each word's text;
     first: index of each text's first word, and the number of words at its end.
+    member: for each of the 256 bytes whether it belongs to words, where they are not runs between white space.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, member: np.ndarray | None = None):
         self.data, self.offsets = buffers(column)
         self.lower = lower
         data = self.data
         inside = np.zeros(len(data) + 2, dtype=bool)
-        inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+        inside[1:-1] = (data != 32) & ((data < 9) | (data > 13)) if member is None else member[data]
         edge = np.zeros(len(data) + 1, dtype=bool)
         edge[self.offsets] = True
         self.start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
