@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import aggregates, history, quality, scope, windows
-from cardlake.plans import disputes, finance, partners, reconciliation, relations, returns
+from cardlake.plans import disputes, finance, managers, merchants, partners, reconciliation, relations, returns
 from cardlake.session import new_work_dir
 from cardlake.sources import loaders, network_files, rejects, replication, report_loads, settlement
 from cardlake.tables import read
@@ -390,6 +390,13 @@ def interchange_recon_details(spark: SparkSession, root: str) -> DataFrame:
                                                     relations.refund_to_sale(postings))
 
 
+def unmatched_clearing_records(spark: SparkSession, root: str) -> DataFrame:
+    """Clearing records that no settled posting explains: money that moved but is missing from the books."""
+    postings = read(spark, root, "txn_postings")
+    return reconciliation.unmatched_clearing_records(postings, clearing_records(spark, root),
+                                                     relations.refund_to_sale(postings))
+
+
 def interchange_recon_summary(spark: SparkSession, root: str) -> DataFrame:
     """The reconciliation summed by 23 keys with deltas and variances."""
     return reconciliation.interchange_recon_summary(_recon_matches(spark, root))
@@ -451,3 +458,38 @@ def staging_views(spark: SparkSession, root: str) -> DataFrame:
     """The postings through their staging view."""
     loaders.register_staging_views(spark, root)
     return spark.table("stg_postings")
+
+
+# Merchants by month -------------------------------------------------------
+
+def chargeback_monitoring(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly chargebacks per merchant and scheme against a limit of 3 and 1 % of the sales."""
+    return merchants.chargeback_monitoring(read(spark, root, "txn_postings"))
+
+
+def merchant_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants of each starting month that still trade, and their turnover, month by month."""
+    return merchants.merchant_cohort_retention(read(spark, root, "txn_postings"))
+
+
+def closed_month_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly turnover per merchant that changed after the books closed on the 5th day of the next month."""
+    return merchants.closed_month_restatements(read(spark, root, "txn_postings"))
+
+
+def merchant_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Write every merchant's statement of December 2024 to a file of its own and return all lines."""
+    folder = new_work_dir(spark, "merchant_statements")
+    statements = merchants.merchant_statements(read(spark, root, "txn_postings"))
+    merchants.write_statements(statements, folder)
+    return spark.read.csv(folder, header=True, schema=statements.schema).select(*statements.columns)
+
+
+def sales_returned_twice(spark: SparkSession, root: str) -> DataFrame:
+    """Sales refunded and charged back beyond their amount, for the merchant to contest."""
+    return merchants.sales_returned_twice(read(spark, root, "txn_postings"))
+
+
+def monthly_account_managers(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant and partner account manager of each business per month, to the end of 2024."""
+    return managers.monthly_account_managers(read(spark, root, "manager_snapshots"), read(spark, root, "business_list"))

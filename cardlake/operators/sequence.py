@@ -66,3 +66,17 @@ def running_last(df: DataFrame, part: Sequence[str], order: str, values: dict,
     x = x.withColumns({n: F.coalesce(F.col(f"_rl_in_{n}"), F.col(f"_rl_pre_{n}")) for n in values})
     drop = [b] + [f"_rl_{k}_{n}" for n in values for k in ("v", "in", "pre")]
     return x.drop(*drop)
+
+
+def months_in_a_row(df: DataFrame, part: Sequence[str], month: str, flag: str, out: str) -> DataFrame:
+    """Add ``out``: how many calendar months in a row, up to this row's, have ``flag`` true.
+
+    ``df`` has at most one row per ``part`` and ``month`` (a date, first of month). The count
+    is 0 where the flag is false or NULL; a month without a row ends a run.
+    """
+    number = F.year(month) * 12 + F.month(month)
+    # Flagged months less their rank among the flagged are equal exactly within a run.
+    rank = F.row_number().over(Window.partitionBy(*part, flag).orderBy(month))
+    runs = df.withColumn("_run", F.when(F.col(flag), number - rank))
+    in_run = Window.partitionBy(*part, flag, "_run").orderBy(month)
+    return runs.withColumn(out, F.when(F.col(flag), F.row_number().over(in_run)).otherwise(0).cast("int")).drop("_run")

@@ -18,6 +18,7 @@ from cardlake.functions import codes
 from cardlake.functions.dates import as_date
 from cardlake.functions.money import safe_divide
 from cardlake.operators.scope import card_presence, is_settled
+from cardlake.sources.network_files import CLEARING_RECORDS_SQL
 from cardlake.tables import distinct_postings
 
 RECON_POSTING_COLUMNS = (
@@ -89,6 +90,35 @@ def interchange_recon_details(postings: DataFrame, records: DataFrame, refunds:
         "fee_incl_edp", "amount_gap", "fee_gap", "reason")
 
 
+def unmatched_clearing_records(postings: DataFrame, records: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Clearing records that no settled posting explains, with the reason.
+
+    The other side of ``interchange_recon_details``: every record is in one of the
+    two. What the postings of an ARN can explain is summed up in one row per ARN, so the
+    records meet rows, not postings. A refund record filed under its sale's ARN is
+    explained by any refund of that sale. The reason looks at the record's own ARN:
+    NO_ARN, UNKNOWN_ARN (never posted), NOT_SETTLED, else OTHER (posted as another type or scheme).
+    """
+    in_scope = (F.lower("scheme") == "mastercard") & is_settled()
+    arns = postings.filter(F.col("arn").isNotNull()).groupBy("arn").agg(
+        F.bool_or(is_settled()).alias("settled"),
+        F.bool_or(in_scope & (F.col("transactiontype") == "Sale")).alias("sale"),
+        F.bool_or(in_scope & (F.col("transactiontype") == "Refund")).alias("refund"))
+    filed_under_sale = refunds.filter(F.col("sale_arn").isNotNull()).join(
+        arns.select(F.col("arn").alias("refund_arn"), "refund"), "refund_arn").groupBy(F.col("sale_arn").alias("arn")).agg(
+        F.bool_or("refund").alias("refund_of_sale"))
+    met = records.join(arns, "arn", "left").join(filed_under_sale, "arn", "left")
+    code = F.col("fee_processing_code")
+    explained = F.when(code == codes.FEE_CODE_SALE, F.col("sale")) \
+                 .when(code == codes.FEE_CODE_REFUND, F.coalesce("refund_of_sale", "refund"))
+    reason = F.when(F.coalesce(F.trim("arn"), F.lit("")) == "", "NO_ARN").when(F.col("settled").isNull(), "UNKNOWN_ARN") \
+              .when(~F.col("settled"), "NOT_SETTLED").otherwise("OTHER")
+    return met.filter(~F.coalesce(explained, F.lit(False))).select(
+        "filename", "line_number", "arn", "fee_processing_code",
+        (F.col("amount").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("clearing_amount"),
+        "transaction_currency_code", "settlement_date", reason.alias("reason"))
+
+
 SUMMARY_KEYS = (
     "posting_date", "year", "month", "businessid", "businessname", "mid", "mcc", "scheme", "product",
     "cardproduct", "regionality", "cardissuecountrycode", "merchantcountrycode", "card_presence",
@@ -157,7 +187,6 @@ def interchange_recon_periods(summary: DataFrame, as_of=dt.date(2024, 12, 31)) -
 # Reference SQL (DuckDB) for the reconciliation details, used to test them.
 def _interchange_recon_details_sql() -> str:
     from cardlake.plans.relations import REFUND_TO_SALE_SQL
-    from cardlake.sources.network_files import CLEARING_RECORDS_SQL
     numeric = " ".join(f"WHEN '{a}' THEN '{n}'" for a, n in codes.CURRENCY_NUMERIC.items())
     return f"""
 WITH rec AS ({CLEARING_RECORDS_SQL}),
@@ -191,3 +220,15 @@ FROM m
 
 
 INTERCHANGE_RECON_DETAILS_SQL = _interchange_recon_details_sql()
+
+UNMATCHED_CLEARING_RECORDS_SQL = f"""
+WITH records AS ({CLEARING_RECORDS_SQL}), details AS ({INTERCHANGE_RECON_DETAILS_SQL})
+SELECT filename, line_number, arn, fee_processing_code, CAST(amount * 0.01 AS DECIMAL(20,2)) AS clearing_amount,
+  transaction_currency_code, settlement_date,
+  CASE WHEN coalesce(trim(arn), '') = '' THEN 'NO_ARN'
+       WHEN NOT EXISTS (SELECT 1 FROM txn_postings p WHERE p.arn = r.arn) THEN 'UNKNOWN_ARN'
+       WHEN NOT EXISTS (SELECT 1 FROM txn_postings p WHERE p.arn = r.arn
+                        AND lower(p.transactionstatus) IN ('paid', 'reserved', 'commissioned')) THEN 'NOT_SETTLED'
+       ELSE 'OTHER' END AS reason
+FROM records r WHERE NOT EXISTS (SELECT 1 FROM details d WHERE d.filename = r.filename AND d.line_number = r.line_number)
+"""

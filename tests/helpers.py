@@ -14,6 +14,7 @@ TABLES = (
     "txn_postings", "ledger_events", "account_groups", "merchants", "stores",
     "terminals", "fx_rates", "manager_snapshots", "manual_adjustments",
     "auth_details", "dispute_reasons", "network_file_lines",
+    "transaction_charges", "business_list", "card_codes", "return_form_lines",
 )
 
 
