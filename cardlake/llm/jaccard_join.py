@@ -12,7 +12,8 @@ their Jaccard similarity reaches a threshold; linked documents form components.
 4. Each node is first compared with its nearest earlier neighbour per n-gram.
    That joins most of a group of near copies with one pair per member. Then only
    pairs between different components are left, and all of those are compared.
-5. Each pair is verified once, on the whole sets.
+5. A longer filter, with a parity bit or more per n-gram of the set, drops nearly all
+   pairs that fall short. The others are verified once, on the whole sets.
 
 An n-gram with very many nodes is dealt out in blocks, and every two blocks meet.
 """
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.components import components
-from cardlake.llm.tables import hashed_counts, present, stored
+from cardlake.llm.tables import hashed_counts, present, stored, temporary_tables
 from cardlake.llm.words import Words, mixed, slices
 
 FREQUENCY_BITS = 20
@@ -70,8 +71,22 @@ def _nodes(grams: np.ndarray, first: np.ndarray) -> pa.Array:
     return _binary(pair.astype(">u8").reshape(-1), np.arange(len(first)) * 2)
 
 
+def _sketches(grams: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Parity bits of each set, at least as many as it has n-grams and a power of two.
+
+    The number of bits in which two sets differ never exceeds the number of n-grams that only one
+    has. A longer sketch folds to the length of a shorter one.
+    """
+    size = np.diff(first)
+    bins = 1 << np.maximum(np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64), 6)
+    start = np.concatenate([[0], np.cumsum(bins)])
+    at = np.repeat(start[:-1], size) + ((grams >> np.uint64(3)).astype(np.int64) & np.repeat(bins - 1, size))
+    odd = np.bincount(at, minlength=start[-1]).astype(np.uint8) & 1
+    return _binary(np.packbits(odd, bitorder="little"), start // 8)
+
+
 def ngram_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: n_shingles, node (name of its set), bits (parities of the set) and prefix (its rarest n-grams)."""
+    """Per document: n_shingles, node (name of its set), bits and sketch (parities of the set) and prefix (its rarest n-grams)."""
 
     def grams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(iter([batch])):
@@ -90,10 +105,10 @@ def ngram_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             length = np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
             place = np.arange(len(grams)) - np.repeat(first[:-1], size)
             yield pa.record_batch(
-                [part.column("doc_id"), pa.array(size), _nodes(grams, first), _binary(bits.reshape(-1), np.arange(len(first)) * PARITY_WORDS), _binary(grams[place < np.repeat(length, size)], np.concatenate([[0], np.cumsum(length)]))],
-                ["doc_id", "n_shingles", "node", "bits", "prefix"])
+                [part.column("doc_id"), pa.array(size), _nodes(grams, first), _binary(bits.reshape(-1), np.arange(len(first)) * PARITY_WORDS), _sketches(grams, first), _binary(grams[place < np.repeat(length, size)], np.concatenate([[0], np.cumsum(length)]))],
+                ["doc_id", "n_shingles", "node", "bits", "sketch", "prefix"])
 
-    return docs.select("doc_id", "text").mapInArrow(signatures, "doc_id long, n_shingles long, node binary, bits binary, prefix binary")
+    return docs.select("doc_id", "text").mapInArrow(signatures, "doc_id long, n_shingles long, node binary, bits binary, sketch binary, prefix binary")
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +121,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(tokens), 100_000):
             cut = slice(start, start + 100_000)
             own = pa.array(row[cut])
-            yield pa.record_batch([pa.array(tokens[cut]), batch.column("node").take(own), batch.column("n_shingles").take(own), pa.array(place[cut])], ["token", "node", "n", "place"])
+            yield pa.record_batch([pa.array(tokens[cut]), batch.column("id").take(own), batch.column("n_shingles").take(own), pa.array(place[cut])], ["token", "id", "n", "place"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
@@ -142,18 +157,19 @@ def _candidates(percent: int, nearest: bool):
             token, low, high, block, n, place = (batch.column(k).to_numpy() for k in ("token", "low", "high", "block", "n", "place"))
             bits = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint64).reshape(-1, PARITY_WORDS)
             group = np.cumsum(np.concatenate([[0], (token[1:] != token[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])]))
-            component = None if nearest else pa.chunked_array([batch.column("component")]).dictionary_encode().combine_chunks().indices.to_numpy()
+            component = None if nearest else batch.column("component").to_numpy()
             best = np.full(len(batch), 1 << 30)
             partner = np.full(len(batch), -1)
             pairs = []
             later = np.arange(1, len(batch))
             step = 1
             while (later := later[later >= step])[:1].size and (later := later[group[later] == group[later - step]]).size:
+                # sizes ascend, so whoever is too large for this one is too large for all before it
+                later = later[100 * n[later - step] >= percent * n[later]]
                 i, j = later, later - step
                 ok = (low[i] == high[i]) | (block[i] != block[j])
                 if component is not None:
                     ok &= component[i] != component[j]
-                ok &= 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
                 i, j = i[ok], j[ok]
                 # |x & y| must reach this for |x & y| / |x | y| >= percent / 100
                 least = -((-percent * (n[i] + n[j])) // (100 + percent))
@@ -173,16 +189,41 @@ def _candidates(percent: int, nearest: bool):
                 i = np.flatnonzero(partner >= 0)
                 pairs = [np.stack([i, partner[i]])]
             for i, j in pairs:
-                yield pa.record_batch([batch.column("node").take(pa.array(i)), batch.column("node").take(pa.array(j))], ["a", "b"])
+                yield pa.record_batch([batch.column("id").take(pa.array(i)), batch.column("id").take(pa.array(j))], ["a", "b"])
 
     return find
 
 
+def _joined(pairs: DataFrame, ends: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Pairs with columns of both ends; `columns` gives for each its names at a and at b, as two letters."""
+    for k, end in enumerate("ab"):
+        pairs = pairs.join(ends.select(F.col("id").alias(end), *[F.col(c).alias(names[k]) for c, names in columns.items()]), end)
+    return pairs.select("a", "b", *[name for names in columns.values() for name in names])
+
+
+def _near_enough(percent: int):
+    """Pairs whose sketches differ no more than those of sets that reach the threshold."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y, m, n in zip(batch.column("x"), batch.column("y"), batch.column("m").to_pylist(), batch.column("n").to_pylist()):
+                x, y = sorted((np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)), key=len)
+                apart = np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0) ^ x).sum(dtype=np.int64)
+                least = -((-percent * (m + n)) // (100 + percent))
+                keep.append(apart <= m + n - 2 * least)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return check
+
+
 def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs of nodes whose whole sets reach the threshold."""
-    ends = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
-    wanted = nodes.join(ends, "node", "left_semi").select(F.xxhash64("first_doc").alias("h"))
-    texts = present(docs.select(F.xxhash64("doc_id").alias("h"), "text"), wanted)
+    sketched = _joined(pairs, nodes.select("id", "n_shingles", "sketch"), {"sketch": "xy", "n_shingles": "mn"})
+    pairs = stored(sketched.mapInArrow(_near_enough(percent), "a long, b long"), "jaccard-pairs")
+    ends = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
+    wanted = stored(nodes.select("id", "node", "first_doc").join(ends, "id", "left_semi"), "jaccard-wanted")
+    texts = present(docs.select(F.xxhash64("doc_id").alias("h"), "text"), wanted.select(F.xxhash64("first_doc").alias("h")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -198,11 +239,10 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, perce
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    whole = texts.mapInArrow(sets, "node binary, grams binary")
-    whole = stored(whole.join(ends, "node", "left_semi"), "jaccard-sets")
-    met = pairs.join(whole.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-    met = met.join(whole.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
-    return stored(met.select("a", "b", "x", "y").mapInArrow(compare, "a binary, b binary").distinct(), "jaccard-links")
+    # one set per node, however many texts have it
+    whole = texts.mapInArrow(sets, "node binary, grams binary").groupBy("node").agg(F.any_value("grams").alias("grams"))
+    whole = stored(whole.join(wanted.select("id", "node"), "node").select("id", "grams"), "jaccard-sets")
+    return stored(_joined(pairs, whole, {"grams": "xy"}).mapInArrow(compare, "a long, b long"), "jaccard-links")
 
 
 def jaccard_components(docs: DataFrame, percent: int = 90, n: int = 3) -> DataFrame:
@@ -218,34 +258,36 @@ def jaccard_components(docs: DataFrame, percent: int = 90, n: int = 3) -> DataFr
     documents of their own; a null doc_id never names a component that has
     another. An empty table gives no rows.
     """
-    info = stored(ngram_sets(docs, n, percent), "jaccard-nodes")
-    nodes = info.filter("n_shingles > 0").groupBy("node", "n_shingles", "bits", "prefix").agg(F.min("doc_id").alias("first_doc"))
-    nodes = stored(nodes, "jaccard-nodes")
-    prefixes = nodes.select("node", "n_shingles", "prefix").mapInArrow(_prefixes, "token long, node binary, n long, place long")
+    with temporary_tables(docs.sparkSession) as keep:
+        return keep(_components(docs, percent, n), "jaccard-components")
+
+
+def _components(docs: DataFrame, percent: int, n: int) -> DataFrame:
+    info = stored(ngram_sets(docs, n, percent), "jaccard-documents")
+    nodes = info.filter("n_shingles > 0").groupBy("node", "n_shingles", "bits", "sketch", "prefix").agg(F.min("doc_id").alias("first_doc"))
+    nodes = stored(nodes.withColumn("id", F.monotonically_increasing_id()), "jaccard-nodes")
+    prefixes = nodes.select("id", "n_shingles", "prefix").mapInArrow(_prefixes, "token long, id long, n long, place long")
     shared = prefixes.groupBy("token").agg(F.count(F.lit(1)).alias("m")).filter("m > 1")
-    met = prefixes.join(shared, "token").join(nodes.select("node", "bits"), "node")
-    met = met.withColumn("blocks", F.ceil(F.col("m") / BLOCK_ROWS)).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    met = prefixes.join(shared, "token").join(nodes.select("id", "bits"), "id")
+    met = met.withColumn("blocks", F.ceil(F.col("m") / BLOCK_ROWS)).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    met = stored(met.select("token", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "n", "place", "bits"), "jaccard-prefixes")
-
-    def sorted_groups(rows: DataFrame) -> DataFrame:
-        return rows.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", "n", "node")
+    met = stored(met.select("token", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "n", "place", "bits"), "jaccard-prefixes")
 
     def distinct_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
-        pairs = sorted_groups(rows).mapInArrow(_candidates(percent, nearest), "a binary, b binary")
+        groups = rows.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", "n", "id")
+        pairs = groups.mapInArrow(_candidates(percent, nearest), "a long, b long")
         return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
     near = stored(distinct_pairs(met, True), "jaccard-pairs")
     links = _verified(docs, nodes, near, n, percent)
-    found = components(links)
-    met = met.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    found = components(links).withColumnRenamed("node", "id")
+    met = met.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     rest = stored(distinct_pairs(met, False).join(near, ["a", "b"], "left_anti"), "jaccard-pairs")
-    found = components(links.unionAll(_verified(docs, nodes, rest, n, percent)))
-    named = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    found = components(links.unionAll(_verified(docs, nodes, rest, n, percent))).withColumnRenamed("node", "id")
+    named = nodes.select("id", "node", "first_doc").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = named.join(least, "component").select("node", "component_id")
-    return info.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-
+    return info.select("doc_id", "n_shingles", "node").join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_per_component(docs: DataFrame, percent: int = 90, n: int = 3) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from cardlake.session import new_work_dir
 PRESENCE_BITS = 20
 BATCH_BYTES = 4 << 20
 _PART = 1 << 16
+_temporary: list[list[str]] = []
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -32,12 +34,34 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
     Later steps then neither repeat the work nor depend on executors that may be lost.
     """
+    return _written(df, purpose, _temporary[-1:])
+
+
+def _written(df: DataFrame, purpose: str, blocks: list[list[str]]) -> DataFrame:
     bound_batches(df.sparkSession)
     path = new_work_dir(df.sparkSession, purpose)
+    for block in blocks:
+        block.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete the tables that `stored` writes inside when the block ends.
+
+    The block gets a function like `stored` for the table that it passes on.
+    """
+    outer = _temporary[-1:]
+    _temporary.append([])
+    try:
+        yield lambda df, purpose: _written(df, purpose, outer)
+    finally:
+        for name in _temporary.pop():
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def hashed_counts(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], log2_size: int) -> np.ndarray:
     """How many 64-bit hashes fall in each of 2**log2_size equal ranges.
 

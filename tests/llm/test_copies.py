@@ -3,6 +3,9 @@
 import hashlib
 import re
 
+import pytest
+
+import cardlake.llm.components as components_module
 from corpus_pipeline import without_near_copies
 from cardlake.llm.components import components
 from cardlake.llm.jaccard_join import jaccard_components, one_per_component
@@ -54,7 +57,26 @@ def test_pipeline_drops_copies_with_two_changed_words(spark, documents, prose):
     assert {r.doc_id for r in without_near_copies(spark, docs, "").collect()} == {1, 3}
 
 
-def test_components_of_a_path(spark):
+def test_many_copies_of_two_near_copies(documents, prose):
+    long = [prose(k, 900) for k in range(3)]
+    texts = [prose(1), edited(prose(1), 9)] * 60 + [edited(x, *range(k, 900, step)) for x in long for k, step in ((0, 900), (3, 90), (5, 60), (7, 25))]
+    assert dict(plain_groups(texts)) == {r.doc_id: r.component_id for r in jaccard_components(documents(list(enumerate(texts)))).collect()}
+
+
+def plain_groups(texts):
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if group[i] != group[j] and 100 * len(x & y) >= 90 * len(x | y):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return enumerate(group)
+
+
+@pytest.mark.parametrize("links_per_task", [500_000, 5])
+def test_components_of_a_path(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components_module, "LINKS_PER_TASK", links_per_task)
     links = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(40, 41), (41, 41), (None, 3)], "a long, b long")
     assert {tuple(r) for r in components(links).collect()} == {(k, 0) for k in range(21)} | {(40, 40), (41, 40)}
 
