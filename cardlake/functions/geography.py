@@ -11,17 +11,14 @@ EU = ("AT", "BE", "BG", "HR", "CY", "CZ", "DK", "EE", "FI", "FR", "DE", "GR", "H
 # European Economic Area: the EU plus Iceland, Liechtenstein and Norway.
 EEA = EU + ("IS", "LI", "NO")
 
-# Single Euro Payments Area: the EEA plus these countries and territories.
-SEPA = EEA + ("GB", "CH", "MC", "SM", "VA", "AD", "AL", "MD", "ME", "MK", "RS", "GG", "JE", "IM", "GI")
+# The United Kingdom with Gibraltar and the Crown dependencies: one home market in the Visa return.
+UK_AND_DEPENDENCIES = ("GB", "GI", "JE", "GG", "IM")
 
-# European micro-states.
-MICRO_STATES = ("AD", "LI", "MC", "SM", "VA")
+# European micro-states with Visa rules of their own.
+MICRO_STATES = ("AD", "MC", "SM", "VA")
 
-# Countries where the acquirer accepts Mastercard (all of SEPA).
-MASTERCARD_COUNTRIES = SEPA
-
-# Other European countries outside the EEA.
-EUROPE_OTHER = tuple(c for c in SEPA if c not in EEA) + ("TR", "UA", "BY", "BA", "XK", "FO", "GL")
+# European countries of the Visa return outside the EEA and the home market.
+EUROPE_OTHER = MICRO_STATES + ("CH", "TR", "IL")
 
 # Merchant categories counted as everyday spend in the Visa return.
-EVERYDAY_SPEND_MCCS = ("4111", "4121", "4131", "5411", "5499", "5541", "5812", "5814", "5912")
+EVERYDAY_SPEND_MCCS = ("4111", "4112", "4131", "4900", "5411", "5541", "5542", "8398", "9311")

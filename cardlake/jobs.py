@@ -411,26 +411,24 @@ def interchange_recon_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def mastercard_quarterly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Mastercard volumes of Q4 2024 by 26 keys."""
-    return returns.mastercard_quarterly_summary(read(spark, root, "txn_postings"), read(spark, root, "fx_rates"),
-                                                read(spark, root, "merchants"))
+    return returns.mastercard_quarterly_summary(*[read(spark, root, t) for t in ("txn_postings", "fx_rates", "card_codes", "business_list")])
 
 
 def mastercard_quarterly_form(spark: SparkSession, root: str) -> DataFrame:
-    """The Mastercard quarterly return as a 7-column grid."""
-    return returns.mastercard_quarterly_form(mastercard_quarterly_summary(spark, root),
-                                             read(spark, root, "stores"), read(spark, root, "merchants"),
-                                             read(spark, root, "terminals"))
+    """The Mastercard return of Q4 2024, filled into the form's template."""
+    return returns.mastercard_quarterly_form(
+        read(spark, root, "return_form_lines"), mastercard_quarterly_summary(spark, root),
+        *[read(spark, root, t) for t in ("txn_postings", "stores", "merchants", "terminals")])
 
 
 def visa_quarterly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Visa volumes of Q4 2024 by 22 keys."""
-    return returns.visa_quarterly_summary(read(spark, root, "txn_postings"), read(spark, root, "fx_rates"))
+    return returns.visa_quarterly_summary(*[read(spark, root, t) for t in ("txn_postings", "fx_rates", "business_list")])
 
 
 def visa_acceptance_counts(spark: SparkSession, root: str) -> DataFrame:
     """Merchants, outlets, terminals and payment facilitators per legal entity."""
-    return returns.visa_acceptance_counts(read(spark, root, "stores"), read(spark, root, "merchants"),
-                                          read(spark, root, "terminals"))
+    return returns.visa_acceptance_counts(*[read(spark, root, t) for t in ("stores", "merchants", "terminals")])
 
 
 # Partner feeds and dispute packs -----------------------------------------------------

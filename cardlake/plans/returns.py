@@ -1,387 +1,215 @@
-"""Quarterly network returns: Mastercard and Visa volume summaries, the
-Mastercard form grid and Visa acceptance counts.
+"""Quarterly network returns: volume summaries, the Mastercard form and Visa acceptance counts.
 
-The quarter is a half-open date range pushed into the posting scan. Rates
-are reduced to one per day and currency pair before the join (restated
-rates would otherwise multiply postings); the reduced series is bounded by
-the calendar and broadcast behind the size check.
+Which countries and card products belong where comes from the table of card
+codes, and the form's lines from a template table, so users report by their own
+lists. The quarter is a half-open range pushed into the posting scan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions import codes, geography
-from cardlake.functions.dates import previous_quarter, ts_lit
-from cardlake.functions.text import in_values
-from cardlake.operators.joins import either_key_join, sized_broadcast
-from cardlake.operators.scope import card_presence, is_settled
-from cardlake.plans.finance import consumer_commercial, credit_debit
+from cardlake.functions.dates import in_period, previous_quarter
+from cardlake.operators.joins import sized_broadcast
+from cardlake.operators.scope import card_presence, is_settled, is_type
 from cardlake.tables import distinct_postings
 
-# Mastercard product ids of Maestro cards.
-MAESTRO_PRODUCTS = ("MSI", "MSS", "MPP", "MSB")
-
-# Acquirer ICA reported per legal entity.
-DEFAULT_ICAS = {1: "012345", 2: "023456", 3: "034567"}
-
-
-RETURN_COLUMNS = (
-    "datalakeid", "postingtime", "businessid", "scheme", "transactiontype", "transactionclass", "product",
-    "cardproduct", "mcc", "merchantcountrycode", "cardissuecountrycode", "transactioncurrency", "regionality",
-    "threedsecureprotocol", "pricingplan", "settlementtype", "relationship", "transactionamount",
-    "transactionamountgbp",
+# Mastercard product ids of Maestro and Cirrus cards.
+MAESTRO_PRODUCTS = ("CIR", "MOC", "MSB", "MSG", "MSI", "MSJ", "MSM", "MSO", "MSW", "OLB", "OLS")
+
+# Visa product ids by family.
+VISA_FAMILIES = {
+    "Consumer": ("A", "B", "C", "D", "F", "F2", "I", "I1", "I2", "J3", "L", "N", "N1", "N2", "P", "U", "V"),
+    "Commercial": ("K", "K1", "S", "S1", "S2", "S3", "S4", "S5", "X", "X1"),
+    "Business": ("G", "G1", "G3", "G4", "G5", "S6"),
+    "Private Label": ("Q", "Q2", "Q3", "Q4", "Q5", "Q6"),
+}
+
+MASTERCARD_TYPES = ("Sale", "Sale with Cashback", "Representment", "Refund")
+VISA_TYPES = ("Sale", "Sale with Cashback", "Representment")
+POSTING_COLUMNS = (
+    "datalakeid", "postingtime", "businessid", "arn", "scheme", "transactiontype", "transactionstatus", "transactionclass",
+    "product", "cardproduct", "mcc", "relationship", "regionality", "threedsecureprotocol", "merchantcountrycode",
+    "cardissuecountrycode", "transactioncurrency", "transactionamount", "transactionamountgbp",
 )
 
 
-def _quarter_postings(postings: DataFrame, as_of, quarter) -> DataFrame:
-    start, end = quarter if quarter else previous_quarter(as_of)
-    lo = ts_lit(dt.datetime.combine(start, dt.time()))
-    hi = ts_lit(dt.datetime.combine(end, dt.time()))
-    return postings.filter((F.col("postingtime") >= lo) & (F.col("postingtime") < hi))
-
-
 def daily_rates(rates: DataFrame, to_currency: str) -> DataFrame:
-    """One rate per day and source currency into ``to_currency`` (restatements: the highest)."""
-    return rates.filter(F.col("to_currency") == to_currency) \
-                .groupBy("rate_date", "from_currency").agg(F.max("rate").alias("rate"))
-
-
-def _in_list(column: str, values) -> Column:
-    return F.coalesce(in_values(f"upper({column})", values), F.lit(False))
-
-
-def transaction_kind(types: dict[str, str]) -> Column:
-    expr = None
-    for t, kind in types.items():
-        cond = F.col("transactiontype") == t
-        expr = F.when(cond, kind) if expr is None else expr.when(cond, kind)
-    return expr
+    """One rate per day and source currency: of restated ones the highest, so that no posting counts twice."""
+    return rates.filter(F.col("to_currency") == to_currency).groupBy("rate_date", "from_currency").agg(F.max("rate").alias("rate"))
+
+
+def _volumes(postings: DataFrame, rates: DataFrame, businesses: DataFrame, scheme: str, types, as_of, quarter, rate_join: str) -> DataFrame:
+    """A scheme's settled postings of a quarter with EUR amounts and the keys that both summaries have."""
+    start, end = quarter or previous_quarter(as_of)
+    rows = distinct_postings(postings.select(*POSTING_COLUMNS).filter(
+        in_period(F.col("postingtime"), start, end) & (F.lower("scheme") == scheme) & is_type(types) & is_settled()))
+    eur = daily_rates(rates, "EUR").withColumnRenamed("from_currency", "transactioncurrency")
+    rows = rows.withColumn("rate_date", F.to_date("postingtime")).join(sized_broadcast(eur), ["rate_date", "transactioncurrency"], rate_join)
+    entities = businesses.select(F.col("bid").alias("businessid"), "legal_entity")
+    return rows.join(sized_broadcast(entities), "businessid", "left").withColumns({
+        "year": F.year("postingtime"), "quarter": F.quarter("postingtime"), "month": F.month("postingtime"),
+        "acquirer_bin": F.substring("arn", 2, 6),
+        "merchant_country": F.upper("merchantcountrycode"), "card_country": F.upper("cardissuecountrycode"),
+        "card_presence": card_presence(),
+        "secure": F.coalesce(F.trim("threedsecureprotocol") != "", F.lit(False)),
+    })
 
 
-MC_KINDS = {"Sale": "sale", "Sale with Cashback": "cashback_sale", "Representment": "representment",
-            "Refund": "refund"}
-VISA_KINDS = {"Sale": "sale", "Sale with Cashback": "cashback_sale", "Representment": "representment"}
+def _summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+    cashback = F.when(is_type(["Sale with Cashback"]), F.col("transactionamountgbp"))
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("transactionamountgbp").alias("amount_gbp"),
+        F.sum((F.col("transactionamount") * F.col("rate")).cast("decimal(28,4)")).alias("amount_eur"),
+        F.coalesce(F.sum(cashback), F.lit(0)).cast("decimal(28,4)").alias("cashback_gbp"))
 
 
-def mastercard_quarterly_summary(postings: DataFrame, rates: DataFrame, merchants: DataFrame | None = None,
-                                 as_of=dt.date(2025, 1, 1), quarter=None, icas=DEFAULT_ICAS) -> DataFrame:
-    """Quarterly Mastercard volumes by 26 keys: count, GBP, EUR and cashback.
+def mastercard_quarterly_summary(postings: DataFrame, rates: DataFrame, card_codes: DataFrame, businesses: DataFrame,
+                                 as_of=dt.date(2025, 1, 1), quarter=None) -> DataFrame:
+    """Mastercard volumes of a quarter by 26 keys: count, GBP, EUR and cashback.
 
-    Settled sales, cashback sales, representments and refunds, class 6
-    excluded. A EUR rate on the posting day is required, and both the
-    merchant's and the card's countries must be Mastercard countries.
-    Same country is domestic, both in SEPA is within region, else outside.
+    Settled sales, cashback sales, representments and refunds of a class other than 6
+    on a day with a EUR rate. ``card_codes`` says which countries are in the return's region
+    (``mc``; both the merchant's and the card's must be) and in the payments area
+    (``sepa``), and which products are debit cards; a product that it lacks is credit.
+    ``region`` is domestic for one country, within for two of the payments area, else outside.
     """
-    p = distinct_postings(_quarter_postings(postings, as_of, quarter).filter(
-        (F.lower("scheme") == "mastercard") & is_settled()
-        & F.col("transactiontype").isin(*MC_KINDS) & ~F.coalesce(F.col("transactionclass") == 6, F.lit(False)))
-        .select(*RETURN_COLUMNS))
-    eur = daily_rates(rates, "EUR")
-    p = p.join(sized_broadcast(eur), (F.to_date("postingtime") == eur["rate_date"])
-               & (p["transactioncurrency"] == eur["from_currency"]), "inner")
-    mc_country = _in_list("merchantcountrycode", geography.MASTERCARD_COUNTRIES) & \
-        _in_list("cardissuecountrycode", geography.MASTERCARD_COUNTRIES)
-    p = p.filter(mc_country)
-    same = F.upper("merchantcountrycode") == F.upper("cardissuecountrycode")
-    both_sepa = _in_list("merchantcountrycode", geography.SEPA) & \
-        _in_list("cardissuecountrycode", geography.SEPA)
-    region = F.when(same, "domestic").when(both_sepa, "within_region").otherwise("outside_region")
-    both_eea = _in_list("merchantcountrycode", geography.EEA) & \
-        _in_list("cardissuecountrycode", geography.EEA)
-    ica_map = F.create_map(*[x for k, v in icas.items() for x in (F.lit(k), F.lit(v))])
-    if merchants is not None:
-        p = p.join(sized_broadcast(merchants.select(F.col("merchant_id").alias("_m"), "legal_entity_id")),
-                   F.col("businessid") == F.col("_m"), "left")
-    else:
-        p = p.withColumn("legal_entity_id", F.lit(None).cast("int"))
-    p = p.withColumns({
-        "year": F.year("postingtime"), "quarter": F.quarter("postingtime"),
-        "transaction_kind": transaction_kind(MC_KINDS),
-        "region": region,
-        "fee_jurisdiction": F.when(same, "domestic").when(both_eea, "intra_eea").otherwise("inter_regional"),
-        "fee_jurisdiction_uk": F.when(F.upper("merchantcountrycode") == "GB",
-                                      F.when(F.upper("cardissuecountrycode") == "GB", "uk_domestic")
-                                      .otherwise("uk_cross_border")).otherwise("non_uk"),
-        "card_presence": card_presence(),
-        "credit_debit": credit_debit(F.col("cardproduct")),
-        "consumer_commercial": consumer_commercial(F.col("cardproduct")),
-        "is_maestro": F.coalesce(F.col("product").isin(*MAESTRO_PRODUCTS), F.lit(False)),
-        "ica": F.try_element_at(ica_map, F.col("legal_entity_id")),
-        "eur": (F.col("transactionamount") * F.col("rate")).cast("decimal(28,4)"),
+    rows = _volumes(postings, rates, businesses, "mastercard", MASTERCARD_TYPES, as_of, quarter, "inner").filter(F.col("transactionclass") != codes.EXCLUDED_CLASS)
+    countries = card_codes.filter("kind = 'country' and mc").select(F.upper("code").alias("code"), F.coalesce("sepa", F.lit(False)).alias("sepa"))
+    for side in ("merchant", "card"):
+        rows = rows.join(sized_broadcast(countries.toDF(f"{side}_country", f"{side}_sepa")), f"{side}_country")
+    products = card_codes.filter("kind = 'product'").select(F.upper("code").alias("product_id"), "card_category", "debit_or_credit")
+    rows = rows.withColumn("product_id", F.upper("product")).join(sized_broadcast(products), "product_id", "left")
+    same, merchant, card = F.col("merchant_country") == F.col("card_country"), F.col("merchant_sepa"), F.col("card_sepa")
+    rows = rows.withColumns({
+        "region": F.when(same, "domestic").when(merchant & card, "within").otherwise("outside"),
+        "jurisdiction": F.when(same, "DOMESTIC").when(merchant & card, "INTRA_SEPA").when(merchant | card, "INTER_EUROPEAN").otherwise("INTRA_NON_SEPA"),
+        "debit_credit": F.when(F.upper("debit_or_credit") == "DEBIT", "DEBIT").otherwise("CREDIT"),
+        "consumer_commercial": F.when(F.col("card_category").startswith("COM"), "COMMERCIAL").otherwise("CONSUMER"),
+        "is_maestro": F.coalesce(F.col("product_id").isin(*MAESTRO_PRODUCTS), F.lit(False)),
+        "flow": F.when(is_type(["Refund"]), "refund").otherwise("sale"),
     })
-    keys = ["year", "quarter", "legal_entity_id", "ica", "transaction_kind", "region", "fee_jurisdiction",
-            "fee_jurisdiction_uk", "card_presence", "credit_debit", "consumer_commercial", "is_maestro",
-            "product", "cardproduct", "mcc", "merchantcountrycode", "cardissuecountrycode",
-            "transactioncurrency", "regionality", "transactionclass", "threedsecureprotocol",
-            "pricingplan", "settlementtype", "relationship", "scheme", "transactiontype"]
-    cashback = F.when(F.col("transactiontype") == "Sale with Cashback", F.col("transactionamountgbp"))
-    return p.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("transactionamountgbp").alias("amount_gbp"),
-        F.sum("eur").alias("amount_eur"),
-        F.coalesce(F.sum(cashback), F.lit(0).cast("decimal(28,4)")).alias("cashback_gbp"),
-    )
-
-
-def _long(df: DataFrame, metrics: list[str]) -> DataFrame:
-    """A one-row aggregate as (metric, value) rows."""
-    return df.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(m).cast("decimal(28,4)").alias("value")) for m in metrics
-    ])).alias("r")).select("r.*")
-
-
-def _count_metrics(stores: DataFrame, merchants: DataFrame, terminals: DataFrame, start: dt.date,
-                   end: dt.date) -> DataFrame:
-    """Merchant, location and terminal counts for the form as (metric, value) rows."""
-    live_store = F.col("status") == codes.STORE_LIVE
-
-    def in_q(c: str) -> Column:
-        return F.coalesce((F.col(c) >= F.lit(start)) & (F.col(c) < F.lit(end)), F.lit(False))
-
-    st = stores.select("store_id", "merchant_id", "status", "golive_date",
-                       F.to_date("closed_suspended_dt").alias("closed_date"))
-    with_terms = st.join(terminals.select(F.col("store_id").alias("_t_store")).distinct(),
-                         st["store_id"] == F.col("_t_store"), "left_semi")
-    per_merchant = st.groupBy("merchant_id").agg(
-        F.bool_or(live_store).alias("live"), F.bool_and(in_q("golive_date")).alias("all_new"),
-        F.bool_and(in_q("closed_date")).alias("all_lost"))
-    m = per_merchant.agg(F.count_if("live").alias("merchants"), F.count_if("all_new").alias("new_merchants"),
-                         F.count_if("all_lost").alias("lost_merchants"))
-    s = with_terms.agg(F.count_if(live_store).alias("locations"),
-                       F.count_if(in_q("golive_date")).alias("new_locations"),
-                       F.count_if(in_q("closed_date")).alias("closed_locations"))
-    live_term = F.col("terminal_status") == codes.TERMINAL_LIVE
-    pos = F.col("trans_class_id") == codes.TERMINAL_CLASS_POINT_OF_SALE
-    t = terminals.agg(F.count_if(live_term).alias("terminals"), F.count_if(live_term & pos).alias("pos_terminals"),
-                      F.count_if(live_term & ~pos).alias("other_terminals"),
-                      F.count_if(F.col("acquirer_id") == 10).alias("acquirer_terminals"))
-    pf = merchants.agg(F.count_if(F.col("merchant_type") == codes.MERCHANT_TYPE_PAYMENT_FACILITATOR)
-                       .alias("payment_facilitators"))
-    return (_long(m, ["merchants", "new_merchants", "lost_merchants"])
-            .unionByName(_long(s, ["locations", "new_locations", "closed_locations"]))
-            .unionByName(_long(t, ["terminals", "pos_terminals", "other_terminals", "acquirer_terminals"]))
-            .unionByName(_long(pf, ["payment_facilitators"])))
-
-
-# Acceptance lines of the form: (label, metric or None when the lake has no source for it).
-FORM_ACCEPTANCE = (
-    ("A. Cash disbursement locations", "section"),
-    ("1. Branch locations giving cash", None),
-    ("2. ATMs", None),
-    ("2a. Chip-compliant ATMs", None),
-    ("B. Merchants", "section"),
-    ("1. Merchants", "merchants"),
-    ("2. New merchants this quarter", "new_merchants"),
-    ("3. Merchants lost this quarter", "lost_merchants"),
-    ("4. Merchant locations", "locations"),
-    ("5. New merchant locations this quarter", "new_locations"),
-    ("6. Merchant locations lost this quarter", "closed_locations"),
-    ("7. Point-of-sale terminals", "pos_terminals"),
-    ("7a. Chip terminals", "terminals"),
-    ("7b. Chip terminals with PIN pad", "acquirer_terminals"),
-    ("8. Locations accepting contactless", None),
-    ("9. Contactless terminals", None),
-    ("C. Merchant location detail", "section"),
-    ("1. QR locations", "na"),
-)
-FORM_VOLUME_ROWS = (
-    ("1. Domestic on-us", None), ("2. Domestic other brand", None), ("3. Domestic interchange", "domestic"),
-    ("4. International within region", "within_region"), ("5. International outside region", "outside_region"),
-    ("6. Total", None),
-)
-FORM_SECTIONS = (("I. Purchases", "sale"), ("II. Cash advances", None), ("III. Refunds", "refund"))
-FORM_WIDTH = 7
+    return _summed(rows, [
+        "year", "quarter", "month", "acquirer_bin", "legal_entity", "scheme", "merchant_country", "card_country", "transactiontype",
+        "transactionstatus", "flow", "product_id", "cardproduct", "card_category", "mcc", "relationship", "transactionclass", "card_presence",
+        "secure", "transactioncurrency", "jurisdiction", "region", "regionality", "consumer_commercial", "debit_credit", "is_maestro"])
 
 
-def form_layout(year: int, quarter: int, ica: str, currency: str = "GBP") -> list[tuple]:
-    """The 72 lines of the quarterly form as (line, cell 1..7).
+def _acceptance(postings: DataFrame, stores: DataFrame, merchants: DataFrame, terminals: DataFrame, start: dt.date,
+                end: dt.date, acquirers, legal_entities) -> DataFrame:
+    """Merchants, locations and terminals of a quarter as rows of figure and count.
 
-    A cell is either literal text or ``("metric", name)``. The layout is
-    built by rule: an acceptance part, then a credit and a debit part, each
-    with purchases, cash advances and refunds by region.
+    A trading location is a live store with a posting in the quarter. A merchant is gained
+    (lost) when all its stores went live (closed) in the quarter; gained and lost locations need a
+    terminal. Terminals are live ones at a point of sale of the acquirers.
     """
-    rows: list[tuple] = []
-
-    def add(*cells):
-        cells = list(cells) + [""] * (FORM_WIDTH - len(cells))
-        rows.append((len(rows) + 1, *cells))
-
-    def heading(program: str):
-        add("Year", "Quarter", "Brand", "ICA", "Currency", "Program")
-        add(str(year), str(quarter), "Mastercard", ica, currency, program)
-        add()
-
-    heading("Mastercard acceptance")
-    add("I. Acceptance")
-    for label, metric in FORM_ACCEPTANCE:
-        if metric == "section":
-            add(label, "", "", "Total")
-        elif metric == "na":
-            add(label, "NA", "NA")
-        else:
-            add(label, "", ("metric", metric) if metric else "")
-    add()
-    for part, card in (("Mastercard acquiring credit", "credit"), ("Mastercard acquiring debit", "debit")):
-        heading(part)
-        for title, kind in FORM_SECTIONS:
-            add(title, "", "Transactions", "Volume")
-            for label, region in FORM_VOLUME_ROWS:
-                if kind and region:
-                    add(label, "NA", ("metric", f"{kind}_{region}_{card}_count"),
-                        ("metric", f"{kind}_{region}_{card}_value"))
-                else:
-                    add(label, "NA")
-        if card == "credit":
-            add()
-    return rows
-
-
-def mastercard_quarterly_form(summary: DataFrame, stores: DataFrame, merchants: DataFrame,
-                              terminals: DataFrame, as_of=dt.date(2025, 1, 1), quarter=None,
-                              ica: str = DEFAULT_ICAS[1]) -> DataFrame:
-    """The quarterly return as 72 lines of 7 text cells.
-
-    Acceptance counts fill the merchant and location lines; credit and
-    debit transaction counts and EUR volumes of purchases and refunds fill
-    the domestic, within-region and outside-region lines. Empty sums are
-    NULL; lines without a source in the lake and total lines stay blank.
-    The layout is a small DataFrame joined to the metrics by name.
+    merchants = merchants.select("merchant_id", "merchant_type", "legal_entity_id")
+    if legal_entities is not None:
+        merchants = merchants.filter(F.col("legal_entity_id").isin(*legal_entities))
+    posted = postings.filter(in_period(F.col("postingtime"), start, end)).select(F.col("mid").alias("store_id"), F.lit(True).alias("posted")).distinct()
+    served = terminals.filter("store_id is not null").select("store_id", F.lit(True).alias("served")).distinct()
+    live, closed = F.col("status") == codes.STORE_LIVE, F.col("status") == codes.STORE_CLOSED
+    gained = F.coalesce(live & (F.col("golive_date") >= F.lit(start)) & (F.col("golive_date") < F.lit(end)), F.lit(False))
+    lost = F.coalesce(closed & in_period(F.col("closed_suspended_dt"), start, end), F.lit(False))
+    state = stores.join(merchants, "merchant_id").join(posted, "store_id", "left").join(served, "store_id", "left").select(
+        "store_id", "merchant_id", "merchant_type", live.alias("live"), gained.alias("gained"), lost.alias("lost"),
+        (live & F.col("posted").isNotNull()).alias("trading"), F.col("served").isNotNull().alias("served"))
+    per_merchant = state.groupBy("merchant_id").agg(
+        F.bool_or("trading").alias("trading"), F.bool_and("gained").alias("gained"), F.bool_and("lost").alias("lost"),
+        F.count_if("trading").alias("locations"), F.count_if(F.col("gained") & F.col("served")).alias("locations_new"),
+        F.count_if(F.col("lost") & F.col("served")).alias("locations_lost"))
+    totals = {"merchants": F.count_if("trading"), "merchants_new": F.count_if("gained"), "merchants_lost": F.count_if("lost")}
+    totals |= {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("locations", "locations_new", "locations_lost")}
+    at_sale = terminals.filter((F.col("terminal_status") == codes.TERMINAL_LIVE) & (F.col("trans_class_id") == codes.TERMINAL_CLASS_POINT_OF_SALE)
+                               & F.col("acquirer_id").isin(*acquirers)).select("store_id", "terminal_id")
+    at_sale = at_sale.join(state.filter(F.col("live") & (F.col("merchant_type") == codes.MERCHANT_TYPE_WITH_TERMINALS)), "store_id")
+    at_sale_totals = {"terminals": F.count_distinct("terminal_id"), "terminal_locations": F.count_distinct("store_id")}
+
+    def figures(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
+        one = df.agg(*[c.cast("long").alias(name) for name, c in counts.items()])
+        return one.unpivot([], list(counts), "figure", "count")
+
+    return figures(per_merchant, totals).unionByName(figures(at_sale, at_sale_totals))
+
+
+def mastercard_quarterly_form(template: DataFrame, summary: DataFrame, postings: DataFrame, stores: DataFrame, merchants: DataFrame,
+                              terminals: DataFrame, as_of=dt.date(2025, 1, 1), quarter=None, acquirers=(10,),
+                              legal_entities=None) -> DataFrame:
+    """The quarterly return: a template's lines with their figures filled in.
+
+    template: n, cells c1 to c7 as text, and what a line reports: ``figure`` names a count of
+    acceptance, or ``debit_credit``, ``flow`` and ``region`` a volume in the summary. In
+    the cells {year}, {quarter}, {count} and {value} (GBP) stand for the figures. A volume
+    line without transactions has NULL there. Without ``legal_entities`` all are counted.
     """
-    start, end = quarter if quarter else previous_quarter(as_of)
-    vol = summary.filter(F.col("transaction_kind").isin("sale", "cashback_sale", "refund"))
-    kind = F.when(F.col("transaction_kind") == "refund", "refund").otherwise("sale")
-    cells, names = [], []
-    for k in ("sale", "refund"):
-        for r in ("domestic", "within_region", "outside_region"):
-            for cd in ("Credit", "Debit"):
-                cond = (kind == k) & (F.col("region") == r) & (F.col("credit_debit") == cd)
-                for measure, col in (("count", "transaction_count"), ("value", "amount_eur")):
-                    name = f"{k}_{r}_{cd.lower()}_{measure}"
-                    cells.append(F.sum(F.when(cond, F.col(col))).alias(name))
-                    names.append(name)
-    metrics = _count_metrics(stores, merchants, terminals, start, end).unionByName(
-        _long(vol.agg(*cells), names))
-    q = (start.month - 1) // 3 + 1
-    rows = []
-    for line, *cells_ in form_layout(start.year, q, ica):
-        for i, cell in enumerate(cells_, start=1):
-            if isinstance(cell, tuple):
-                rows.append((line, i, None, cell[1]))
-            else:
-                rows.append((line, i, cell, None))
-    spark = summary.sparkSession
-    layout = spark.createDataFrame(rows, "line_number int, cell int, text string, metric string")
-    filled = layout.join(F.broadcast(metrics), "metric", "left")
-    number = F.when(F.col("metric").endswith("_value"), F.col("value").cast("decimal(28,2)").cast("string")) \
-              .otherwise(F.col("value").cast("bigint").cast("string"))
-    value = F.coalesce(F.col("text"), number)
-    return filled.groupBy("line_number").agg(
-        *[F.max(F.when(F.col("cell") == i, value)).alias(f"c{i}") for i in range(1, FORM_WIDTH + 1)]
-    ).orderBy("line_number")
-
-
-def visa_quarterly_summary(postings: DataFrame, rates: DataFrame, as_of=dt.date(2025, 1, 1),
-                           quarter=None, corrected: bool = False) -> DataFrame:
-    """Quarterly Visa volumes by 22 keys with jurisdiction and spend flags.
-
-    Settled sales, cashback sales and representments (no refunds). Rows
-    without a EUR rate are kept with a NULL EUR value. The jurisdiction of
-    the card's country is DOMESTIC (same as the merchant's), EUROPE_EEA or
-    EUROPE_OTHERS; as in the established return, countries outside the EEA
-    land in EUROPE_OTHERS unless ``corrected`` separates non-European ones.
+    start, end = quarter or previous_quarter(as_of)
+    volume = ["debit_credit", "flow", "region"]
+    volumes = summary.groupBy(*volume).agg(F.sum("transaction_count").alias("n_sold"), F.sum("amount_gbp").cast("decimal(28,2)").alias("value"))
+    counts = _acceptance(postings, stores, merchants, terminals, start, end, acquirers, legal_entities)
+    lines = template.join(F.broadcast(counts), "figure", "left").join(F.broadcast(volumes), volume, "left")
+    marks = {"{year}": F.lit(str(start.year)), "{quarter}": F.lit(str((start.month + 2) // 3)),
+             "{count}": F.coalesce("count", "n_sold").cast("string"), "{value}": F.col("value").cast("string")}
+
+    def filled(cell: str) -> Column:
+        return reduce(lambda text, mark: F.when(F.contains(text, F.lit(mark)), F.replace(text, F.lit(mark), marks[mark])).otherwise(text), marks, F.col(cell))
+
+    return lines.select(F.col("n").cast("int").alias("line_number"), *[filled(f"c{k}").alias(f"c{k}") for k in range(1, 8)]).orderBy("line_number")
+
+
+def visa_quarterly_summary(postings: DataFrame, rates: DataFrame, businesses: DataFrame, as_of=dt.date(2025, 1, 1), quarter=None) -> DataFrame:
+    """Visa volumes of a quarter by 22 keys: count, GBP, EUR and cashback.
+
+    Settled sales, cashback sales and representments. A day without a EUR rate adds nothing
+    to the EUR sum. The jurisdiction looks at the merchant's and the card's country: Domestic within one
+    country or within the United Kingdom's home market, Europe_EEA within the EEA,
+    Europe_Non_EEA between other European countries, else International.
     """
-    p = distinct_postings(_quarter_postings(postings, as_of, quarter).filter(
-        (F.lower("scheme") == "visa") & is_settled() & F.col("transactiontype").isin(*VISA_KINDS))
-        .select(*RETURN_COLUMNS))
-    eur = daily_rates(rates, "EUR")
-    p = p.join(sized_broadcast(eur), (F.to_date("postingtime") == eur["rate_date"])
-               & (p["transactioncurrency"] == eur["from_currency"]), "left")
-    issuer = F.upper("cardissuecountrycode")
-    same = issuer == F.upper("merchantcountrycode")
-    jurisdiction = F.when(same, "DOMESTIC").when(_in_list("cardissuecountrycode", geography.EEA), "EUROPE_EEA")
-    if corrected:
-        jurisdiction = jurisdiction.when(_in_list("cardissuecountrycode", geography.EUROPE_OTHER), "EUROPE_OTHERS") \
-                                   .otherwise("NON_EUROPE")
-    else:
-        jurisdiction = jurisdiction.otherwise("EUROPE_OTHERS")
-    family = (F.when(F.col("product").isin("A", "B", "C"), "classic")
-              .when(F.col("product").isin("D", "F", "G"), "premium")
-              .when(F.col("product").isin("I", "J", "K"), "commercial")
-              .otherwise("other"))
-    funding = (F.when(F.col("cardproduct") == "Prepaid", "prepaid")
-               .when(F.col("cardproduct").endswith("Debit"), "debit")
-               .when(F.col("cardproduct").endswith("Credit"), "credit").otherwise("unknown"))
-    p = p.withColumns({
-        "year": F.year("postingtime"), "quarter": F.quarter("postingtime"),
-        "transaction_kind": transaction_kind(VISA_KINDS),
-        "jurisdiction": jurisdiction,
-        "is_micro_state": _in_list("cardissuecountrycode", geography.MICRO_STATES),
+    rows = _volumes(postings, rates, businesses, "visa", VISA_TYPES, as_of, quarter, "left")
+
+    def both(countries) -> Column:
+        return F.coalesce(F.col("merchant_country").isin(*countries) & F.col("card_country").isin(*countries), F.lit(False))
+
+    europe = geography.UK_AND_DEPENDENCIES + geography.EEA + geography.EUROPE_OTHER
+    family = F.lit(None).cast("string")
+    for name, products in VISA_FAMILIES.items():
+        family = F.when(F.upper("product").isin(*products), name).otherwise(family)
+    rows = rows.withColumns({
+        "jurisdiction": F.when((F.col("merchant_country") == F.col("card_country")) | both(geography.UK_AND_DEPENDENCIES), "Domestic")
+                         .when(both(geography.EEA), "Europe_EEA").when(both(europe), "Europe_Non_EEA").otherwise("International"),
+        "is_micro_state": F.coalesce(F.col("merchant_country").isin(*geography.MICRO_STATES), F.lit(False)),
         "is_everyday_spend": F.coalesce(F.col("mcc").isin(*geography.EVERYDAY_SPEND_MCCS), F.lit(False)),
-        "funding_source": funding, "product_family": family,
-        "card_presence": card_presence(),
-        "eur": (F.col("transactionamount") * F.col("rate")).cast("decimal(28,4)"),
+        "funding_source": F.lower(F.regexp_extract("cardproduct", r"(?i)(prepaid|debit|credit)", 1)),
+        "product_family": family,
     })
-    keys = ["year", "quarter", "transaction_kind", "jurisdiction", "is_micro_state", "is_everyday_spend",
-            "funding_source", "product_family", "card_presence", "product", "cardproduct", "mcc",
-            "merchantcountrycode", "cardissuecountrycode", "transactioncurrency", "regionality",
-            "transactionclass", "threedsecureprotocol", "pricingplan", "settlementtype", "relationship",
-            "transactiontype"]
-    cashback = F.when(F.col("transactiontype") == "Sale with Cashback", F.col("transactionamountgbp"))
-    return p.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("transactionamountgbp").alias("amount_gbp"),
-        F.sum("eur").alias("amount_eur"),
-        F.coalesce(F.sum(cashback), F.lit(0).cast("decimal(28,4)")).alias("cashback_gbp"),
-    )
-
-
-ACCEPTANCE_METRICS = (
-    "merchants", "outlets", "terminals", "payment_facilitators", "merchants_with_terminals",
-    "outlets_with_terminals", "pos_terminals", "other_terminals", "acquirer_merchants", "acquirer_outlets",
-)
+    return _summed(rows, [
+        "year", "quarter", "month", "acquirer_bin", "legal_entity", "scheme", "merchant_country", "card_country", "transactiontype", "product",
+        "product_family", "cardproduct", "funding_source", "mcc", "card_presence", "secure", "relationship", "regionality",
+        "transactioncurrency", "jurisdiction", "is_micro_state", "is_everyday_spend"])
 
 
-def visa_acceptance_counts(stores: DataFrame, merchants: DataFrame, terminals: DataFrame,
-                           entities=(1, 2, 3)) -> DataFrame:
-    """Distinct merchants, outlets, terminals and payment facilitators among live stores.
+def visa_acceptance_counts(stores: DataFrame, merchants: DataFrame, terminals: DataFrame, acquirers=(10, 11, 12)) -> DataFrame:
+    """What accepts Visa at live stores: one row per figure, one column per legal entity found.
 
-    One row per metric and one column per legal entity. As in the
-    established return, the two acquirer metrics are counted per acquirer
-    and the per-acquirer counts are then summed, so a merchant served by
-    two acquirers counts twice.
+    Merchants, outlets and terminals are those with live terminals of the acquirers, at merchants that have terminals of their
+    own. The card-reading methods (chip, contactless, PIN, magnetic stripe) count terminals at a
+    point of sale, which support all four. Facilitators count with their outlets, terminal or not live.
     """
     live = stores.filter(F.col("status") == codes.STORE_LIVE).select("store_id", "merchant_id")
-    m = merchants.select("merchant_id", "legal_entity_id", "merchant_type")
-    ls = live.join(m, "merchant_id", "inner")
-    term = terminals.filter(F.col("terminal_status") == codes.TERMINAL_LIVE) \
-                    .select("terminal_id", "mid", "acquirer_id", "trans_class_id")
-    lt = either_key_join(term, "mid", ls, ["store_id", "merchant_id"])
-    base = ls.groupBy("legal_entity_id").agg(
-        F.count_distinct("merchant_id").alias("merchants"),
-        F.count_distinct("store_id").alias("outlets"),
-        F.count_distinct(F.when(F.col("merchant_type") == codes.MERCHANT_TYPE_PAYMENT_FACILITATOR,
-                                F.col("merchant_id"))).alias("payment_facilitators"))
-    tm = lt.groupBy("legal_entity_id").agg(
-        F.count_distinct("terminal_id").alias("terminals"),
-        F.count_distinct("merchant_id").alias("merchants_with_terminals"),
-        F.count_distinct("store_id").alias("outlets_with_terminals"),
-        F.count_distinct(F.when(F.col("trans_class_id") == codes.TERMINAL_CLASS_POINT_OF_SALE,
-                                F.col("terminal_id"))).alias("pos_terminals"),
-        F.count_distinct(F.when(F.col("trans_class_id") != codes.TERMINAL_CLASS_POINT_OF_SALE,
-                                F.col("terminal_id"))).alias("other_terminals"))
-    per_acq = lt.groupBy("legal_entity_id", "acquirer_id").agg(
-        F.count_distinct("merchant_id").alias("m"), F.count_distinct("store_id").alias("s")) \
-        .groupBy("legal_entity_id").agg(F.sum("m").alias("acquirer_merchants"),
-                                        F.sum("s").alias("acquirer_outlets"))
-    wide = base.join(tm, "legal_entity_id", "left").join(per_acq, "legal_entity_id", "left")
-    long = wide.select("legal_entity_id", F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("line_number"), F.lit(name).alias("metric"),
-                 F.coalesce(F.col(name).cast("bigint"), F.lit(0).cast("bigint")).alias("value"))
-        for i, name in enumerate(ACCEPTANCE_METRICS)])).alias("r")).select("legal_entity_id", "r.*")
-    return long.groupBy("line_number", "metric").pivot("legal_entity_id", list(entities)) \
-               .agg(F.sum("value")).withColumnsRenamed({str(e): f"legal_entity_{e}" for e in entities}) \
-               .orderBy("line_number")
+    rows = live.join(merchants.select("merchant_id", "merchant_type", "legal_entity_id"), "merchant_id").join(
+        terminals.filter(F.col("acquirer_id").isin(*acquirers)).select("store_id", "terminal_id", "terminal_status", "trans_class_id"), "store_id")
+    accepting = (F.col("merchant_type") == codes.MERCHANT_TYPE_WITH_TERMINALS) & (F.col("terminal_status") == codes.TERMINAL_LIVE)
+    at_sale = accepting & (F.col("trans_class_id") == codes.TERMINAL_CLASS_POINT_OF_SALE)
+    facilitated = F.col("merchant_type") == codes.MERCHANT_TYPE_PAYMENT_FACILITATOR
+    figures = {"merchants": (accepting, "merchant_id"), "outlets": (accepting, "store_id"), "terminals": (accepting, "terminal_id")}
+    figures |= {f"{method}_terminals": (at_sale, "terminal_id") for method in ("chip", "contactless", "pin", "magnetic_stripe")}
+    figures |= {"payment_facilitators": (facilitated, "merchant_id"), "facilitated_outlets": (facilitated, "store_id")}
+    counts = rows.groupBy("legal_entity_id").agg(*[F.count_distinct(F.when(of, F.col(what))).alias(name) for name, (of, what) in figures.items()])
+    order = F.array_position(F.array(*map(F.lit, figures)), F.col("figure")).cast("int")
+    long = counts.unpivot(["legal_entity_id"], list(figures), "figure", "n").withColumn("entity", F.concat(F.lit("legal_entity_"), F.col("legal_entity_id")))
+    return long.groupBy(order.alias("line_number"), "figure").pivot("entity").agg(F.sum("n")).na.fill(0).orderBy("line_number")
