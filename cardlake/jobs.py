@@ -324,15 +324,15 @@ def transaction_attributes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def early_settlement_charges(spark: SparkSession, root: str) -> DataFrame:
-    """Early-settled sales with their markup and income without it."""
-    return finance.early_settlement_charges(read(spark, root, "txn_postings"))
+    """Sales charged for early settlement with their markup and income without it."""
+    return finance.early_settlement_charges(read(spark, root, "txn_postings"), read(spark, root, "transaction_charges"))
 
 
 def daily_financial_mart(spark: SparkSession, root: str) -> DataFrame:
     """Daily turnover, fees, revenue and margins by merchant and card attributes."""
     return finance.daily_financial_mart(read(spark, root, "txn_postings"),
                                         read(spark, root, "manager_snapshots"),
-                                        read(spark, root, "merchants"))
+                                        read(spark, root, "merchants"), read(spark, root, "transaction_charges"))
 
 
 def monthly_acquiring_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -353,11 +353,13 @@ def manual_adjustment_lines(spark: SparkSession, root: str) -> DataFrame:
 def revenue_details(spark: SparkSession, root: str) -> DataFrame:
     """All revenue lines with merchant, partner, managers and the profit waterfall."""
     postings = read(spark, root, "txn_postings")
-    lines = finance.union_lines(finance.monthly_acquiring_lines_from_postings(postings),
-                                manual_adjustment_lines(spark, root))
+    acquiring = finance.monthly_acquiring_lines_from_postings(postings, read(spark, root, "transaction_charges"), non_sale_fees=False)
+    lines = finance.union_lines(acquiring, non_sale_fee_lines(spark, root),
+                                finance.adjustment_lines(manual_adjustment_lines(spark, root)))
     snapshots = read(spark, root, "manager_snapshots").withColumn("bid", F.trim("bid"))
     return finance.revenue_details(lines, read(spark, root, "merchants"), finance.business_channels(postings),
-                                   finance.first_trading(postings), history.manager_history(snapshots))
+                                   finance.first_trading(postings), history.manager_history(snapshots),
+                                   read(spark, root, "business_list"))
 
 
 def revenue_report(spark: SparkSession, root: str) -> DataFrame:

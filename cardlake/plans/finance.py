@@ -17,25 +17,26 @@ aggregation absorbs the hot business before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions import codes
 from cardlake.functions.dates import year_start
-from cardlake.functions.money import zero_if_null
+from cardlake.functions.money import safe_divide, zero_if_null
 from cardlake.operators.aggregates import first_trading_dates
 from cardlake.operators.history import manager_history
 from cardlake.operators.joins import effective_dated_join, sized_broadcast
 from cardlake.operators.scope import card_presence, secure_flag
 from cardlake.operators.windows import latest_batch, latest_per_key
+from cardlake.plans.managers import channel_on, named_managers
 from cardlake.tables import distinct_postings
 
 
 # Statuses that earn authorisation fees (settled ones and Pending), compared exactly.
 AUTH_FEE_STATUSES = ("Pending", "Reserved", "Commissioned", "Paid")
 SETTLED_EXACT = ("Commissioned", "Paid", "Reserved")
-EARLY_SETTLEMENT_TYPE = "Early"
 
 CHARGE_ATTRIBUTES = (
     "totalrevenue", "totalrevenuegbp", "incomeamount", "incomeamountgbp", "transactionfee",
@@ -70,30 +71,30 @@ def consumer_commercial(cardproduct: Column) -> Column:
             .when(cardproduct.isNotNull(), "Consumer").otherwise(""))
 
 
-def early_settlement_charges(postings: DataFrame) -> DataFrame:
-    """Early-settlement markups of settled sales and the income without them.
+def early_settlement_charges(postings: DataFrame, charges: DataFrame) -> DataFrame:
+    """Sales that were charged for early settlement: the markup, and the income without it.
 
-    A transaction settled early carries its transaction fee as the
-    early-settlement markup; only positive markups count.
+    ``charges`` has one row per captured authorisation; only markups above 0 count. The
+    amounts are those of the transaction's latest posting, whose rate also gives the
+    markup in the transaction's currency.
     """
-    attrs = latest_per_key(
-        postings.select("transactionid", "datalakeid", "postingtime", "transactiontype", "settlementtype",
-                        "transactionamount", "transactionamountgbp", "totalrevenue", "totalrevenuegbp",
-                        "transactionfee", "transactionfeegbp"),
+    latest = latest_per_key(
+        postings.select("transactionid", "datalakeid", "postingtime", "principalid", "transactiontype", "transactionamount",
+                        "transactionamountgbp", "totalrevenue", "totalrevenuegbp", "txtogbpfxrate"),
         ["transactionid"], ["postingtime", "datalakeid"])
-    charges = attrs.filter((F.col("transactiontype") == "Sale")
-                           & (F.col("settlementtype") == EARLY_SETTLEMENT_TYPE)
-                           & (F.col("transactionfee") > 0))
-    return charges.select(
+    marked_up = charges.filter("markup_amount_gbp > 0").select("principalid", F.col("markup_amount_gbp").alias("markupamountgbp"))
+    rows = latest.filter(F.col("transactiontype") == "Sale").join(marked_up, "principalid").withColumn(
+        "markupamount", F.round(safe_divide(F.col("markupamountgbp"), F.col("txtogbpfxrate")), 4).cast("decimal(18,4)"))
+    return rows.select(
         "transactionid",
         F.col("transactionamount").alias("authamount"),
         F.col("transactionamountgbp").alias("authamountgbp"),
         F.col("totalrevenue").alias("totalincome"),
         F.col("totalrevenuegbp").alias("totalincomegbp"),
-        F.col("transactionfee").alias("markupamount"),
-        F.col("transactionfeegbp").alias("markupamountgbp"),
-        (F.col("totalrevenue") - F.col("transactionfee")).alias("incomewithoutmarkup"),
-        (F.col("totalrevenuegbp") - F.col("transactionfeegbp")).alias("incomewithoutmarkupgbp"),
+        "markupamount",
+        "markupamountgbp",
+        (F.col("totalrevenue") - F.col("markupamount")).alias("incomewithoutmarkup"),
+        (F.col("totalrevenuegbp") - F.col("markupamountgbp")).alias("incomewithoutmarkupgbp"),
     )
 
 
@@ -109,6 +110,7 @@ MART_COLUMNS = (
     "totalrevenue", "totalrevenuegbp", "incomeamount", "incomeamountgbp", "transactionfee", "transactionfeegbp",
     "interchange", "interchangegbp", "schemefees", "schemefeesgbp", "nonsales_schemefees",
     "nonsales_schemefeesgbp", "customergp", "customergpgbp", "customergppercent",
+    "principalid", "txtogbpfxrate",
 )
 
 DAILY_KEYS = (
@@ -119,7 +121,7 @@ DAILY_KEYS = (
 )
 
 
-def daily_financial_mart(postings: DataFrame, snapshots: DataFrame, merchants: DataFrame) -> DataFrame:
+def daily_financial_mart(postings: DataFrame, snapshots: DataFrame, merchants: DataFrame, charges: DataFrame) -> DataFrame:
     """Daily turnover, fees, costs and margins by merchant and card attributes.
 
     Statuses and types compare exactly here, as the finance figures always
@@ -136,7 +138,7 @@ def daily_financial_mart(postings: DataFrame, snapshots: DataFrame, merchants: D
     # selection and its join back all run on this partitioning without a
     # further shuffle of the fact.
     p = distinct_postings(postings.select(*MART_COLUMNS).repartition("transactionid"))
-    es = early_settlement_charges(p)
+    es = early_settlement_charges(p, charges)
     p = p.join(es.select(F.col("transactionid").alias("_es_tid"), "authamountgbp", "totalincomegbp",
                          "incomewithoutmarkupgbp", "markupamountgbp"),
                p["transactionid"] == F.col("_es_tid"), "left")
@@ -254,7 +256,7 @@ def monthly_acquiring_lines(daily: DataFrame) -> DataFrame:
     })
 
 
-NON_SALE_COMMENT = "Non-sales scheme fees"
+NON_SALE_COMMENT = "Non Sale Scheme Fees"
 
 
 def non_sale_fee_table(postings: DataFrame) -> DataFrame:
@@ -308,7 +310,7 @@ def manual_adjustment_lines(adjustments: DataFrame) -> DataFrame:
              .agg(*aggs)
 
 
-def _adjustment_lines(adj: DataFrame) -> DataFrame:
+def adjustment_lines(adj: DataFrame) -> DataFrame:
     return _lines(adj, "adjustment", {c: F.col(c) for c in adj.columns
                                       if c not in ("year", "month", "bid", "comment")})
 
@@ -329,16 +331,15 @@ def first_trading(postings: DataFrame) -> DataFrame:
 
 
 def revenue_details(lines: DataFrame, merchants: DataFrame, channels: DataFrame, first_dates: DataFrame,
-                    history: DataFrame, as_of=dt.date(2025, 1, 1)) -> DataFrame:
+                    history: DataFrame, businesses: DataFrame, as_of=dt.date(2025, 1, 1)) -> DataFrame:
     """Revenue lines with merchant, partner, managers and the profit waterfall.
 
     ``lines`` is the distinct union of acquiring, non-sale and adjustment
     lines (identical rows of one source collapse, as in the ledger of record).
     ``history`` has one set of intervals per business, so its ids must be trimmed
-    before it is built. Managers depend on the channel: the snapshot's first manager is
-    the merchant manager of a DIRECT business and the partner manager of an ISO or
-    REFERRAL one; the second is the merchant manager of a REFERRAL one; any
-    other channel has none. A business is
+    before it is built. ``businesses`` is the sales view: it names the channel in force at the
+    start of the period, which decides who the managers are (see ``named_managers``), and
+    the id and name under which reports show internal accounts. A business is
     'Existing' when it first traded before the current year of ``as_of``,
     'Unknown' without trading, else 'New'.
     """
@@ -355,10 +356,11 @@ def revenue_details(lines: DataFrame, merchants: DataFrame, channels: DataFrame,
                           F.col("partner_manager_name").alias("_first_manager"),
                           F.col("partner_manager_name_secondary").alias("_second_manager"))
     df = effective_dated_join(df, hist, df["_bid"], "_h_bid", df["period_start"])
-    channel = F.upper(F.col("channel"))
-    first, second = (F.coalesce(F.col(c), F.lit("")) for c in ("_first_manager", "_second_manager"))
-    primary = F.when(channel.isin("DIRECT", "ISO", "REFERRAL"), first).otherwise(F.lit(""))
-    secondary = F.when(channel == "REFERRAL", second).otherwise(F.lit(""))
+    view = businesses.select(F.col("bid").cast("string").alias("_v_bid"), "report_id", "report_name", "channel_history",
+                             F.col("channel").alias("_v_channel"))
+    df = df.join(sized_broadcast(view), df["_bid"] == F.col("_v_bid"), "left")
+    df = df.withColumn("_in_force", channel_on("channel_history", "period_start"))
+    merchant_manager, partner_manager = named_managers("_in_force", "_first_manager", "_second_manager")
     cur_year = year_start(as_of)
     status = (F.when(F.col("first_trading_date").isNull(), "Unknown")
               .when(F.col("first_trading_date") < F.lit(cur_year), "Existing").otherwise("New"))
@@ -371,28 +373,27 @@ def revenue_details(lines: DataFrame, merchants: DataFrame, channels: DataFrame,
     gross = net - c["partner_commission"] - c["third_party_gateway_cost"] - c["remittance_cost"]
     adjusted = gross - c["value_allocated_scheme_fee"] - c["value_allocated_interchange"]
     return df.select(
-        "source", "year", "month", "period_start", "bid", "comment",
-        F.coalesce("merchant_name", "businessname").alias("merchant_name"), "legal_entity_id",
-        "partnername", "channel", "mcc", status.alias("new_or_existing"), "first_trading_month",
-        primary.alias("primary_manager"), secondary.alias("secondary_manager"),
+        "source", "year", "month", "period_start", "bid", F.coalesce("report_id", "bid").alias("business_id"), "comment",
+        F.coalesce("report_name", "merchant_name", "businessname").alias("merchant_name"), "legal_entity_id",
+        "partnername", F.coalesce("_v_channel", "channel").alias("channel"), "mcc", status.alias("new_or_existing"), "first_trading_month",
+        merchant_manager.alias("merchant_account_manager"), partner_manager.alias("partner_account_manager"),
         *LINE_COLUMNS,
         total_revenue.alias("total_revenue"), net.alias("net_revenue"), gross.alias("gross_profit"),
         adjusted.alias("adjusted_gross_profit"),
     )
 
 
-def union_lines(acquiring: DataFrame, adjustments: DataFrame) -> DataFrame:
+def union_lines(*sources: DataFrame) -> DataFrame:
     """Distinct union of the line sources; duplicates collapse only within a source.
 
-    Non-sale scheme fees are part of the postings' fees and so of the acquiring
-    lines; their own lines would count them twice.
+    With non-sale fee lines among them, the acquiring lines must leave those fees out.
     """
-    return acquiring.unionByName(_adjustment_lines(adjustments)).distinct()
+    return reduce(DataFrame.unionByName, sources).distinct()
 
 
-REPORT_KEYS = ("year", "month", "period_start", "bid", "merchant_name", "legal_entity_id", "partnername",
-               "channel", "mcc", "new_or_existing", "first_trading_month", "primary_manager",
-               "secondary_manager", "source", "comment")
+REPORT_KEYS = ("year", "month", "period_start", "business_id", "merchant_name", "legal_entity_id", "partnername",
+               "channel", "mcc", "new_or_existing", "first_trading_month",
+               "merchant_account_manager", "partner_account_manager", "source", "comment")
 REPORT_SUMS = tuple(c for c in LINE_COLUMNS if c != "sales_commission") + (
     "total_revenue", "net_revenue", "gross_profit")
 
@@ -485,7 +486,7 @@ FROM latest GROUP BY ALL
 """
 
 
-def monthly_acquiring_lines_from_postings(postings: DataFrame) -> DataFrame:
+def monthly_acquiring_lines_from_postings(postings: DataFrame, charges: DataFrame, non_sale_fees: bool = True) -> DataFrame:
     """The monthly acquiring lines computed straight from the postings.
 
     Equal to ``monthly_acquiring_lines(daily_financial_mart(...))``: the
@@ -493,12 +494,13 @@ def monthly_acquiring_lines_from_postings(postings: DataFrame) -> DataFrame:
     business do not overlap and early-settlement charges are one per
     transaction), so the monthly sums can skip the 22-key daily grouping.
     One aggregation on (year, month, business) after the de-duplicated scan.
+    Without ``non_sale_fees`` these are left to the lines of their own.
     """
     cols = ["datalakeid", "transactionid", "postingtime", "businessid", "transactiontype", "transactionstatus",
-            "settlementtype", "transactionamount", "transactionamountgbp", "totalrevenue", "totalrevenuegbp",
-            "transactionfee", "transactionfeegbp", "interchangegbp", "schemefeesgbp", "nonsales_schemefeesgbp"]
+            "principalid", "txtogbpfxrate", "transactionamount", "transactionamountgbp", "totalrevenue", "totalrevenuegbp",
+            "interchangegbp", "schemefeesgbp", "nonsales_schemefeesgbp"]
     p = distinct_postings(postings.select(*cols).repartition("transactionid"))
-    es = early_settlement_charges(p).select(F.col("transactionid").alias("_es_tid"), "markupamountgbp")
+    es = early_settlement_charges(p, charges).select(F.col("transactionid").alias("_es_tid"), "markupamountgbp")
     p = p.join(es, p["transactionid"] == es["_es_tid"], "left")
     settled = _in("transactionstatus", SETTLED_EXACT)
     in_scope = _in("transactiontype", codes.SALE_TYPES) & settled
@@ -509,7 +511,7 @@ def monthly_acquiring_lines_from_postings(postings: DataFrame) -> DataFrame:
         F.sum(zero_if_null(F.col("totalrevenuegbp"))).alias("_rev"),
         F.sum(zero_if_null(F.col("markupamountgbp"))).alias("_es"),
         F.sum(F.when(in_scope | refund_settled, F.col("interchangegbp")).otherwise(zero)).alias("_ic"),
-        F.sum(zero_if_null(F.col("schemefeesgbp")) + zero_if_null(F.col("nonsales_schemefeesgbp"))).alias("_sf"),
+        F.sum(zero_if_null(F.col("schemefeesgbp")) + (zero_if_null(F.col("nonsales_schemefeesgbp")) if non_sale_fees else 0)).alias("_sf"),
         F.sum(F.when(in_scope, F.col("transactionamountgbp")).otherwise(zero)).alias("_to"),
         F.sum(in_scope.cast("int")).cast("bigint").alias("_n"),
     ).withColumn("comment", F.lit("Acquiring"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.dates import as_date
-from cardlake.operators.history import MANAGER_HISTORY_SQL, manager_history
+from cardlake.operators.history import MANAGER_COLUMNS, MANAGER_HISTORY_SQL, manager_history
 
 
 def channel_on(channel_history: str, day: str) -> Column:
@@ -23,6 +23,17 @@ def channel_on(channel_history: str, day: str) -> Column:
     return F.array_min(ranked)["channel"]
 
 
+def named_managers(channel: str, first: str, second: str) -> tuple[Column, Column]:
+    """Merchant and partner account manager of a business, from its two managers, as its channel decides; '' for none."""
+    def name(**by_channel: str) -> Column:
+        cell = F.lit(None).cast("string")
+        for of, manager in by_channel.items():
+            cell = F.when(F.col(channel) == of, F.col(manager)).otherwise(cell)
+        return F.coalesce(cell, F.lit(""))
+
+    return name(DIRECT=first, REFERRAL=second), name(ISO=first, REFERRAL=first)
+
+
 def monthly_account_managers(snapshots: DataFrame, businesses: DataFrame, as_of=dt.date(2024, 12, 31)) -> DataFrame:
     """Merchant and partner account manager of every business for each month.
 
@@ -39,16 +50,8 @@ def monthly_account_managers(snapshots: DataFrame, businesses: DataFrame, as_of=
     channels = businesses.select(F.col("bid").cast("string").alias("bid"), "channel_history")
     named = months.join(channels, "bid", "left").withColumn("channel", channel_on("channel_history", "month"))
 
-    def name(**by_channel: str) -> Column:
-        cell = F.lit(None).cast("string")
-        for channel, manager in by_channel.items():
-            cell = F.when(F.col("channel") == channel, F.col(manager)).otherwise(cell)
-        return F.coalesce(cell, F.lit(""))
-
-    return named.select(
-        "month", "bid", "channel",
-        name(DIRECT="partner_manager_name", REFERRAL="partner_manager_name_secondary").alias("merchant_account_manager"),
-        name(ISO="partner_manager_name", REFERRAL="partner_manager_name").alias("partner_account_manager"))
+    merchant, partner = named_managers("channel", *MANAGER_COLUMNS)
+    return named.select("month", "bid", "channel", merchant.alias("merchant_account_manager"), partner.alias("partner_account_manager"))
 
 
 # Reference SQL (DuckDB) for the monthly managers, used to test them.

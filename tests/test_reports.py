@@ -157,7 +157,7 @@ def test_approximate_distinct_customers_within_five_percent(spark, root):
 
 def test_monthly_lines_from_postings_equal_lines_from_the_daily_mart(spark, root):
     via_mart = jobs.monthly_acquiring_lines(spark, root)
-    direct = finance.monthly_acquiring_lines_from_postings(spark.read.parquet(f"{root}/txn_postings.parquet"))
+    direct = finance.monthly_acquiring_lines_from_postings(*[spark.read.parquet(f"{root}/{t}.parquet") for t in ("txn_postings", "transaction_charges")])
     assert sorted(via_mart.collect()) == sorted(direct.collect())
 
 

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from cardlake import jobs
+from cardlake.tables import read
 from cardlake.operators.joins import either_key_join
 from cardlake.operators.sequence import running_count
 from cardlake.plans import finance
@@ -173,7 +174,10 @@ def test_broadcast_only_under_the_size_bound(spark, root):
 def test_revenue_details_keep_every_line_once(spark, root):
     """Padded business ids in the manager snapshots multiply no line, and fees match the postings'."""
     details = jobs.revenue_details(spark, root)
-    lines = finance.union_lines(jobs.monthly_acquiring_lines(spark, root), jobs.manual_adjustment_lines(spark, root))
+    acquiring = jobs.monthly_acquiring_lines(spark, root)
+    lines = finance.union_lines(acquiring, jobs.non_sale_fee_lines(spark, root), finance.adjustment_lines(jobs.manual_adjustment_lines(spark, root)))
     assert details.count() == lines.count()
+    assert {r.source for r in details.select("source").distinct().collect()} == {"acquiring", "non_sale", "adjustment"}
+    assert details.filter("business_id = 'ADJ'").count() > 0
     fees = [float(df.agg({"scheme_fee": "sum"}).first()[0]) for df in (details, jobs.monthly_acquiring_lines(spark, root))]
     assert abs(fees[0] - fees[1]) < 0.01
