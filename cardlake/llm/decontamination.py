@@ -146,4 +146,4 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE)
 def without_contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """docs without the documents that hold a test item; rows with a null doc_id go by each other's finding."""
     found = stored(contaminated(docs, items, least).select(F.col("doc_id").alias("found")).distinct(), "contaminated")
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found"]), "left_anti")

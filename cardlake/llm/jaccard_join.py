@@ -299,6 +299,7 @@ def one_per_component(docs: DataFrame, percent: int = 90, n: int = 3) -> DataFra
     found = stored(found.groupBy(F.col("doc_id").alias("kept")).agg(F.count(F.lit(1)).alias("n")), "jaccard-kept")
 
     def rows(which: str) -> DataFrame:
-        return docs.join(found.filter(which), F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+        chosen = found.filter(which)
+        return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["kept"]), "left_semi")
 
     return rows("n = 1").unionAll(rows("n > 1").distinct())

@@ -111,9 +111,19 @@ def train_language_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -
             if total:
                 yield pa.record_batch([pa.array(list(total)), pa.array([x.astype(np.float64).tobytes() for x in total.values()])], ["lang", "sums"])
 
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total: dict[str, np.ndarray] = {}
+            for batch in batches:
+                for language, sums in zip(batch.column("lang").to_pylist(), batch.column("sums")):
+                    total[language] = total.get(language, 0) + np.frombuffer(sums.as_buffer())
+            if total:
+                yield pa.record_batch([pa.array(list(total)), pa.array([x.tobytes() for x in total.values()])], ["lang", "sums"])
+
+        # One row per language reaches the driver, however many tasks have counted.
+        schema = "lang string, sums binary"
         out = np.zeros((len(languages), width))
-        for row in chosen.mapInArrow(run, "lang string, sums binary").toLocalIterator():
-            out[index[row["lang"]]] += np.frombuffer(row["sums"])
+        for row in chosen.mapInArrow(run, schema).repartition(F.col("lang")).mapInArrow(add, schema).collect():
+            out[index[row["lang"]]] = np.frombuffer(row["sums"])
         return out
 
     if len(languages) < 2:
