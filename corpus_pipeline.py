@@ -19,8 +19,10 @@ from cardlake.tables import read
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without a recognisable language: those with no text or no letter."""
-    found = identify_language(docs, train_language_model(docs))
-    return found.filter(found["lang_pred"] != UNDETERMINED).select(*docs.columns)
+    # columns of any name pass through: only the text keeps its own meanwhile
+    names = [c if c == "text" else f"column_{k}" for k, c in enumerate(docs.columns)]
+    found = identify_language(docs.toDF(*names), train_language_model(docs))
+    return found.filter(found["lang_pred"] != UNDETERMINED).select(*names).toDF(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
