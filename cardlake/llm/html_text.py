@@ -18,7 +18,7 @@ HOST = r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 
 
 def host_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
-    """One wrapper per host: host, pattern, path, fixed.
+    """One wrapper per host: host, pattern, path.
 
     pages: host and html. A wrapper is learnt from about `pages_per_host` pages of its
     host, taken by a hash, so a host with very many pages needs no more room than others.
@@ -29,10 +29,10 @@ def host_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> Dat
     chosen = known.join(count, "host").filter(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < F.lit(pages_per_host) / F.col("n") * (1 << 30))
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper, path, fixed = infer(sorted(group["html"]))
-        return pd.DataFrame({"host": group["host"].iloc[:1], "pattern": [wrapper.pattern()], "path": [path], "fixed": [fixed]})
+        wrapper, path = infer(sorted(group["html"]))
+        return pd.DataFrame({"host": group["host"].iloc[:1], "pattern": [wrapper.pattern()], "path": [path]})
 
-    return chosen.select("host", "html").groupBy("host").applyInPandas(learn, "host string, pattern string, path array<string>, fixed array<string>")
+    return chosen.select("host", "html").groupBy("host").applyInPandas(learn, "host string, pattern string, path array<string>")
 
 
 def main_text(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
@@ -49,8 +49,8 @@ def main_text(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFra
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
-            text = [article(*x) for x in zip(*(part.column(c).to_pylist() for c in ("html", "path", "fixed")))]
+            text = [article(*x) for x in zip(*(part.column(c).to_pylist() for c in ("html", "path")))]
             yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(text, pa.string()), pa.array(map(len, text), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    joined = hosted.join(wrappers.select("host", "path", "fixed"), "host", "left")
-    return joined.select("page_id", "url", "html", "path", "fixed").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    joined = hosted.join(wrappers.select("host", "path"), "host", "left")
+    return joined.select("page_id", "url", "html", "path").mapInArrow(extract, "page_id long, url string, text string, n_chars long")

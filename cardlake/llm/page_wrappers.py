@@ -2,7 +2,7 @@
 
 The pages' element trees are aligned one after another. What only some pages have
 becomes optional, equal neighbours become a repeated group, and texts that differ become slots.
-The wrapper then tells where the article is, and which texts in it belong to the template.
+The wrapper then tells where the article is.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from difflib import SequenceMatcher
 RAW = "script|style|noscript|template|textarea|iframe|svg|object|title"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"<]*\"|'[^'<]*')*)>|</?[a-zA-Z][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-zA-Z][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
@@ -28,7 +28,8 @@ ASIDE = frozenset((
     "navbar navigation breadcrumb breadcrumbs sidebar masthead cookie cookies consent notice notices alert newsletter subscribe signup "
     "comment comments respond reply replies discussion related share sharing social widget popup modal overlay copyright login search pagination toolbar"
 ).split())
-FIXED_PAGES = 6
+# deeper elements hang side by side below this level, so that no page nests too deep to be walked
+DEEPEST = 150
 
 
 @dataclass
@@ -65,7 +66,10 @@ def parse(page: str) -> Node:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            stack[-1].children.append(Node("", text, letters=len(text)))
+            own = Node("", text, letters=len(text))
+            if len(stack) > DEEPEST:
+                own = Node(stack[-1].name, children=[own])
+            stack[min(len(stack), DEEPEST) - 1].children.append(own)
 
     for token in TOKEN.finditer(page):
         tag = token[3]
@@ -92,7 +96,10 @@ def parse(page: str) -> Node:
                 stack.pop()
             names = _names(token[4])
             node = Node(f"{tag}.{names}" if names else tag)
-            stack[-1].children.append(node)
+            if len(stack) < DEEPEST:
+                stack[-1].children.append(node)
+            elif len(stack) > DEEPEST:
+                node.name = ".".join([node.name, *sorted(ASIDE & stack[-1].words())])
             if token[4][-1:] != "/":
                 stack.append(node)
     flush()
@@ -196,19 +203,16 @@ def blocks(root: Node, path: list[str]) -> list[str] | None:
     return out if found else None
 
 
-def infer(pages: list[str]) -> tuple[Node, list[str], list[str]]:
-    """Wrapper of a host's pages, path of the article, and texts in it that the template repeats on every page."""
+def infer(pages: list[str]) -> tuple[Node, list[str]]:
+    """Wrapper of a host's pages and path of the article in it."""
     trees = [parse(x) for x in dict.fromkeys(pages)]
     wrapper = fold(trees[0])
     for tree in trees[1:]:
         wrapper = merge(wrapper, fold(tree))
-    path = article_path(wrapper)
-    texts = {tuple(x) for tree in trees if (x := blocks(tree, path))}
-    fixed = set.intersection(*map(set, texts)) if len(texts) >= FIXED_PAGES else set()
-    return wrapper, path, sorted(fixed)
+    return wrapper, article_path(wrapper)
 
 
-def article(page: str | None, path: list[str] | None, fixed: list[str] | None) -> str:
+def article(page: str | None, path: list[str] | None) -> str:
     """The article's text: one line per block."""
     if not page:
         return ""
@@ -216,4 +220,4 @@ def article(page: str | None, path: list[str] | None, fixed: list[str] | None) -
     found = blocks(tree, path) if path else None
     if found is None:
         found = blocks(tree, article_path(fold(tree)))
-    return "\n".join(x for x in found or () if x not in (fixed or ()))
+    return "\n".join(found or ())

@@ -36,10 +36,18 @@ def page(k):
 
 
 def test_wrapper_finds_the_article():
-    wrapper, path, fixed = infer([page(k) for k in range(8)])
-    assert path[-1] == "div.x" and fixed == ["Read it in our shop"] and "#text" in wrapper.pattern()
-    assert article(page(9), path, fixed).split("\n") == ["Title 9", f"Story 9 & {'more ' * 40}9 end"]
-    assert article(None, path, fixed) == "" == article("<p", None, None)
+    wrapper, path = infer([page(k) for k in range(8)])
+    assert path[-1] == "div.x" and "#text" in wrapper.pattern()
+    assert article(page(9), path).split("\n") == ["Title 9", f"Story 9 & {'more ' * 40}9 end", "Read it in our shop"]
+    assert article(None, path) == "" == article("<p", None)
+
+
+def test_odd_markup_loses_no_text():
+    deep = "<div>" * 5000 + "<p>a</p>b<nav><div>menu</div></nav><p>c" + "</div>" * 5000 + "<p>end"
+    assert article(deep, None).split("\n") == ["a", "b", "c", "end"]
+    assert infer([deep, deep + "<p>more"])[0].pattern()
+    assert article('<article title="a<b > c">x</article><div>nav</div>', None) == "x"
+    assert article("<p title='<p>'>one</p><p>two</p>", None) == "one\ntwo"
 
 
 def test_main_text(spark):
