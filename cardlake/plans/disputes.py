@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cardlake.functions import codes
 from cardlake.functions.dates import as_date, ts_lit
 from cardlake.operators.joins import sized_broadcast
+from cardlake.sources.files import move_files
 from cardlake.tables import distinct_ledger
 
 DEFAULT_MERCHANT_MID = "2000000000"
@@ -263,10 +264,10 @@ def three_ds_authorisations(auth: DataFrame, merchant_id: int = 1000000000,
 PACK_REPORTS = ("chargeback", "allocation", "collaboration")
 
 
-def _create_header_file(spark, folder: str, columns: list[str]) -> None:
+def _create_header_file(spark, name: str, columns: list[str]) -> None:
     """Create a header-only CSV for a merchant whose report has no rows."""
     jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/part-00000-empty.csv")
+    path = jvm.org.apache.hadoop.fs.Path(name)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     out = fs.create(path, True)
     out.write(bytearray((",".join(columns) + "\n").encode("utf-8")))
@@ -278,9 +279,8 @@ def dispute_packs(ledger: DataFrame, auth: DataFrame, reasons: DataFrame, subscr
     """Write every subscribed merchant's chargeback, allocation and collaboration reports.
 
     All merchants are computed in one pass per report (no per-merchant
-    query) and written partitioned by merchant; each report folder is
-    named by report and end date, and each merchant's file lies under
-    ``mid=<merchant>``. ``subscriptions`` has (mid, frequency). Returns one
+    query) and written partitioned by merchant; then every merchant's file gets a
+    name of merchant, report and end date. ``subscriptions`` has (mid, frequency). Returns one
     row per subscription and report with the rows written (0 allowed).
     """
     spark = ledger.sparkSession
@@ -295,18 +295,20 @@ def dispute_packs(ledger: DataFrame, auth: DataFrame, reasons: DataFrame, subscr
     }
     out = None
     for name, df in reports.items():
-        folder = f"{out_dir}/{name}_{end.strftime('%Y%m%d')}"
+        folder = f"{out_dir}/{name}_{end:%Y%m%d}"
         mine = df.join(sized_broadcast(subs.select("mid")), "mid", "left_semi")
         mine.repartition("mid").write.mode("overwrite").option("header", True) \
             .partitionBy("mid").csv(folder)
         written = spark.read.schema(mine.schema).option("header", True).csv(folder) \
-                       .groupBy(F.col("mid").cast("string").alias("mid")) \
+                       .groupBy(F.col("mid").cast("string").alias("mid"), F.col("_metadata.file_path").alias("part")) \
                        .agg(F.count(F.lit(1)).alias("row_count"))
         rows = subs.join(written, "mid", "left").select(
             "mid", F.lit(name).alias("report"), F.lit(end).alias("period_end"),
             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
-            F.concat(F.lit(f"{folder}/mid="), F.col("mid")).alias("file_name"))
+            F.concat(F.lit(f"{folder}/"), F.col("mid"), F.lit(f"_{name}_{end:%Y%m%d}.csv")).alias("file_name"), "part")
         rows = rows.checkpoint()
+        move_files(rows.filter("part is not null"))
+        rows = rows.drop("part")
         # Subscribers without rows still receive a file holding only the header.
         columns = [c for c in df.columns if c != "mid"]
         for r in rows.filter(F.col("row_count") == 0).select("file_name").toLocalIterator():

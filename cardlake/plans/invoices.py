@@ -64,7 +64,7 @@ def visa_invoice_analysis(invoices: DataFrame, bin_map: DataFrame, billing_ids:
     """Cost and VAT in GBP on the invoice date (NULL without a rate), BIN and status.
 
     The BIN comes from the map by invoice account and ``coalesce(mapping,
-    entity_id)``, falling back to the account's default BIN. Invoices mark a
+    entity_id)``, falling back to the account's default BIN, then to the entity id. Invoices mark a
     line as 'previously collected' or 'current billing'; the status says so
     with the settlement entity, and is 'Check' for any other mark.
     """
@@ -89,7 +89,7 @@ def visa_invoice_analysis(invoices: DataFrame, bin_map: DataFrame, billing_ids:
     return inv.select(
         "invoice_date", "invoice_account", "entity_id", "mapping", "billing_line", "billing_currency",
         "total", "tax",
-        F.coalesce(F.col("_bin_key_map"), default_bin).alias("bin"),
+        F.coalesce(F.col("_bin_key_map"), default_bin, F.col("entity_id")).alias("bin"),
         "settlement_entity", "product_actual", "processor_actual", "recovery", "new_fee_guide_type",
         F.col("rate").alias("gbp_rate"),
         F.round(F.col("total") * F.col("rate"), 4).cast("decimal(18,4)").alias("cost_gbp"),

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.codes import CARD_NOT_PRESENT_CLASSES
+from cardlake.functions.dates import as_date
 from cardlake.operators.aggregates import store_last_activity
 from cardlake.operators.joins import either_key_join, sized_broadcast
 from cardlake.operators.scope import settled_scope
 from cardlake.operators.windows import latest_per_key
 from cardlake.plans.relations import merchant_addresses, settlement_currency
+from cardlake.sources.files import write_single_csv
 from cardlake.tables import distinct_postings
 
 FEED_TYPES = ("Sale", "Sale with Cashback", "Refund", "Representment")
@@ -70,14 +72,13 @@ def partner_daily_transactions(postings: DataFrame, merchants: DataFrame, termin
 
 def partner_merchant_profiles(postings: DataFrame, merchants: DataFrame, ledger: DataFrame,
                               groups: DataFrame) -> DataFrame:
-    """One profile per active direct GB merchant and first-transaction date.
+    """One profile per direct GB merchant with settled activity and first-transaction date.
 
     Company, cleaned addresses and the payment account group with the
     highest id among the merchant's stores' ledger entries. Personal fields
     are blank placeholders.
     """
-    active = distinct_postings(postings.select("datalakeid", "businessid", "relationship", "merchantcountrycode",
-                                               "firsttransactiondate")).filter(
+    active = settled_scope(postings, FEED_TYPES).filter(
         (F.upper("relationship") == "DIRECT") & (F.upper("merchantcountrycode") == "GB"))
     firsts = active.select("businessid", "firsttransactiondate").distinct()
     addr = merchant_addresses(merchants)
@@ -107,9 +108,7 @@ def export_partner_day(feed: DataFrame, day, out_dir: str) -> DataFrame:
     computed in parallel; only the final write runs as one task, because
     the partner expects a single file per day.
     """
-    spark = feed.sparkSession
-    d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
-    path = f"{out_dir}/transactions_{d.strftime('%Y%m%d')}"
+    d = as_date(day)
     rows = feed.filter(F.col("transaction_date") == F.lit(d))
-    rows.repartition(1).write.mode("overwrite").option("header", True).csv(path)
-    return spark.read.schema(rows.schema).option("header", True).csv(path)
+    path = write_single_csv(rows.repartition(1), out_dir, f"transactions_{d:%Y%m%d}.csv")
+    return feed.sparkSession.read.schema(rows.schema).option("header", True).csv(path)

@@ -169,6 +169,7 @@ def interchange_recon_summary(matches: DataFrame) -> DataFrame:
     return agg.withColumns({
         "amount_delta_gbp": amount_delta,
         "fee_delta_gbp": fee_delta,
+        "count_variance": F.when(F.col("matched_rows") == 0, F.lit(1)).otherwise(F.col("rows") - F.col("matched_rows")),
         "amount_variance": variance("amount_gbp", "clearing_amount_gbp"),
         "fee_variance": variance("interchange_gbp", "clearing_fee_gbp"),
         "edp_variance": variance("interchange_gbp", "ordinary_fee_gbp"),
