@@ -295,11 +295,20 @@ def one_per_component(docs: DataFrame, percent: int = 90, n: int = 3) -> DataFra
 
     Documents without words all stay. Of equal rows one stays; different texts under one doc_id stay together.
     """
-    found = jaccard_components(docs, percent, n).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    found = stored(found.groupBy(F.col("doc_id").alias("kept")).agg(F.count(F.lit(1)).alias("n")), "jaccard-kept")
-
-    def rows(which: str) -> DataFrame:
-        chosen = found.filter(which)
-        return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["kept"]), "left_semi")
-
-    return rows("n = 1").unionAll(rows("n > 1").distinct())
+    found = jaccard_components(docs, percent, n)
+    named = F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    # ids that go, or whose equal rows become one; all others stay as they are
+    special = stored(found.groupBy("doc_id").agg(named.alias("times")).filter("times != 1"), "jaccard-special")
+    names = [f"column_{k}" for k in range(len(docs.columns))]
+    own_id = names[docs.columns.index("doc_id")]
+    rows = docs.toDF(*names).withColumn("h", F.xxhash64(own_id))
+    keys = special.select(F.xxhash64("doc_id").alias("h"))
+    # most rows surely have no such id and need no join, so their texts are not shuffled
+    clear, doubtful = (present(rows, keys, keep) for keep in (False, True))
+
+    def joined(which: str, how: str) -> DataFrame:
+        chosen = special.filter(which)
+        return doubtful.join(chosen, doubtful[own_id].eqNullSafe(chosen["doc_id"]), how)
+
+    kept = clear.unionAll(joined("true", "left_anti")).unionAll(joined("times > 1", "left_semi").distinct())
+    return kept.select(*names).toDF(*docs.columns)
