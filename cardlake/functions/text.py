@@ -45,21 +45,6 @@ def collapse_commas(col: Column) -> Column:
     return F.regexp_replace(col, ",{2,}", ",")
 
 
-def sql_literal(value) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("'", "''") + "'"
-    return str(value)
-
-
-def in_values(sql_expression: str, values) -> Column:
-    """``<expression> IN (<values>)`` built as one SQL expression.
-
-    Long constant lists (country groups, type lists) then cost one call to
-    build instead of one per value.
-    """
-    return F.expr(f"{sql_expression} IN ({', '.join(sql_literal(v) for v in values)})")
-
-
 def normalised_key(col: Column) -> Column:
     """A text join key compared loosely: lower-cased, '^' removed, NULL as ''."""
     return F.coalesce(F.regexp_replace(F.lower(col), r"\^", ""), F.lit(""))
