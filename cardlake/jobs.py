@@ -210,31 +210,27 @@ def settlement_report_headers(spark: SparkSession, root: str) -> DataFrame:
 
 def settlement_section_paths(spark: SparkSession, root: str) -> DataFrame:
     """Enclosing section titles of every settlement record, outermost first."""
-    return settlement.section_paths(_settlement_tagged(spark, root), read(spark, root, "network_file_lines"))
+    return settlement.section_paths(_settlement_tagged(spark, root))
 
 
 def vss_110_settlement_summary(spark: SparkSession, root: str) -> DataFrame:
     """Settlement summary records with headers and section path."""
-    lines = read(spark, root, "network_file_lines")
-    return settlement.vss_records(settlement.line_tags(settlement.segments(lines)), "VSS-110", lines=lines)
+    return settlement.parse_settlement(read(spark, root, "network_file_lines"), ["VSS-110"])["VSS-110"]
 
 
 def vss_120_interchange_value(spark: SparkSession, root: str) -> DataFrame:
     """Interchange value records with headers, clearing currency and section path."""
-    lines = read(spark, root, "network_file_lines")
-    return settlement.vss_records(settlement.line_tags(settlement.segments(lines)), "VSS-120", lines=lines)
+    return settlement.parse_settlement(read(spark, root, "network_file_lines"), ["VSS-120"])["VSS-120"]
 
 
 def vss_130_reimbursement_fees(spark: SparkSession, root: str) -> DataFrame:
     """Reimbursement fee records with headers and section path."""
-    lines = read(spark, root, "network_file_lines")
-    return settlement.vss_records(settlement.line_tags(settlement.segments(lines)), "VSS-130", lines=lines)
+    return settlement.parse_settlement(read(spark, root, "network_file_lines"), ["VSS-130"])["VSS-130"]
 
 
 def vss_140_network_charges(spark: SparkSession, root: str) -> DataFrame:
     """Network charge records with headers and section path."""
-    lines = read(spark, root, "network_file_lines")
-    return settlement.vss_records(settlement.line_tags(settlement.segments(lines)), "VSS-140", lines=lines)
+    return settlement.parse_settlement(read(spark, root, "network_file_lines"), ["VSS-140"])["VSS-140"]
 
 
 def settlement_report_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -8,21 +8,25 @@ Steps, each a DataFrame function over ``(filename, line_number, text)``:
 4. ``section_paths``: indented section titles above each record.
 5. ``vss_records``: fixed-column slices of the record lines of one report type.
 
-Files are segmented once and the four record tables are projections of the
-same tagged lines. Segmentation uses blocked running counts, so no file is
-processed in a single task; the per-report windows of steps 2 and 4 hold one
-printed report each.
+The few lines that open or close a report give its first and last line; all
+other lines find their report by a join on blocks of lines, so no order of
+whole files is needed. ``parse_settlement`` does this once and keeps the tagged
+lines in the shared checkpoint folder, from which each record table is read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.dates import parse_ddmmmyy
 from cardlake.functions.text import collapse_ws, leading_ws_count, split_blank_runs, strip_ws
 from cardlake.operators.joins import sized_broadcast
-from cardlake.operators.sequence import running_count, running_last
+from cardlake.operators.sequence import running_count
+from cardlake.session import checkpoint_root
 from cardlake.sources.network_files import files_of_kind
 
 REPORT_IDS = ("VSS-110", "VSS-120", "VSS-130", "VSS-140")
@@ -57,8 +61,13 @@ RECORD_LAYOUTS = {
 # Header fields carried onto every record, and per-report extras.
 COMMON_HEADERS = ("reporting_for", "proc_date", "rollup_to", "report_date", "funds_xfer_entity",
                   "settlement_currency")
+EXTRA_HEADERS = {"VSS-110": ("funds_transfer_amount",), "VSS-120": ("clearing_currency",)}
 DATE_HEADERS = ("proc_date", "report_date")
 
+JOIN_BLOCK = 1_000  # lines per block when lines look for their report
+SECTION_BLOCK = 50_000  # lines of one report walked by one task
+OPEN_SECTIONS = "array<struct<indent:int,title:string>>"
+
 
 def segments(lines: DataFrame) -> DataFrame:
     """Lines of complete reports with ``report_seq`` and ``report_id``.
@@ -66,29 +75,37 @@ def segments(lines: DataFrame) -> DataFrame:
     A report opens at a 'REPORT ID:' line met outside a report and closes at
     its 'END OF ... REPORT' footer; page headers inside do not split it, text
     outside reports is ignored and a report left open at file end is dropped.
-    Counting footers before each line gives segments that end at a footer;
-    a segment's report starts at its first opener.
     """
+    text = F.col("text")
     kept = files_of_kind(lines, "settlement").select("filename", "line_number", "text") \
-        .filter((strip_ws(F.col("text")) != "") & ~F.col("text").contains("CAUTION:"))
-    kept = kept.withColumns({
-        "_closer": F.col("text").rlike("END OF .* REPORT"),
-        "_opener": F.col("text").contains("REPORT ID:"),
-    })
-    kept = running_count(kept, ["filename"], "line_number", "_closer", "_seg", inclusive=False)
-    per_seg = kept.groupBy("filename", "_seg").agg(
+        .filter((strip_ws(text) != "") & ~text.contains("CAUTION:"))
+    reports = _report_bounds(kept)
+    spans = reports.withColumn("_block", F.explode(F.sequence(
+        F.floor(F.col("_first") / JOIN_BLOCK), F.floor(F.col("_last") / JOIN_BLOCK))))
+    placed = kept.withColumn("_block", F.floor(F.col("line_number") / JOIN_BLOCK))
+    return placed.join(sized_broadcast(spans), ["filename", "_block"]) \
+        .filter(F.col("line_number").between(F.col("_first"), F.col("_last"))) \
+        .select("filename", "report_seq", "report_id", "line_number", "text")
+
+
+def _report_bounds(kept: DataFrame) -> DataFrame:
+    """First and last line, id and number of each complete report.
+
+    Footers counted before a line give stretches that end at a footer; a
+    stretch's report starts at its first opening line.
+    """
+    text = F.col("text")
+    marks = kept.withColumns({"_closer": text.rlike("END OF .* REPORT"), "_opener": text.contains("REPORT ID:")}) \
+        .filter(F.col("_closer") | F.col("_opener"))
+    marks = running_count(marks, ["filename"], "line_number", "_closer", "_stretch", inclusive=False)
+    reports = marks.groupBy("filename", "_stretch").agg(
         F.min(F.when(F.col("_opener"), F.struct("line_number", "text"))).alias("_open"),
-        F.max(F.col("_closer").cast("int")).alias("_closed"),
-    ).filter(F.col("_open").isNotNull() & (F.col("_closed") == 1))
-    per_seg = per_seg.select(
-        "filename", "_seg",
-        F.col("_open.line_number").alias("_open_line"),
+        F.max(F.when(F.col("_closer"), F.col("line_number"))).alias("_last"),
+    ).filter(F.col("_open").isNotNull() & F.col("_last").isNotNull())
+    return reports.select(
+        "filename", F.col("_open.line_number").alias("_first"), "_last",
         F.try_element_at(split_blank_runs(strip_ws(F.col("_open.text"))), F.lit(2)).alias("report_id"),
-        F.row_number().over(Window.partitionBy("filename").orderBy("_seg")).cast("int").alias("report_seq"),
-    )
-    out = kept.join(sized_broadcast(per_seg), ["filename", "_seg"], "inner") \
-              .filter(F.col("line_number") >= F.col("_open_line"))
-    return out.select("filename", "report_seq", "report_id", "line_number", "text")
+        F.row_number().over(Window.partitionBy("filename").orderBy("_stretch")).cast("int").alias("report_seq"))
 
 
 def _heading(report_id: Column, text: Column) -> Column:
@@ -113,65 +130,99 @@ def line_tags(segmented: DataFrame) -> DataFrame:
     return segmented.withColumn("tag", tag)
 
 
-def headers(tagged: DataFrame) -> DataFrame:
-    """Header key/value pairs per report; the value on the latest line wins."""
-    h = tagged.filter(F.col("tag") == "header").select(
-        "filename", "report_seq", "report_id", "line_number",
-        F.explode(split_blank_runs(F.regexp_replace(strip_ws(F.col("text")), r":\s+", ":"))).alias("token"))
-    h = h.filter(F.col("token").contains(":")).select(
+def _header_pairs(tagged: DataFrame) -> DataFrame:
+    """Each key and value of the header lines with its ``place``: line, then order on the line."""
+    pairs = tagged.filter(F.col("tag") == "header").select(
         "filename", "report_seq", "report_id", "line_number",
+        F.posexplode(split_blank_runs(F.regexp_replace(strip_ws(F.col("text")), r":\s+", ":"))).alias("n", "token"))
+    return pairs.filter(F.col("token").contains(":")).select(
+        "filename", "report_seq", "report_id", F.struct("line_number", "n").alias("place"),
         F.regexp_replace(F.lower(F.regexp_extract("token", r"^([^:]*):", 1)), " ", "_").alias("key"),
         F.regexp_extract("token", r"^[^:]*:(.*)$", 1).alias("value"),
     ).filter(F.col("key") != "page")
-    return h.groupBy("filename", "report_seq", "report_id", "key").agg(
-        F.max_by("value", "line_number").alias("value"))
 
 
-def section_paths(tagged: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def headers(tagged: DataFrame) -> DataFrame:
+    """Header key/value pairs per report; the last value printed for a key wins."""
+    return _header_pairs(tagged).groupBy("filename", "report_seq", "report_id", "key").agg(
+        F.max_by("value", "place").alias("value"))
+
+
+def _walk_sections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the sections open at each line, outermost first, within its block.
+
+    A section closes those at its own or a deeper indent. A record (no title)
+    sees the open sections with a smaller indent than its own.
+    """
+    place, sections = None, []
+    kind = pa.list_(pa.struct([("indent", pa.int32()), ("title", pa.string())]))
+    for batch in batches:
+        found = []
+        names = ("filename", "report_seq", "block", "indent", "title")
+        for *here, indent, title in zip(*(batch.column(n).to_pylist() for n in names)):
+            if here != place:
+                place, sections = here, []
+            above = [s for s in sections if s["indent"] < indent]
+            if title is not None:
+                above.append({"indent": indent, "title": title})
+                sections = above
+            found.append(above)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], [*batch.schema.names, "sections"])
+
+
+def _with_sections(tagged: DataFrame, block_lines: int = SECTION_BLOCK) -> DataFrame:
+    """Record lines with ``sections``, the array of sections that enclose each.
+
+    Tasks walk blocks of lines, so that no task needs a whole report. The open
+    sections of one block and those of the next merge into one array: what the
+    later block opened closes all at its first entry's indent or deeper.
+    """
+    title = F.when(F.col("tag") == "section", collapse_ws(F.col("text")))
+    rows = tagged.filter(F.col("tag").isin("section", "record")).select(
+        "filename", "report_seq", F.floor(F.col("line_number") / block_lines).alias("block"), "line_number",
+        leading_ws_count(F.col("text")).cast("int").alias("indent"), title.alias("title"),
+        F.when(F.col("tag") == "record", F.col("text")).alias("text"))
+
+    def walked(part: DataFrame) -> DataFrame:
+        ordered = part.repartition("filename", "report_seq", "block") \
+            .sortWithinPartitions("filename", "report_seq", "line_number")
+        return ordered.mapInArrow(_walk_sections, ", ".join(
+            f"{f.name} {f.dataType.simpleString()}" for f in part.schema) + f", sections {OPEN_SECTIONS}")
+
+    # the sections still open after each block; NULL where it has none
+    section_line = F.when(F.col("title").isNotNull(), F.col("line_number"))
+    ends = walked(rows.drop("text")).groupBy("filename", "report_seq", "block").agg(
+        F.max_by("sections", section_line).alias("_open"))
+    before = Window.partitionBy("filename", "report_seq").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    outer = ends.select("filename", "report_seq", "block", F.aggregate(
+        F.collect_list("_open").over(before), F.array().cast(OPEN_SECTIONS),
+        lambda done, block: _joined_sections(done, block, block[0]["indent"])).alias("_outer")) \
+        .filter(F.size("_outer") > 0)
+    inner, indent = F.col("sections"), F.col("indent")
+    nearest = F.coalesce(F.try_element_at(inner, F.lit(1))["indent"], indent)
+    return walked(rows).filter(F.col("title").isNull()) \
+        .join(sized_broadcast(outer), ["filename", "report_seq", "block"], "left") \
+        .select("filename", "report_seq", "line_number", "text", _joined_sections(
+            F.coalesce("_outer", F.array().cast(OPEN_SECTIONS)), inner, nearest).alias("sections"))
+
+
+def _joined_sections(outer: Column, inner: Column, indent: Column) -> Column:
+    """Sections of earlier blocks that stay open above ``indent``, then those of this block."""
+    return F.concat(F.filter(outer, lambda s: s["indent"] < indent), inner)
+
+
+def _hierarchy(sections: Column) -> list[Column]:
+    return [F.coalesce(F.try_element_at(sections, F.lit(i))["title"], F.lit("")).alias(f"hierarchy_{i}")
+            for i in range(1, HIERARCHY_LEVELS + 1)]
+
+
+def section_paths(tagged: DataFrame, block_lines: int = SECTION_BLOCK) -> DataFrame:
     """For each record, the titles of the enclosing sections, outermost first.
 
     Walking back from a record keeps each section whose indent is below the
-    last kept one. Equivalently, keep per indent level the latest section
-    before the record; a level belongs to the path when its latest section is
-    below the record's indent and later than every section of a shallower
-    level. Blocked running ``last`` values per level give that without
-    holding a whole report in one task.
+    last kept one.
     """
-    df = tagged.select("filename", "report_seq", "line_number", "text", "tag") \
-        .withColumn("_indent", leading_ws_count(F.col("text")))
-    # The plan needs one column per section indent. A section has no colon
-    # and at most 50 characters once stripped, so the indents of such lines
-    # in the input files are a small superset (bounded by the line width),
-    # read from the raw lines without running the segmentation.
-    if lines is not None:
-        candidates = (files_of_kind(lines, "settlement")
-                      .filter(~F.col("text").contains(":")
-                              & (F.length(strip_ws(F.col("text"))) <= SECTION_MAX_CHARS)
-                              & (strip_ws(F.col("text")) != ""))
-                      .select(leading_ws_count(F.col("text")).alias("i")).distinct())
-    else:
-        candidates = df.filter(F.col("tag") == "section").select(F.col("_indent").alias("i")).distinct()
-    levels = sorted(r[0] for r in candidates.collect())
-    is_section = F.col("tag") == "section"
-    values = {f"_lv{lv}": F.when(is_section & (F.col("_indent") == lv),
-                                 F.struct(F.col("line_number").alias("pos"),
-                                          collapse_ws(F.col("text")).alias("title")))
-              for lv in levels}
-    if values:
-        df = running_last(df, ["filename", "report_seq"], "line_number", values)
-    recs = df.filter(F.col("tag") == "record")
-    entries = []
-    shallower_max = F.lit(-1).cast("long")
-    for lv in levels:
-        cur = F.col(f"_lv{lv}")
-        keep = cur.isNotNull() & (F.lit(lv) < F.col("_indent")) & (cur["pos"] > shallower_max)
-        entries.append(F.when(keep, cur["title"]))
-        shallower_max = F.greatest(shallower_max, F.coalesce(cur["pos"], F.lit(-1).cast("long")))
-    path = F.filter(F.array(*entries), lambda x: x.isNotNull()) if entries else F.array().cast("array<string>")
-    recs = recs.withColumn("_path", path)
-    cols = [F.coalesce(F.try_element_at(F.col("_path"), F.lit(i)), F.lit("")).alias(f"hierarchy_{i}")
-            for i in range(1, HIERARCHY_LEVELS + 1)]
-    return recs.select("filename", "line_number", *cols)
+    return _with_sections(tagged, block_lines).select("filename", "line_number", *_hierarchy(F.col("sections")))
 
 
 def _number(raw: Column, kind: str) -> Column:
@@ -189,41 +240,34 @@ def _record_fields(report_id: str) -> list[Column]:
     return out
 
 
-def vss_records(tagged: DataFrame, report_id: str, hdrs: DataFrame | None = None,
-                paths: DataFrame | None = None, lines: DataFrame | None = None) -> DataFrame:
+def vss_records(tagged: DataFrame, report_id: str) -> DataFrame:
     """Record rows of one report type with header fields and the section path."""
-    # Headers and paths are per report, so only this report type's lines are needed.
-    mine_lines = tagged.filter(F.col("report_id") == report_id)
-    hdrs = headers(mine_lines) if hdrs is None else hdrs
-    paths = section_paths(mine_lines, lines) if paths is None else paths
-    extra = {"VSS-110": ("funds_transfer_amount",), "VSS-120": ("clearing_currency",)}.get(report_id, ())
-    wanted = list(COMMON_HEADERS) + list(extra)
-    mine = hdrs.filter(F.col("report_id") == report_id)
-    pivot = mine.groupBy("filename", "report_seq").agg(
-        *[F.max(F.when(F.col("key") == k, F.col("value"))).alias(f"_h_{k}") for k in wanted])
-    recs = tagged.filter((F.col("report_id") == report_id) & (F.col("tag") == "record"))
-    recs = recs.join(pivot, ["filename", "report_seq"], "left").join(paths, ["filename", "line_number"], "left")
-    header_cols = []
-    for k in COMMON_HEADERS:
-        v = F.col(f"_h_{k}")
-        header_cols.append((parse_ddmmmyy(v) if k in DATE_HEADERS else v).alias(k))
-    hier = [F.col(f"hierarchy_{i}") for i in range(1, HIERARCHY_LEVELS + 1)]
-    fields = _record_fields(report_id)
+    mine = tagged.filter(F.col("report_id") == report_id)
+    extra = EXTRA_HEADERS.get(report_id, ())
+    fields = _header_pairs(mine).groupBy("filename", "report_seq").agg(*[
+        F.max_by(F.when(F.col("key") == k, F.col("value")), F.when(F.col("key") == k, F.col("place"))).alias(k)
+        for k in (*COMMON_HEADERS, *extra)])
+    recs = _with_sections(mine).join(sized_broadcast(fields), ["filename", "report_seq"], "left")
+    common = [(parse_ddmmmyy(F.col(k)) if k in DATE_HEADERS else F.col(k)).alias(k) for k in COMMON_HEADERS]
+    first, last = [], []
     if report_id == "VSS-110":
-        tail = [F.coalesce(F.col("_h_funds_transfer_amount"), F.lit("")).alias("funds_transfer_amount")]
-        return recs.select("filename", "line_number", *header_cols, *tail, *hier, *fields)
+        first = [F.coalesce("funds_transfer_amount", F.lit("")).alias("funds_transfer_amount")]
     if report_id == "VSS-120":
-        return recs.select("filename", "line_number", *header_cols, *hier, *fields,
-                           F.col("_h_clearing_currency").alias("clearing_currency"))
-    return recs.select("filename", "line_number", *header_cols, *hier, *fields)
+        last = [F.col("clearing_currency")]
+    return recs.select("filename", "line_number", *common, *first, *_hierarchy(F.col("sections")),
+                       *_record_fields(report_id), *last)
 
 
-def parse_settlement(lines: DataFrame) -> dict[str, DataFrame]:
-    """All four record tables from one segmentation and tagging of the files."""
-    tagged = line_tags(segments(lines))
-    hdrs = headers(tagged)
-    paths = section_paths(tagged, lines)
-    return {rid: vss_records(tagged, rid, hdrs, paths) for rid in REPORT_IDS}
+def parse_settlement(lines: DataFrame, report_ids: Iterable[str] = REPORT_IDS) -> dict[str, DataFrame]:
+    """The record tables of the given report types, from one segmentation of the files.
+
+    The tagged lines of these reports are kept in the shared checkpoint folder,
+    so that no record table segments the files again.
+    """
+    checkpoint_root(lines.sparkSession)
+    wanted = segments(lines).filter(F.col("report_id").isin(*report_ids))
+    tagged = line_tags(wanted).checkpoint()
+    return {rid: vss_records(tagged, rid) for rid in report_ids}
 
 
 # Reference SQL (DuckDB) for the settlement parsing, used to test it. It

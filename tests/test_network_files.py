@@ -1,6 +1,7 @@
 """Clearing, settlement and reject parsing on small files built in the test."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -80,7 +81,7 @@ def test_settlement_segments_ignore_text_outside_and_unterminated_reports(spark)
     assert "text after a footer" not in texts and "stray text before any report" not in texts
 
 
-def _paths(spark, spec):
+def _paths(spark, spec, **how):
     """spec: list of (kind, indent, title); S is a section, R a record."""
     body = []
     for kind, indent, title in spec:
@@ -90,7 +91,7 @@ def _paths(spark, spec):
         body.append(text)
     df = spark.createDataFrame(_file("settlement/EP747_P.TXT", _report("VSS-110", body)), LINES)
     tagged = settlement.line_tags(settlement.segments(df))
-    rows = sorted(settlement.section_paths(tagged).collect(), key=lambda r: r.line_number)
+    rows = sorted(settlement.section_paths(tagged, **how).collect(), key=lambda r: r.line_number)
     return [[getattr(r, f"hierarchy_{i}") for i in range(1, 11) if getattr(r, f"hierarchy_{i}")] for r in rows]
 
 
@@ -102,6 +103,23 @@ def test_section_paths_walk_back_through_shallower_sections(spark):
     assert _paths(spark, [("S", 0, "A"), ("S", 2, "B"), ("S", 1, "C"), ("R", 3, "r")])[-1] == ["A", "C"]
 
 
+def test_section_paths_are_the_same_however_lines_fall_into_blocks(spark):
+    rng = random.Random(5)
+    spec = [(rng.choice("SR"), rng.randrange(6), f"T{i}") for i in range(120)]
+    expected = []
+    for i, (kind, indent, _) in enumerate(spec):
+        if kind == "R":
+            path = []
+            for before, depth, title in reversed(spec[:i]):
+                if before == "S" and depth < indent:
+                    path.insert(0, title)
+                    indent = depth
+            expected.append(path)
+    assert _paths(spark, spec) == expected
+    assert _paths(spark, spec, block_lines=7) == expected
+    assert _paths(spark, spec, block_lines=1) == expected
+
+
 def test_vss_110_records_headers_and_old_years(spark):
     body = [" INTERCHANGE VALUE", "    ACQUIRER",
             "      NET".ljust(40) + "121,736".rjust(11) + "5,634,027.81".rjust(26) + "6,800,964.29".rjust(26)
