@@ -19,6 +19,7 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 BROADCAST_LIMIT_SETTING = "cardlake.broadcastLimitBytes"
 
 OPEN_END = dt.date(2099, 12, 31)
+HISTORY_COPIES = 32
 
 
 def estimated_size(df: DataFrame) -> int | None:
@@ -36,12 +37,15 @@ def sized_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
     Without an explicit ``limit`` the session setting
     ``cardlake.broadcastLimitBytes`` applies, else ``BROADCAST_LIMIT_BYTES``.
     """
+    return F.broadcast(df) if fits_broadcast(df, limit) else df
+
+
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether the estimated size of ``df`` is known and under the bound of ``sized_broadcast``."""
     if limit is None:
         limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(BROADCAST_LIMIT_BYTES)))
     size = estimated_size(df)
-    if size is not None and size <= limit:
-        return F.broadcast(df)
-    return df
+    return size is not None and size <= limit
 
 
 def effective_dated_join(fact: DataFrame, history: DataFrame, fact_key: Column,
@@ -53,13 +57,24 @@ def effective_dated_join(fact: DataFrame, history: DataFrame, fact_key: Column,
     The key equality makes this a hash or sort-merge join; the inclusive date
     range is a residual condition, so no nested-loop join is planned. An open
     end (NULL) means ``open_end``; overlapping intervals multiply rows.
+
+    A history of checked size is broadcast. A larger one is copied
+    ``HISTORY_COPIES`` times and each fact date meets one of the copies, so
+    that the facts of a hot key are spread over as many tasks.
     """
+    copy_of_date = F.lit(True)
+    if fits_broadcast(history):
+        history = F.broadcast(history)
+    else:
+        history = history.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_COPIES - 1))))
+        copy_of_date = F.pmod(F.xxhash64(fact_date), F.lit(HISTORY_COPIES)).cast("int") == history["_copy"]
     cond = (
-        (fact_key == history[history_key])
+        copy_of_date
+        & (fact_key == history[history_key])
         & (fact_date >= history[start])
         & (fact_date <= F.coalesce(history[end], F.lit(open_end)))
     )
-    return fact.join(history, cond, how)
+    return fact.join(history, cond, how).drop("_copy")
 
 
 def either_key_join(left: DataFrame, left_key: str, right: DataFrame,

@@ -8,8 +8,9 @@ Only buckets the range touches are rewritten. Their new content (target rows
 outside the range plus source rows inside it) is staged under the job's work
 folder first and then swapped in with dynamic partition overwrite, so the
 target is never read and overwritten in the same step. A bucket that the
-source has emptied has nothing to overwrite it with, so in that rare case the
-whole table is staged and rewritten. The bounds are two small aggregates; the
+source has emptied is overwritten by itself with a file without rows; other
+buckets stay as they are. If a run ends between these writes, the same range
+loaded again finishes the work. The bounds are two small aggregates; the
 reads push the range filter into the scan.
 """
 
@@ -30,6 +31,7 @@ from cardlake.sources.ingest import path_exists
 log = logging.getLogger(__name__)
 
 PARTITION = "load_partition"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a NULL partition value
 
 
 def lower_case_names(df: DataFrame) -> DataFrame:
@@ -101,17 +103,14 @@ def _replace_range(source: DataFrame, target_path: str, in_range: Column,
     def staged() -> DataFrame:
         return spark.read.schema(fresh.schema).parquet(staged_path)
 
+    # the emptied buckets come last: until then they tell a repeated run that the range is not done
     old_buckets = touched_old.select(F.col(PARTITION).cast("string")).distinct()
-    if old_buckets.join(staged().select(PARTITION).distinct(), PARTITION, "left_anti").isEmpty():
-        staged().write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(PARTITION).parquet(target_path)
-        return
-    untouched = target.join(sized_broadcast(touched), PARTITION, "left_anti")
-    untouched.select(*fresh.columns).write.mode("append").partitionBy(PARTITION).parquet(staged_path)
-    writer = staged().write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if not staged().isEmpty():  # a partitioned write without rows would leave no file to tell the columns
-        writer = writer.partitionBy(PARTITION)
-    writer.parquet(target_path)
+    emptied = old_buckets.join(staged().select(PARTITION).distinct(), PARTITION, "left_anti").collect()
+    staged().write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(PARTITION).parquet(target_path)
+    no_rows = spark.createDataFrame([], fresh.drop(PARTITION).schema)
+    for (bucket_name,) in emptied:
+        no_rows.write.mode("overwrite").parquet(f"{target_path}/{PARTITION}={bucket_name or NULL_PARTITION}")
 
 
 def _max_of(df: DataFrame | None, expr: Column):

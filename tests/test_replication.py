@@ -116,6 +116,10 @@ def test_file_drop_stream_loads_each_file_once(spark, tmp_path):
                    ("drop_2.txt", 1), ("drop_2.txt", 2), ("drop_3.txt", 1)]
 
 
+def _files(spark, path):
+    return set(spark.read.parquet(path).inputFiles())
+
+
 def test_buckets_emptied_at_the_source_are_emptied_in_the_target(spark):
     def day(d):
         return dt.datetime(2024, 1, d)
@@ -124,8 +128,10 @@ def test_buckets_emptied_at_the_source_are_emptied_in_the_target(spark):
     target = new_work_dir(spark, "test_emptied") + "/t"
     assert replication.incremental_by_date(first, target, "changed_at").count() == 4
     source = _rows(spark, [(1, day(1), "a"), (5, day(4), "d")])
+    before = _files(spark, target)
     out = replication.incremental_by_date(source, target, "changed_at")
     assert sorted(r.id for r in out.collect()) == [1, 2, 4, 5]
+    assert {f for f in before if "2024-01-03" not in f} < _files(spark, target)  # other days keep their files
 
     target = new_work_dir(spark, "test_emptied_ids") + "/t"
     ids = [(i, day(1), "x") for i in range(1, 6)]

@@ -181,3 +181,14 @@ def test_revenue_details_keep_every_line_once(spark, root):
     assert details.filter("business_id = 'ADJ'").count() > 0
     fees = [float(df.agg({"scheme_fee": "sum"}).first()[0]) for df in (details, jobs.monthly_acquiring_lines(spark, root))]
     assert abs(fees[0] - fees[1]) < 0.01
+
+
+def test_a_large_history_gives_the_same_rows_as_a_broadcast_one(spark, root):
+    small = jobs.manager_as_of_posting(spark, root)
+    expected = sorted(map(str, small.collect()))
+    spark.conf.set("cardlake.broadcastLimitBytes", "0")
+    try:
+        large = jobs.manager_as_of_posting(spark, root)
+        assert sorted(map(str, large.collect())) == expected
+    finally:
+        spark.conf.unset("cardlake.broadcastLimitBytes")
