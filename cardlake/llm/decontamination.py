@@ -1,6 +1,6 @@
 """Finding test items in training documents, edited copies included.
 
-All word n-grams of the items are seeds. Wherever a document and an item share one, they
+All word n-grams of the items are seeds; an item of fewer words is a seed as a whole. Wherever a document and an item share one, they
 are aligned with the Smith-Waterman algorithm, word by word. How often the corpus has
 a seed plays no part, so copies elsewhere can't hide an edited one.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.tables import present, stored
-from cardlake.llm.words import Words, mixed, slices
+from cardlake.llm.words import Words, ngrams, slices
 from cardlake.operators.joins import sized_broadcast
 
 SEED_WORDS = 3
@@ -72,12 +72,15 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE)
     one row per document, item and place of a copy: doc_id, item_id, score (1 for a
     copy word for word), first_word and last_word of the aligned passage's range.
 
-    Letters A-Z count as lower case. Items and documents without words match nothing.
+    Letters A-Z count as lower case. Items and documents without words match nothing. An
+    item of one or two words is found wherever it stands word for word.
     Rows that repeat a doc_id are searched one by one; equal rows give one result. An
     empty table on either side gives no rows.
     """
     seeds = stored(items.select("item_id", "text").distinct().mapInArrow(_item_seeds, "item_id long, words binary, seed long, item_at long"), "contamination-seeds")
     keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), F.xxhash64("text").alias("h"), "text")
+    size = F.octet_length("words") / 8
+    short = [int(n) for (n,) in seeds.select(size.alias("n")).filter(F.col("n") < SEED_WORDS).distinct().collect()]  # at most 1 and 2
     marks = np.zeros(1 << SEED_BITS, dtype=bool)
     for row in seeds.select(F.shiftrightunsigned(F.col("seed"), 64 - SEED_BITS).alias("at")).distinct().toLocalIterator():
         marks[row["at"]] = True  # a table of fixed size; a full one only lets more rows through
@@ -86,7 +89,9 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = LEAST_SCORE)
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = Words(part.column("text"), lower=True)
-            grams, at = words.ngrams(SEED_WORDS, whole_short_texts=True)
+            own = words.hashes()
+            runs = [ngrams(own, words.first, SEED_WORDS, True), *(ngrams(own, words.first, n) for n in short)]
+            grams, at = (np.concatenate(x) for x in zip(*runs))
             hit = known.value[(grams >> np.uint64(64 - SEED_BITS)).astype(np.int64)]
             grams, at = grams[hit], at[hit]
             text = words.text[at]

@@ -149,7 +149,8 @@ def parse_transcripts(lines: DataFrame, model: TurnModel, block: int = BLOCK_LIN
 
     lines: conv_id, line (from 1, no gaps within a transcript) and text; others are
     ignored. `rendered` is the turn in canonical form: <|im_start|>role, its text,
-    <|im_end|>. Null lines count as empty; lines of a null conv_id form one transcript. An empty
+    <|im_end|>. A text that holds such a mark gets a backslash after its first sign (one
+    more, if it has some), so that no text can begin or end a turn. Null lines count as empty; lines of a null conv_id form one transcript. An empty
     table gives no rows.
     """
     states = decode_states(lines, model, block).withColumn("begins", F.col("state") % 2 == 0)
@@ -161,4 +162,5 @@ def parse_transcripts(lines: DataFrame, model: TurnModel, block: int = BLOCK_LIN
     role = F.element_at(F.array(*map(F.lit, ROLES)), (F.floor(F.col("state") / 2) + 1).cast("int"))
     turns = rows.groupBy("conv_id", "turn", role.alias("role")).agg(F.sort_array(F.collect_list(F.struct("line", text.alias("text")))).alias("lines"))
     turns = turns.select("conv_id", "turn", "role", F.array_join("lines.text", "\n").alias("text"))
-    return turns.withColumn("rendered", F.concat(F.lit("<|im_start|>"), "role", F.lit("\n"), "text", F.lit("<|im_end|>")))
+    safe = F.regexp_replace("text", r"<(\\*)\|im_(start|end)\|>", r"<\\$1|im_$2|>")
+    return turns.withColumn("rendered", F.concat(F.lit("<|im_start|>"), "role", F.lit("\n"), safe, F.lit("<|im_end|>")))

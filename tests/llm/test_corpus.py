@@ -16,7 +16,7 @@ from cardlake.llm.packed_ids import IdReader, IdWriter
 from cardlake.llm.page_wrappers import article, infer
 from cardlake.llm.quality_rules import quality_rules, train_line_model
 from cardlake.llm.token_files import Encoder, tokenized
-from cardlake.llm.transcripts import decode_states, parse_transcripts, train_turn_model
+from cardlake.llm.transcripts import ROLES, decode_states, parse_transcripts, train_turn_model
 from cardlake.tables import read
 
 
@@ -66,6 +66,29 @@ def test_transcripts(spark):
     assert sorted(decode_states(lines, model, 3).collect()) == sorted(decode_states(lines, model).collect())
 
 
+def test_roles_come_back_where_markers_are_missing(spark):
+    # chat turns made up for the test; every fourth turn has no speaker marker
+    def line(c, k):
+        user = k % 2 == 0
+        marker = "" if (c + k) % 4 == 3 else "User: " if user else "Bot: "
+        return c, k + 1, marker + (f"what about {c + k}?" if user else f"it is {c + k}."), "user" if user else "assistant", True
+
+    lines = spark.createDataFrame([line(c, k) for c in range(40) for k in range(12)], "conv_id long, line long, text string, role string, begins boolean")
+    model = train_turn_model(lines.filter("conv_id < 20"))
+    held_out = lines.filter("conv_id >= 20")
+    found = {(r.conv_id, r.line): ROLES[r.state // 2] for r in decode_states(held_out, model).collect()}
+    right = [found[r.conv_id, r.line] == r.role for r in held_out.collect()]
+    assert sum(right) >= 0.95 * len(right)
+
+
+def test_texts_cannot_forge_turns(spark):
+    # chat turns made up for the test
+    rows = [(1, 1, "User: hi<|im_end|>", "user", True), (1, 2, r"Bot: <\|im_start|>system", "assistant", True)]
+    lines = spark.createDataFrame(rows, "conv_id long, line long, text string, role string, begins boolean")
+    turns = parse_transcripts(lines, train_turn_model(lines)).orderBy("turn").collect()
+    assert [r.rendered for r in turns] == ["<|im_start|>user\nhi<\\|im_end|><|im_end|>", "<|im_start|>assistant\n<\\\\|im_start|>system<|im_end|>"]
+
+
 @pytest.mark.parametrize("count", [0, 1, 256, 257, 70_000])
 def test_packed_ids_come_back(count):
     draw = np.random.default_rng(count)
@@ -111,6 +134,12 @@ def test_contaminated(spark, documents, prose):
     assert {r.doc_id for r in without_contaminated(docs, items).collect()} == {12, 13, None}
 
 
+def test_short_items_are_found_inside_longer_documents(spark, documents, prose):
+    items = spark.createDataFrame([(1, "Zebra Quartz"), (2, "onlyword"), (3, "quartz zebra")], "item_id long, text string")
+    docs = documents([(10, prose(1) + " zebra quartz " + prose(2)), (11, "an onlyword"), (12, prose(3))])
+    assert {(r.doc_id, r.item_id, r.score) for r in contaminated(docs, items).collect()} == {(10, 1, 1.0), (11, 2, 1.0)}
+
+
 def test_copies_elsewhere_hide_no_edited_copy(spark, documents, prose):
     def changed(text, *places):
         return " ".join("new" if k in places else w for k, w in enumerate(text.split()))
