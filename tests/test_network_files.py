@@ -5,7 +5,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from cardlake.sources import network_files, rejects, settlement
+from cardlake.session import new_work_dir
+from cardlake.sources import network_files, rejects, report_loads, settlement
 
 LINES = "filename string, line_number long, text string"
 
@@ -202,3 +203,19 @@ def test_clearing_layout_round_trip(spark):
         assert o.fee_processing_code == s.code and o.arn == s.arn
         assert o.settlement_date.strftime("%y%m%d") == s.sd
         assert o.pan_masked == "536518**********" and o.trace_id == "TRACE0000000001"
+
+
+def test_settlement_files_load_once_into_the_table_of_each_report_type(spark):
+    record = ["SECTION", "  NET".ljust(60) + "12,345"]
+    first = _file("settlement/EP747_A.TXT", _report("VSS-110", record * 2) + _report("VSS-140", record))
+    second = _file("settlement/EP747_B.TXT", _report("VSS-110", record))
+    out = new_work_dir(spark, "test_settlement_ingest")
+
+    def load(rows):
+        loaded = report_loads.ingest_settlement_reports(spark, spark.createDataFrame(rows, LINES), out)
+        return {(r.filename[-5], r.report_id, r.records) for r in loaded.collect()}
+
+    assert load(first) == {("A", "VSS-110", 2), ("A", "VSS-120", 0), ("A", "VSS-130", 0), ("A", "VSS-140", 1)}
+    assert load(first + second) == {("B", "VSS-110", 1), ("B", "VSS-120", 0), ("B", "VSS-130", 0), ("B", "VSS-140", 0)}
+    table = spark.read.parquet(f"{out}/vss_110")
+    assert table.count() == 3 and table.filter("created_at IS NULL OR hierarchy_1 <> 'SECTION'").isEmpty()
