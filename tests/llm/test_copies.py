@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
 import cardlake.llm.components as components_module
@@ -11,6 +12,7 @@ from cardlake.llm.components import components
 from cardlake.llm.jaccard_join import jaccard_components, one_per_component
 from cardlake.llm.passages import shared_passages
 from cardlake.llm.repeated_bytes import repeated_ranges, without_repeats
+from cardlake.llm.tables import hashed_counts
 
 
 def edited(text, *places):
@@ -74,6 +76,18 @@ def plain_groups(texts):
     return enumerate(group)
 
 
+def test_counting_hashes_takes_one_job_for_all_partitions(spark):
+    context = spark.sparkContext
+    context.setJobGroup("counted-hashes", "")
+    try:
+        counts = hashed_counts(spark.range(100), lambda batch: iter([batch.column("id").to_numpy().view(np.uint64) << np.uint64(57)]), 10)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert counts.sum() == 100 and (counts > 0).sum() == 100
+    # adaptive execution runs a job for the shuffle and one for the result
+    assert len(context.statusTracker().getJobIdsForGroup("counted-hashes")) <= 2
+
+
 @pytest.mark.parametrize("links_per_task", [500_000, 5])
 def test_components_of_a_path(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components_module, "LINKS_PER_TASK", links_per_task)
