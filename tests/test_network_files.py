@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardlake.session import new_work_dir
 from cardlake.sources import network_files, rejects, report_loads, settlement
+from cardlake.streaming import clearing_stream
 
 LINES = "filename string, line_number long, text string"
 
@@ -219,3 +220,17 @@ def test_settlement_files_load_once_into_the_table_of_each_report_type(spark):
     assert load(first + second) == {("B", "VSS-110", 1), ("B", "VSS-120", 0), ("B", "VSS-130", 0), ("B", "VSS-140", 0)}
     table = spark.read.parquet(f"{out}/vss_110")
     assert table.count() == 3 and table.filter("created_at IS NULL OR hierarchy_1 <> 'SECTION'").isEmpty()
+
+
+def test_loaded_names_come_from_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clearing_stream, "SUMMARY_BATCHES", 3)
+    registry = f"{tmp_path}/registry"
+    for k in range(8):
+        found = clearing_stream.loaded_before(spark, registry, k)
+        assert {r.filename for r in found.collect()} == {f"clearing/{i}.txt" for i in range(k)}
+        assert len(found.inputFiles()) <= 3
+        clearing_stream._by_batch(spark.createDataFrame([(f"clearing/{k}.txt",)], "filename string"), k, registry)
+    # a batch that runs again does not count its own names, nor need there be a summary
+    assert clearing_stream.loaded_before(spark, registry, 7).count() == 7
+    monkeypatch.setattr(clearing_stream, "SUMMARY_BATCHES", 4)
+    assert clearing_stream.loaded_before(spark, registry, 8).count() == 8
