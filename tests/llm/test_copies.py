@@ -12,7 +12,7 @@ from cardlake.llm.components import components
 from cardlake.llm.jaccard_join import jaccard_components, one_per_component
 from cardlake.llm.passages import shared_passages
 from cardlake.llm.repeated_bytes import repeated_ranges, without_repeats
-from cardlake.llm.tables import hashed_counts
+from cardlake.llm.tables import hashed_counts, present
 
 
 def edited(text, *places):
@@ -88,6 +88,14 @@ def test_counting_hashes_takes_one_job_for_all_partitions(spark):
     assert len(context.statusTracker().getJobIdsForGroup("counted-hashes")) <= 2
 
 
+def test_presence_tells_keys_apart_when_they_are_many(spark):
+    rows = spark.range(2_010_000).selectExpr("id", "xxhash64(id) h")
+    keys, others = rows.filter("id < 2000000"), rows.filter("id >= 1999000")
+    found = {r.id for r in present(others, keys).collect()}
+    assert set(range(1_999_000, 2_000_000)) <= found and len(found) < 2000
+    assert found.isdisjoint(r.id for r in present(others, keys, keep=False).collect())
+
+
 @pytest.mark.parametrize("links_per_task", [500_000, 5])
 def test_components_of_a_path(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components_module, "LINKS_PER_TASK", links_per_task)
