@@ -11,7 +11,9 @@ their Jaccard similarity reaches a threshold; linked documents form components.
    lower bound of the sets' difference from 512 parity bits) leave few pairs.
 4. Each node is first compared with its nearest earlier neighbour per n-gram.
    That joins most of a group of near copies with one pair per member. Then only
-   pairs between different components are left, and all of those are compared.
+   pairs between different components are left, and all of those are compared. Only the
+   rows that have such a pair get 2048 parity bits: 512 let pass most pairs just
+   below the threshold, whose number grows with the square of a group's size.
 5. A longer filter, with a parity bit or more per n-gram of the set, drops nearly all
    pairs that fall short. The others are verified once, on the whole sets.
 
@@ -34,6 +36,8 @@ from cardlake.llm.words import Words, mixed, slices
 FREQUENCY_BITS = 20
 BLOCK_ROWS = 8192
 PARITY_WORDS = 8
+LONG_PARITY_BYTES = 256
+OPEN_ROWS = ["token", "low", "high", "block", "id", "n", "place", "component"]
 
 
 def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -72,13 +76,13 @@ def _nodes(grams: np.ndarray, first: np.ndarray) -> pa.Array:
 
 
 def _sketches(grams: np.ndarray, first: np.ndarray) -> pa.Array:
-    """Parity bits of each set, at least as many as it has n-grams and a power of two.
+    """Parity bits of each set, at least as many as it has n-grams and a power of two that fills LONG_PARITY_BYTES.
 
     The number of bits in which two sets differ never exceeds the number of n-grams that only one
     has. A longer sketch folds to the length of a shorter one.
     """
     size = np.diff(first)
-    bins = 1 << np.maximum(np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64), 6)
+    bins = 1 << np.maximum(np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64), LONG_PARITY_BYTES.bit_length() + 2)
     start = np.concatenate([[0], np.cumsum(bins)])
     at = np.repeat(start[:-1], size) + ((grams >> np.uint64(3)).astype(np.int64) & np.repeat(bins - 1, size))
     odd = np.bincount(at, minlength=start[-1]).astype(np.uint8) & 1
@@ -149,17 +153,28 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Rec
         yield pa.concat_batches(rest)
 
 
-def _candidates(percent: int, nearest: bool):
-    """Pairs of a sorted run's nodes that may reach the threshold."""
+def _long_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sketches folded to LONG_PARITY_BYTES."""
+    for batch in batches:
+        folded = [np.bitwise_xor.reduce(np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, LONG_PARITY_BYTES)).tobytes() for x in batch.column("sketch")]
+        yield pa.record_batch([batch.column("id"), pa.array(folded, pa.binary())], ["id", "bits"])
+
+
+def _candidates(percent: int, nearest: bool = False, ends: bool = False):
+    """Pairs of a sorted run's nodes that may reach the threshold.
+
+    nearest: only each node's nearest earlier one; otherwise pairs between components, or with `ends` the rows that have one, without their bits.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _runs(batches, ["token", "low", "high"]):
             token, low, high, block, n, place = (batch.column(k).to_numpy() for k in ("token", "low", "high", "block", "n", "place"))
-            bits = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint64).reshape(-1, PARITY_WORDS)
+            bits = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint64).reshape(len(batch), -1)
             group = np.cumsum(np.concatenate([[0], (token[1:] != token[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])]))
             component = None if nearest else batch.column("component").to_numpy()
             best = np.full(len(batch), 1 << 30)
             partner = np.full(len(batch), -1)
+            paired = np.zeros(len(batch), dtype=bool)
             pairs = []
             later = np.arange(1, len(batch))
             step = 1
@@ -182,12 +197,16 @@ def _candidates(percent: int, nearest: bool):
                 if nearest:
                     closer = apart < best[i]
                     best[i[closer]], partner[i[closer]] = apart[closer], j[closer]
+                elif ends:
+                    paired[i] = paired[j] = True
                 elif i.size:
                     pairs.append(np.stack([i, j]))
                 step += 1
             if nearest:
                 i = np.flatnonzero(partner >= 0)
                 pairs = [np.stack([i, partner[i]])]
+            if ends:
+                yield batch.filter(pa.array(paired)).select(OPEN_ROWS)
             for i, j in pairs:
                 yield pa.record_batch([batch.column("id").take(pa.array(i)), batch.column("id").take(pa.array(j))], ["a", "b"])
 
@@ -273,16 +292,20 @@ def _components(docs: DataFrame, percent: int, n: int) -> DataFrame:
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     met = stored(met.select("token", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "n", "place", "bits"), "jaccard-prefixes")
 
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", "n", "id")
+
     def distinct_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
-        groups = rows.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", "n", "id")
-        pairs = groups.mapInArrow(_candidates(percent, nearest), "a long, b long")
+        pairs = grouped(rows).mapInArrow(_candidates(percent, nearest), "a long, b long")
         return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
     near = stored(distinct_pairs(met, True), "jaccard-pairs")
     links = _verified(docs, nodes, near, n, percent)
     found = components(links).withColumnRenamed("node", "id")
     met = met.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rest = stored(distinct_pairs(met, False).join(near, ["a", "b"], "left_anti"), "jaccard-pairs")
+    open_rows = stored(grouped(met).mapInArrow(_candidates(percent, ends=True), met.select(OPEN_ROWS).schema), "jaccard-open")
+    bits = nodes.select("id", "sketch").join(open_rows, "id", "left_semi").mapInArrow(_long_bits, "id long, bits binary")
+    rest = stored(distinct_pairs(open_rows.join(bits, "id"), False).join(near, ["a", "b"], "left_anti"), "jaccard-pairs")
     found = components(links.unionAll(_verified(docs, nodes, rest, n, percent))).withColumnRenamed("node", "id")
     named = nodes.select("id", "node", "first_doc").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 import cardlake.llm.components as components_module
+import cardlake.llm.jaccard_join as jaccard_module
 from corpus_pipeline import without_near_copies
 from cardlake.llm.components import components
 from cardlake.llm.jaccard_join import jaccard_components, one_per_component
@@ -65,6 +66,15 @@ def test_many_copies_of_two_near_copies(documents, prose):
     assert dict(plain_groups(texts)) == {r.doc_id: r.component_id for r in jaccard_components(documents(list(enumerate(texts)))).collect()}
 
 
+def test_pairs_just_below_the_threshold_are_not_verified(documents, prose, monkeypatch):
+    verified = []
+    monkeypatch.setattr(jaccard_module, "_verified", lambda docs, nodes, pairs, *rest: verified.append(pairs.count()) or pairs.limit(0))
+    # every two of these texts share about three quarters of their five-word shingles
+    texts = [edited(prose(1, 400), *range(k, 400, 80)) for k in range(2, 80, 5)]
+    jaccard_components(documents(list(enumerate(texts))), 80, 5).count()
+    assert verified[-1] <= 16
+
+
 def plain_groups(texts):
     sets = [shingles(t) for t in texts]
     group = list(range(len(texts)))
