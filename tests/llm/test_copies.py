@@ -149,3 +149,15 @@ def test_shared_passages(documents, prose):
     assert {d for r in found for d in (r.doc_id, r.other_id)} == {1, 2, 3, 4, 5}
     assert all(r.identity >= 0.8 and 50 <= r.end_word - r.first_word <= 120 for r in found)
     assert shared_passages(documents([])).count() == 0
+
+
+def test_texts_meet_on_what_the_first_and_last_text_hold_in_part(documents, prose):
+    docs = []
+    for k in range(0, 600, 100):
+        passage = prose(k, 60).split()
+        # two texts have the whole passage, the others too little of it
+        parts = [(0, 60), (0, 60)] + [(0, 45), (15, 60)] * 10
+        docs += [(k + i, f"{prose(1000 + k + i, 30)} {' '.join(passage[a:b])} {prose(2000 + k + i, 30)}") for i, (a, b) in enumerate(parts)]
+    found = shared_passages(documents(docs)).collect()
+    assert {(min(r.doc_id, r.other_id), max(r.doc_id, r.other_id)) for r in found} == {(k, k + 1) for k in range(0, 600, 100)}
+    assert all(r.end_word - r.first_word >= 60 for r in found)
